@@ -98,3 +98,33 @@ def update_sort_key(updated_on="updated_on") -> Column:
         + hour24 * 10000 + minute * 100 + second
     )
     return F.when(c.rlike(_UPDATE_STAMP) & day.isNotNull(), key.cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect) for the same derivations, used by tests to
+# check the Spark expressions; `{c}` is the source column.
+EVENT_DATE_SQL = (
+    "CASE WHEN regexp_full_match(split_part({c}, ' ', 1), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+    "THEN try_cast(regexp_extract(split_part({c}, ' ', 1), '/([0-9]{{4}})$', 1) || '-' "
+    "|| lpad(regexp_extract(split_part({c}, ' ', 1), '^([0-9]+)/', 1), 2, '0') || '-' "
+    "|| lpad(regexp_extract(split_part({c}, ' ', 1), '/([0-9]+)/', 1), 2, '0') AS DATE) END"
+)
+MONTH_BIN_SQL = "CAST(month(" + EVENT_DATE_SQL + ") - 1 AS INTEGER)"
+HOUR_BIN_SQL = (
+    "CASE WHEN position(' ' IN {c}) > 0 AND regexp_full_match(substr({c}, position(' ' IN {c}) + 1), "
+    "'(0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)') "
+    "THEN lpad(CAST(CAST(regexp_extract(substr({c}, position(' ' IN {c}) + 1), '^([0-9]+):', 1) AS INTEGER) "
+    "AS VARCHAR), 2, '0') || lower(right({c}, 2)) END"
+)
+YEAR_SQL = (
+    "CASE WHEN regexp_full_match({c}, '\\s*[+-]?[0-9]+\\s*') "
+    "THEN try_cast(regexp_extract({c}, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS INTEGER) END"
+)
+YEAR_BUCKET_SQL = "CAST(CASE WHEN ({y}) BETWEEN 2001 AND 2004 THEN ({y}) - 2001 ELSE 4 END AS INTEGER)"
+UPDATE_DATE_SQL = (
+    "CASE WHEN regexp_full_match(split_part({c}, ' ', 1), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+    "THEN try_strptime(split_part({c}, ' ', 1), '%m/%d/%Y')::DATE END"
+)
+UPDATE_SORT_KEY_SQL = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)') "
+    "THEN try_strptime({c}, '%m/%d/%Y %I:%M:%S %p') END"
+)

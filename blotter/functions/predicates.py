@@ -40,3 +40,13 @@ def arrest_label(arrest="arrest", domestic="domestic") -> Column:
     """Tally label: the arrest spelling for recognised domestic rows, else
     'Unknown'."""
     return F.when(domestic_known_arrest(arrest, domestic), _col(arrest)).otherwise(F.lit(UNKNOWN_LABEL))
+
+
+# Reference SQL (DuckDB dialect) for the same predicates, used by tests.
+NOT_HEADER_SQL = (
+    "NOT (coalesce(contains(date_text, 'Date'), false) OR coalesce(contains(year_text, 'Year'), false))"
+)
+ARREST_LABEL_SQL = (
+    "CASE WHEN arrest IN ('TRUE', 'FALSE', 'True', 'False') AND lower(domestic) = 'true' "
+    "THEN arrest ELSE 'Unknown' END"
+)

@@ -82,3 +82,10 @@ def parse_long(text) -> Column:
 def text_key(value) -> Column:
     """Join key for exact-text matching where NULL and '' are one key."""
     return F.coalesce(_col(value), F.lit(""))
+
+
+# Reference SQL (DuckDB dialect) for the legacy location label, used by tests.
+MASKED_LABEL_SQL = (
+    "CASE WHEN regexp_matches({c}, '[,\"]') "
+    "THEN '\"' || replace(replace({c}, '\"', '\"\"'), ',', '|') || '\"' ELSE {c} END"
+)

@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from blotter.functions import arrest_label, event_date, hour_bin, masked_label, month_bin, parse_year, year_bucket
+from blotter.functions.calendar import (
+    EVENT_DATE_SQL, HOUR_BIN_SQL, MONTH_BIN_SQL, YEAR_BUCKET_SQL, YEAR_SQL,
+)
+from blotter.functions.predicates import ARREST_LABEL_SQL, NOT_HEADER_SQL
+from blotter.functions.text import MASKED_LABEL_SQL
 from blotter.operators.enrich import districts_right_join_coded, enrich
 from blotter.operators.frequency import (
     DEFAULT_TOP_K, count_by, sorted_with_positions, top_k, top_k_per_group, with_positions,
@@ -147,3 +152,65 @@ def top_areas_per_year_bucket(spark: SparkSession, data_dir: str, k: int = 5) ->
     counts = count_by(enriched_incidents(spark, data_dir), year_bucket(parse_year()), "area_id",
                       names=("year_bucket", "key"))
     return top_k_per_group(counts, "year_bucket", k).select("year_bucket", "key", "n", "position")
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names;
+# tests compare each job above with its statement.
+ENRICHED_ROWS_SQL = (
+    "WITH enriched AS (SELECT k.*, c.iucr AS code_iucr, c.primary_type AS code_primary_type, "
+    "c.description AS code_description, c.index_code AS code_index_code, d.district_id AS dist_district_id, "
+    "d.district_name, d.address, d.phone "
+    "FROM (SELECT * FROM incidents WHERE " + NOT_HEADER_SQL + ") k "
+    "LEFT JOIN offence_codes c ON coalesce(k.iucr, '') = coalesce(c.iucr, '') "
+    "LEFT JOIN districts d ON coalesce(k.district_id, '') = coalesce(d.district_id, '')) "
+)
+_YEAR = YEAR_SQL.format(c="year_text")
+_BUCKET = YEAR_BUCKET_SQL.format(y=_YEAR)
+_MONTH = MONTH_BIN_SQL.format(c="date_text")
+_HOUR = HOUR_BIN_SQL.format(c="date_text")
+_AREA_COUNTS = "(SELECT area_id AS key, count(*) AS n FROM enriched GROUP BY 1)"
+
+
+def _ranked(source: str, descending: bool = True, k: int | None = None) -> str:
+    order = "n DESC" if descending else "n ASC"
+    sql = ("SELECT key, n, CAST(row_number() OVER (ORDER BY " + order + ", key ASC NULLS FIRST) - 1 AS BIGINT) "
+           "AS position FROM " + source)
+    return sql + (f" QUALIFY position < {k}" if k is not None else "")
+
+
+ENRICH_INCIDENTS_SQL = ENRICHED_ROWS_SQL + "SELECT * FROM enriched"
+COUNT_BY_LOCATION_SQL = ENRICHED_ROWS_SQL + "SELECT location, count(*) AS n FROM enriched GROUP BY 1"
+COUNT_BY_AREA_SQL = ENRICHED_ROWS_SQL + "SELECT * FROM " + _AREA_COUNTS
+COUNT_BY_DISTRICT_ID_SQL = (
+    ENRICHED_ROWS_SQL + "SELECT district_id, district_name, count(*) AS n FROM enriched GROUP BY 1, 2")
+COUNT_DOMESTIC_ARRESTS_SQL = ENRICHED_ROWS_SQL + "SELECT " + ARREST_LABEL_SQL + " AS label, count(*) AS n FROM enriched GROUP BY 1"
+COUNT_BY_MONTH_BIN_SQL = ENRICHED_ROWS_SQL + "SELECT " + _MONTH + " AS month_bin, count(*) AS n FROM enriched GROUP BY 1"
+COUNT_BY_HOUR_BIN_SQL = ENRICHED_ROWS_SQL + "SELECT " + _HOUR + " AS hour_bin, count(*) AS n FROM enriched GROUP BY 1"
+COUNT_BY_YEAR_BUCKET_SQL = (
+    ENRICHED_ROWS_SQL + "SELECT " + _BUCKET + " AS year_bucket, " + _YEAR + " AS year, count(*) AS n "
+    "FROM enriched GROUP BY 1, 2")
+COUNT_BY_LOCATION_AS_REPORTED_SQL = (
+    ENRICHED_ROWS_SQL + "SELECT " + MASKED_LABEL_SQL.format(c="location") + " AS label, count(*) AS n "
+    "FROM enriched GROUP BY 1")
+COUNT_BY_OFFENCE_TYPE_SQL = ENRICHED_ROWS_SQL + "SELECT code_primary_type, count(*) AS n FROM enriched GROUP BY 1"
+ARREST_TALLY_BY_YEAR_BUCKET_SQL = (
+    ENRICHED_ROWS_SQL + "SELECT " + _BUCKET + " AS year_bucket, " + ARREST_LABEL_SQL + " AS label, count(*) AS n "
+    "FROM enriched GROUP BY 1, 2")
+ARREST_TALLY_BY_DISTRICT_SQL = (
+    ENRICHED_ROWS_SQL + "SELECT district_id, " + ARREST_LABEL_SQL + " AS label, count(*) AS n FROM enriched GROUP BY 1, 2")
+MONTHLY_COUNTS_BY_AREA_SQL = (
+    ENRICHED_ROWS_SQL + "SELECT area_id, " + _MONTH + " AS month_bin, count(*) AS n FROM enriched GROUP BY 1, 2")
+HOURLY_COUNTS_BY_LOCATION_SQL = (
+    ENRICHED_ROWS_SQL + "SELECT location, " + _HOUR + " AS hour_bin, count(*) AS n FROM enriched GROUP BY 1, 2")
+DAILY_COUNTS_BY_DISTRICT_SQL = (
+    ENRICHED_ROWS_SQL + "SELECT " + EVENT_DATE_SQL.format(c="date_text") + " AS event_date, district_id, count(*) AS n "
+    "FROM enriched GROUP BY 1, 2")
+RANK_BY_COUNT_SQL = ENRICHED_ROWS_SQL + _ranked(_AREA_COUNTS)
+SORT_BY_COUNT_SQL = RANK_BY_COUNT_SQL + " ORDER BY position"
+SORT_BY_COUNT_ASCENDING_SQL = ENRICHED_ROWS_SQL + _ranked(_AREA_COUNTS, descending=False) + " ORDER BY position"
+TOP_DISTRICTS_SQL = ENRICHED_ROWS_SQL + _ranked(_AREA_COUNTS, k=25)
+TOP_LOCATIONS_SQL = ENRICHED_ROWS_SQL + _ranked("(SELECT location AS key, count(*) AS n FROM enriched GROUP BY 1)", k=25)
+TOP_AREAS_PER_YEAR_BUCKET_SQL = (
+    ENRICHED_ROWS_SQL + "SELECT year_bucket, key, n, CAST(row_number() OVER (PARTITION BY year_bucket "
+    "ORDER BY n DESC, key ASC NULLS FIRST) - 1 AS BIGINT) AS position FROM (SELECT " + _BUCKET
+    + " AS year_bucket, area_id AS key, count(*) AS n FROM enriched GROUP BY 1, 2) QUALIFY position < 5")

@@ -12,6 +12,11 @@ from blotter.functions import (
     domestic_known_arrest, event_date, hour_bin, masked_label, month_bin, parse_year, year_bucket,
 )
 from blotter.functions.calendar import DEFAULT_BUCKET_YEARS
+from blotter.functions.calendar import (
+    EVENT_DATE_SQL, HOUR_BIN_SQL, MONTH_BIN_SQL, YEAR_BUCKET_SQL, YEAR_SQL,
+)
+from blotter.functions.predicates import NOT_HEADER_SQL
+from blotter.functions.text import MASKED_LABEL_SQL
 from blotter.operators.frequency import DEFAULT_TOP_K, count_by, top_k
 from blotter.operators.ordering import positions
 from blotter.schema import INCIDENT_COLUMNS
@@ -100,3 +105,36 @@ def top_offence_codes(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K
 
 
 ALL_INCIDENT_COLUMNS = INCIDENT_COLUMNS
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names;
+# tests compare each job above with its statement.
+_KEPT = "(SELECT * FROM incidents WHERE " + NOT_HEADER_SQL + ")"
+_YEAR = YEAR_SQL.format(c="year_text")
+_BUCKET = YEAR_BUCKET_SQL.format(y=_YEAR)
+
+FILTER_HEADER_ROWS_SQL = "SELECT * FROM " + _KEPT
+FILTER_DOMESTIC_KNOWN_ARREST_SQL = (
+    "SELECT * FROM " + _KEPT + " WHERE arrest IN ('TRUE', 'FALSE', 'True', 'False') AND lower(domestic) = 'true'")
+PROJECT_FIELDS_SQL = (
+    "SELECT row_no, date_text, iucr, location, arrest, domestic, district_id, area_id, year_text FROM " + _KEPT)
+MASK_QUOTED_COMMAS_SQL = (
+    "SELECT row_no, location, " + MASKED_LABEL_SQL.format(c="location") + " AS masked_location FROM " + _KEPT)
+DERIVE_MONTH_BIN_SQL = "SELECT row_no, date_text, " + MONTH_BIN_SQL.format(c="date_text") + " AS month_bin FROM " + _KEPT
+DERIVE_HOUR_BIN_SQL = "SELECT row_no, date_text, " + HOUR_BIN_SQL.format(c="date_text") + " AS hour_bin FROM " + _KEPT
+PARSE_YEAR_SQL = "SELECT row_no, year_text, " + _YEAR + " AS year FROM " + _KEPT
+DERIVE_YEAR_BUCKET_SQL = "SELECT row_no, " + _YEAR + " AS year, " + _BUCKET + " AS year_bucket FROM " + _KEPT
+DERIVE_INCIDENT_CALENDAR_SQL = (
+    "SELECT row_no, " + EVENT_DATE_SQL.format(c="date_text") + " AS event_date, "
+    + MONTH_BIN_SQL.format(c="date_text") + " AS month_bin, " + HOUR_BIN_SQL.format(c="date_text") + " AS hour_bin, "
+    + _YEAR + " AS year, " + _BUCKET + " AS year_bucket FROM " + _KEPT)
+YEAR_FIELD_MISMATCH_SQL = (
+    "SELECT * FROM (SELECT row_no, incident_id, CAST(year(" + EVENT_DATE_SQL.format(c="date_text")
+    + ") AS INTEGER) AS date_year, " + _YEAR + " AS year FROM " + _KEPT + ") WHERE date_year <> year")
+SORT_WITHIN_YEAR_BUCKET_SQL = (
+    "SELECT row_no, year, year_bucket, CAST(row_number() OVER (PARTITION BY year_bucket "
+    "ORDER BY year ASC NULLS FIRST, row_no) - 1 AS BIGINT) AS rank FROM ("
+    "SELECT row_no, " + _YEAR + " AS year, " + _BUCKET + " AS year_bucket FROM " + _KEPT + ")")
+TOP_OFFENCE_CODES_SQL = (
+    "SELECT key, n, CAST(row_number() OVER (ORDER BY n DESC, key ASC NULLS FIRST) - 1 AS BIGINT) AS position "
+    "FROM (SELECT iucr AS key, count(*) AS n FROM " + _KEPT + " GROUP BY 1) QUALIFY position < 25")
