@@ -24,14 +24,16 @@ def joined_text_lines(enriched: DataFrame, keep: tuple[str, ...] = ("row_no",))
     a tab or line break inside a field, so rows holding one are refused
     rather than written corrupt.
     """
-    fields = list(DISTRICT_PREFIXED) + list(INCIDENT_FIELDS) + list(CODE_PREFIXED)
-    broken = reduce(lambda a, b: a | b, [
-        F.coalesce(F.col(c).cast("string").rlike("[\t\r\n]"), F.lit(False)) for c in fields])
     district = F.when(_any_not_null(DISTRICT_PREFIXED), csv_record(DISTRICT_PREFIXED)).otherwise(F.lit(""))
     code = F.when(_any_not_null(CODE_PREFIXED), csv_record(CODE_PREFIXED)).otherwise(F.lit(""))
     line = F.concat_ws("\t", district, csv_record(INCIDENT_FIELDS), code)
-    marked = enriched.withColumn("__broken", broken)
-    good = marked.where(~F.col("__broken")).select(*keep, line.alias("line"))
+    staged = enriched.select(*keep, line.alias("line"))
+    # Fields holding a line break are quoted, and tabs pass through
+    # unchanged, so a row is unwritable exactly when its line has a line
+    # break or more than the two separator tabs.
+    broken = (F.regexp_count(F.col("line"), F.lit("\t")) != 2) | F.col("line").rlike("[\r\n]")
+    marked = staged.withColumn("__broken", broken)
+    good = marked.where(~F.col("__broken")).select(*keep, "line")
     refused = marked.where(F.col("__broken")).select(*keep, F.lit(REFUSED_REASON).alias("reason"))
     return good, refused
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from blotter.functions import csv_field, csv_split, not_header, parse_long, quote_count_is_odd
+from blotter.functions import csv_field, csv_split, parse_long, quote_count_is_odd
 from blotter.schema import INCIDENT_FIELDS, MIN_INCIDENT_FIELDS
 
 REASON_UNBALANCED = "unbalanced_quotes"
@@ -39,18 +39,27 @@ def incident_field_columns(fields: Column, prefix: str = "") -> list[Column]:
     return cols
 
 
+def raw_header_flag(fields: Column, date_pos: int = 3, year_pos: int = 18) -> Column:
+    """Header test on the raw (still quoted) fields. Unquoting cannot add or
+    remove a 'Date' or 'Year' substring, so this equals the test on the
+    values, and keeps filters from repeating the full field decoding."""
+    in_date = F.coalesce(F.get(fields, date_pos).contains("Date"), F.lit(False))
+    in_year = F.coalesce(F.get(fields, year_pos).contains("Year"), F.lit(False))
+    return in_date | in_year
+
+
 def parse_incident_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line with its incident columns, a `reason` (NULL if well formed)
     and `is_header`. `keep` names input columns carried in front."""
-    fields = csv_split(F.col(line_col))
-    staged = lines.select(*keep, F.col(line_col).alias("_line"), fields.alias("_fields"))
-    parsed = staged.select(
+    staged = lines.select(*keep, F.col(line_col).alias("_line"), csv_split(F.col(line_col)).alias("_fields"))
+    reason = malformed_reason(F.col("_line"), F.col("_fields"))
+    return staged.select(
         *keep,
         F.col("_line").alias(line_col),
-        malformed_reason(F.col("_line"), F.col("_fields")).alias("reason"),
+        reason.alias("reason"),
+        (reason.isNull() & raw_header_flag(F.col("_fields"))).alias("is_header"),
         *incident_field_columns(F.col("_fields")),
     )
-    return parsed.withColumn("is_header", F.col("reason").isNull() & ~not_header())
 
 
 def split_incident_lines(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line_no")) -> tuple[DataFrame, DataFrame]:

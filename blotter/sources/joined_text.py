@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from blotter.functions import csv_field, csv_split, not_header
+from blotter.functions import csv_field, csv_split
 from blotter.schema import CODE_PREFIXED, DISTRICT_PREFIXED, INCIDENT_FIELDS
-from blotter.sources.feed import incident_field_columns, malformed_reason
+from blotter.sources.feed import incident_field_columns, malformed_reason, raw_header_flag
 
 REASON_BAD_SEGMENTS = "bad_segments"
 SEGMENT_SEPARATOR = "\t"
@@ -33,13 +33,14 @@ def parse_joined_lines(lines: DataFrame, keep: tuple[str, ...] = ("source_file",
         malformed_reason(F.col("_incident"), F.col("_if")))
     parsed = staged.select(
         *keep, "line", reason.alias("reason"),
+        (reason.isNull() & raw_header_flag(F.col("_if"))).alias("is_header"),
         (F.col("_district") == "").alias("no_district"),
         (F.col("_code") == "").alias("no_code"),
         *[csv_field("_df", i).alias(n) for i, n in enumerate(DISTRICT_PREFIXED)],
         *incident_field_columns(F.col("_if")),
         *[csv_field("_cf", i).alias(n) for i, n in enumerate(CODE_PREFIXED)],
     )
-    return parsed.withColumn("is_header", F.col("reason").isNull() & ~not_header())
+    return parsed
 
 
 JOINED_COLUMNS = list(DISTRICT_PREFIXED) + list(INCIDENT_FIELDS) + list(CODE_PREFIXED)

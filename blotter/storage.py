@@ -68,3 +68,27 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
     if not fs.rename(tmp, jpath):
         raise RuntimeError(f"could not publish marker {path}")
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    fs, jsrc = _fs(spark, src)
+    jvm = spark.sparkContext._jvm
+    jdst = jvm.org.apache.hadoop.fs.Path(dst)
+    parent = jdst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.rename(jsrc, jdst):
+        raise RuntimeError(f"could not move {src} to {dst}")
+
+
+def publish(spark: SparkSession, write, final_path: str) -> None:
+    """Run `write(path)` into a staging folder, mark it complete once every
+    write inside it returned, then move it to `final_path` in one rename, so readers see either nothing or
+    the whole output. A stop before the rename leaves only staging behind,
+    which readers never look at."""
+    parent, name = final_path.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+    write(staging)
+    if not is_complete(spark, staging):
+        write_marker(spark, f"{staging}/{SUCCESS_MARKER}")
+    rename(spark, staging, final_path)
