@@ -36,7 +36,7 @@ def text_struct(names):
 FEED_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType(), True),
     T.StructField("line_no", T.LongType(), True),
-    T.StructField("received_at", T.TimestampType(), True),
+    T.StructField("received_at", T.TimestampNTZType(), True),
     T.StructField("line", T.StringType(), True),
 ])
 
