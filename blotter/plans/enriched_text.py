@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from blotter import storage
 from blotter.functions import arrest_label, month_bin, parse_year, year_bucket
 from blotter.operators.frequency import DEFAULT_TOP_K, count_by, top_k
+from blotter.sinks.text import write_counts
 from blotter.sources import Tables, parse_count_lines, parse_joined_lines, split_joined_lines
 from blotter.sources.feed import REASON_TOO_FEW, REASON_UNBALANCED
 from blotter.sources.joined_text import REASON_BAD_SEGMENTS
@@ -17,10 +19,14 @@ def valid_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     return good
 
 
-def scan_joined_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_joined_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Enriched lines as district, incident and offence columns; malformed
-    and header lines skipped."""
-    return valid_joined(spark, data_dir).drop("line")
+    lines are written with their reason to `<out_dir>/quarantine`, and
+    header lines are skipped."""
+    out = out_dir or storage.run_folder(spark, "joined_text_quarantine")
+    good, rejects = split_joined_lines(Tables(spark, data_dir).joined_lines())
+    rejects.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return good.drop("line")
 
 
 def joined_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,18 +55,26 @@ def enriched_text_quality_summary(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def count_locations_from_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid enriched lines per location description (field 8)."""
-    return count_by(valid_joined(spark, data_dir), "location")
+def count_locations_from_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid enriched lines per location description (field 8), written as
+    `location <TAB> n` lines under `<out_dir>/text`; returns the counts."""
+    out = out_dir or storage.run_folder(spark, "location_counts")
+    return write_counts(count_by(valid_joined(spark, data_dir), "location"), out, key="location")
 
 
 def area_counts_from_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by(valid_joined(spark, data_dir), "area_id", names=("key",))
 
 
-def rank_areas_from_enriched(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
-    """The k areas (field 13) with the most valid enriched lines."""
-    return top_k(area_counts_from_enriched(spark, data_dir), k)
+def rank_areas_from_enriched(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K,
+                             out_dir: str | None = None) -> DataFrame:
+    """The k areas (field 13) with the most valid enriched lines. All area
+    counts are written as `key <TAB> n` lines under `<out_dir>/counts`, and
+    the ranking, taken from the written counts, as `key <TAB> n <TAB>
+    position` lines under `<out_dir>/top`."""
+    out = out_dir or storage.run_folder(spark, "area_ranking")
+    counts = write_counts(area_counts_from_enriched(spark, data_dir), f"{out}/counts")
+    return write_counts(top_k(counts, k), f"{out}/top", value_cols=("n", "position"))
 
 
 def tally_domestic_arrests_from_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +91,13 @@ def year_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_joined(spark, data_dir).select("line", year.alias("year"), year_bucket(year).alias("year_bucket"))
 
 
-def scan_counts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved key and count lines; blank lines skipped, bad counts rejected."""
-    good, _ = parse_count_lines(Tables(spark, data_dir).count_lines())
+def scan_counts_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Saved key and count lines; blank lines skipped, lines without a tab
+    or with a count that is not an integer reported with source_file, text
+    and reason under `<out_dir>/rejects`."""
+    out = out_dir or storage.run_folder(spark, "count_line_rejects")
+    good, rejects = parse_count_lines(Tables(spark, data_dir).count_lines())
+    rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
     return good
 
 

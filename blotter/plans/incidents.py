@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from blotter import storage
 from blotter.functions import (
     domestic_known_arrest, event_date, hour_bin, masked_label, month_bin, parse_year, year_bucket,
 )
@@ -20,6 +21,7 @@ from blotter.functions.text import MASKED_LABEL_SQL
 from blotter.operators.frequency import DEFAULT_TOP_K, count_by, top_k
 from blotter.operators.ordering import positions
 from blotter.schema import INCIDENT_COLUMNS
+from blotter.sinks.partitioned import read_binned, write_year_partitions
 from blotter.sources import Tables
 
 
@@ -82,19 +84,25 @@ def year_field_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.where(F.col("date_year") != F.col("year"))
 
 
-def sort_within_year_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_within_year_bucket(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each incident's place within its year bucket, ordered by year
     (NULL first) then row number.
 
-    The overflow bucket takes every other year, so it can hold most rows;
-    positions are computed by range partitioning on (bucket, year, row_no),
-    never by gathering a bucket into one task.
+    The rows are written as the year split writes them, one folder per
+    bucket under `out_dir` with every file in year order, and the places
+    are computed from the written rows. The overflow bucket takes every
+    other year, so it can hold most rows; both the write and the places
+    range-partition on (bucket, year, row_no), never gathering a bucket
+    into one task.
     """
+    out = out_dir or storage.run_folder(spark, "year_split")
     year = parse_year()
     df = Tables(spark, data_dir).incidents().select(
         "row_no", year.alias("year"), year_bucket(year).alias("year_bucket"))
+    write_year_partitions(df, out)
+    written = read_binned(spark, out, df.schema).select("row_no", "year", "year_bucket")
     order = [F.col("year").asc_nulls_first(), F.col("row_no").asc()]
-    return positions(df, order, group_cols=("year_bucket",), position_col="rank")
+    return positions(written, order, group_cols=("year_bucket",), position_col="rank")
 
 
 def top_offence_codes(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from blotter.functions.predicates import NOT_HEADER_SQL
 from blotter.operators.lookups import duplicate_keys, unmatched_keys
-from blotter.sources import Tables
+from blotter.schema import CODE_COLUMNS, DISTRICT_COLUMNS
+from blotter.sources import Tables, read_lookup_csv
+
+# Column layout of each lookup file, key first.
+LOOKUP_LAYOUTS = {"offence_codes": CODE_COLUMNS, "districts": DISTRICT_COLUMNS}
 
 
 def unmatched_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +31,19 @@ def duplicate_lookup_keys_report(spark: SparkSession, data_dir: str) -> DataFram
         duplicate_keys(inc, "district_id", t.districts(), "district_id", "districts"))
 
 
+def scan_lookup_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Lookup CSV files read back into text columns, each row tagged with
+    its lookup: (lookup, key, f1, f2, f3). `files` maps a lookup name
+    ('offence_codes' or 'districts') to its folder or file."""
+    frames = []
+    for name, path in files.items():
+        cols = LOOKUP_LAYOUTS[name]
+        df = read_lookup_csv(spark, path, cols)
+        frames.append(df.select(F.lit(name).alias("lookup"), F.col(cols[0]).alias("key"),
+                                *[F.col(c).alias(f"f{i}") for i, c in enumerate(cols[1:], 1)]))
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
 # Reference SQL (DuckDB dialect) over tables registered under their names;
 # tests compare each job above with its statement.
 _KEPT = "(SELECT * FROM incidents WHERE " + NOT_HEADER_SQL + ")"

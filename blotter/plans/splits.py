@@ -81,20 +81,24 @@ def sink_year_partitions(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def split_enriched_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write valid enriched lines unchanged into month folders; returns the
-    lines with their bin, read back from the folders."""
+    """Write valid enriched lines unchanged into month folders under
+    `<out_dir>/bins` and the row count of each bin to `<out_dir>/bin_counts`;
+    returns the lines with their bin, read back from the folders."""
     lines, _ = split_enriched_by_month_with_counts(spark, data_dir, out_dir)
     return lines
 
 
 def split_enriched_by_month_with_counts(spark: SparkSession, data_dir: str,
                                         out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """As split_enriched_by_month, plus the row count of each bin."""
+    """As split_enriched_by_month, plus the row count of each bin, counted
+    from the written folders."""
     out = _folder(spark, "split_enriched_by_month", out_dir)
-    write_binned(month_split_rows(spark, data_dir), out, "month_bin", fmt="text")
+    write_binned(month_split_rows(spark, data_dir), f"{out}/bins", "month_bin", fmt="text")
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("month_bin", T.IntegerType())])
-    lines = read_binned(spark, out, schema, fmt="text").select(F.col("value").alias("line"), "month_bin")
-    return lines, lines.groupBy("month_bin").agg(F.count(F.lit(1)).alias("n"))
+    lines = read_binned(spark, f"{out}/bins", schema, fmt="text").select(F.col("value").alias("line"), "month_bin")
+    lines.groupBy("month_bin").agg(F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
+        f"{out}/bin_counts")
+    return lines, spark.read.parquet(f"{out}/bin_counts")
 
 
 def split_enriched_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

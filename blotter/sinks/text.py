@@ -46,3 +46,14 @@ def count_lines_text(counts: DataFrame, key: str = "key", value_cols: tuple[str,
 def write_text_lines(df: DataFrame, path: str, column: str = "line", mode: str = "errorifexists") -> None:
     """Write one text line per row of `column`."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
+
+
+def write_counts(counts: DataFrame, path: str, key: str = "key", value_cols: tuple[str, ...] = ("n",)) -> DataFrame:
+    """Write counts twice under `path`: `table/` as Parquet and `text/` as
+    `key <TAB> n [...]` lines (NULL key empty). The text is derived from
+    the written table, so the counts are computed once. Returns the table,
+    read back."""
+    counts.write.mode("errorifexists").parquet(f"{path}/table")
+    written = counts.sparkSession.read.schema(counts.schema).parquet(f"{path}/table")
+    write_text_lines(written.select(count_lines_text(written, key, value_cols).alias("line")), f"{path}/text")
+    return written
