@@ -10,6 +10,11 @@ HEADER_YEAR_MARKER = "Year"
 KNOWN_ARREST_SPELLINGS = ["TRUE", "FALSE", "True", "False"]
 UNKNOWN_LABEL = "Unknown"
 
+# Arrest spellings read as a yes or a no by the arrest-rate report and the
+# arrest model; anything else (blank, NULL, other text) is no answer.
+ARREST_YES_SPELLINGS = ["TRUE", "True", "true", " True", "Y"]
+ARREST_NO_SPELLINGS = ["FALSE", "False", "false", "N"]
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -42,6 +47,12 @@ def arrest_label(arrest="arrest", domestic="domestic") -> Column:
     return F.when(domestic_known_arrest(arrest, domestic), _col(arrest)).otherwise(F.lit(UNKNOWN_LABEL))
 
 
+def arrest_flag(arrest="arrest") -> Column:
+    """1 for a yes spelling of the arrest flag, 0 for a no, else NULL."""
+    c = _col(arrest)
+    return F.when(c.isin(ARREST_YES_SPELLINGS), F.lit(1)).when(c.isin(ARREST_NO_SPELLINGS), F.lit(0))
+
+
 # Reference SQL (DuckDB dialect) for the same predicates, used by tests.
 NOT_HEADER_SQL = (
     "NOT (coalesce(contains(date_text, 'Date'), false) OR coalesce(contains(year_text, 'Year'), false))"
@@ -50,3 +61,7 @@ ARREST_LABEL_SQL = (
     "CASE WHEN arrest IN ('TRUE', 'FALSE', 'True', 'False') AND lower(domestic) = 'true' "
     "THEN arrest ELSE 'Unknown' END"
 )
+ARREST_FLAG_SQL = (
+    "CASE WHEN arrest IN ('TRUE', 'True', 'true', ' True', 'Y') THEN 1 "
+    "WHEN arrest IN ('FALSE', 'False', 'false', 'N') THEN 0 END"
+)

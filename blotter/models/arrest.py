@@ -18,19 +18,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from blotter.functions import hour_bin, month_bin
+from blotter.functions.predicates import arrest_flag
 from blotter.operators.enrich import enrich
 from blotter.sources import Tables
 
-# Arrest spellings read as yes or no; anything else is unlabelled.
-ARREST_YES = ["TRUE", "True", "true", " True", "Y"]
-ARREST_NO = ["FALSE", "False", "false", "N"]
 CATEGORICAL = ["iucr", "code_primary_type", "location", "district_id", "hour_bin", "month_bin"]
 HOLDOUT_SHARE = 0.2
 
 
 def arrest_label(col: str = "arrest"):
-    c = F.col(col)
-    return F.when(c.isin(ARREST_YES), F.lit(1.0)).when(c.isin(ARREST_NO), F.lit(0.0))
+    """Training label: 1.0 for a yes spelling, 0.0 for a no, else NULL."""
+    return arrest_flag(col).cast("double")
 
 
 def features_frame(enriched: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from blotter.functions import arrest_label, event_date, hour_bin, masked_label,
 from blotter.functions.calendar import (
     EVENT_DATE_SQL, HOUR_BIN_SQL, MONTH_BIN_SQL, YEAR_BUCKET_SQL, YEAR_SQL,
 )
-from blotter.functions.predicates import ARREST_LABEL_SQL, NOT_HEADER_SQL
+from blotter.functions.predicates import ARREST_FLAG_SQL, ARREST_LABEL_SQL, NOT_HEADER_SQL, arrest_flag
 from blotter.functions.text import MASKED_LABEL_SQL
 from blotter.operators.enrich import districts_right_join_coded, enrich
 from blotter.operators.frequency import (
@@ -94,6 +94,23 @@ def count_by_offence_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by(enriched_incidents(spark, data_dir), "code_primary_type")
 
 
+def count_by_community_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched incidents per community area (exact text, NULL a group)."""
+    return count_by(enriched_incidents(spark, data_dir), "community_area")
+
+
+def arrest_rate_by_offence_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offence primary type of the code lookup (NULL when no code
+    matched): enriched rows, rows whose arrest flag reads as yes or no, the
+    yes rows among them, and their share (NULL when no row has a flag)."""
+    flag = arrest_flag()
+    agg = enriched_incidents(spark, data_dir).groupBy("code_primary_type").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(flag).alias("flagged"),
+        F.coalesce(F.sum(flag), F.lit(0)).cast("bigint").alias("arrests"))
+    rate = F.when(F.col("flagged") > 0, F.col("arrests") / F.col("flagged"))
+    return agg.select("code_primary_type", "rows", "flagged", "arrests", rate.alias("arrest_rate"))
+
+
 def arrest_tally_by_year_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domestic arrest tally split by year bucket."""
     return count_by(enriched_incidents(spark, data_dir), year_bucket(parse_year()), arrest_label(),
@@ -192,6 +209,11 @@ COUNT_BY_YEAR_BUCKET_SQL = (
 COUNT_BY_LOCATION_AS_REPORTED_SQL = (
     ENRICHED_ROWS_SQL + "SELECT " + MASKED_LABEL_SQL.format(c="location") + " AS label, count(*) AS n "
     "FROM enriched GROUP BY 1")
+COUNT_BY_COMMUNITY_AREA_SQL = ENRICHED_ROWS_SQL + "SELECT community_area, count(*) AS n FROM enriched GROUP BY 1"
+ARREST_RATE_BY_OFFENCE_TYPE_SQL = (
+    ENRICHED_ROWS_SQL + "SELECT code_primary_type, count(*) AS rows, count(f) AS flagged, "
+    "coalesce(sum(f), 0)::BIGINT AS arrests, CASE WHEN count(f) > 0 THEN sum(f) / count(f) END AS arrest_rate "
+    "FROM (SELECT *, " + ARREST_FLAG_SQL + " AS f FROM enriched) GROUP BY 1")
 COUNT_BY_OFFENCE_TYPE_SQL = ENRICHED_ROWS_SQL + "SELECT code_primary_type, count(*) AS n FROM enriched GROUP BY 1"
 ARREST_TALLY_BY_YEAR_BUCKET_SQL = (
     ENRICHED_ROWS_SQL + "SELECT " + _BUCKET + " AS year_bucket, " + ARREST_LABEL_SQL + " AS label, count(*) AS n "
