@@ -45,6 +45,26 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
+
+
+@pytest.fixture()
+def fresh_dir() -> str:
+    """A new, empty scratch folder for one test."""
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def golden_dir(spark) -> str:
+    from tests.golden import write_tables
+    return write_tables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
 TABLES = ["incidents", "incident_feed", "joined_lines", "count_lines", "offence_codes", "districts"]
 
 
@@ -61,6 +81,11 @@ def duck001(sf001):
     return duck_for(sf001)
 
 
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_for(odd_dir)
+
+
 def as_bag(rows) -> list[tuple]:
     """Rows as sortable tuples, NULL-safe, for multiset comparison."""
     def key(t):
