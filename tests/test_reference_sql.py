@@ -68,6 +68,13 @@ def test_job_matches_reference_sql(spark, sf001, duck001, job, sql):
     assert got == want
 
 
+@pytest.mark.parametrize("job,sql", CASES + ORDERED, ids=[c[0].__name__ for c in CASES + ORDERED])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
+    got = as_bag(job(spark, odd_dir).collect())
+    want = as_bag(duck_odd.execute(sql).fetchall())
+    assert got == want
+
+
 @pytest.mark.parametrize("job,sql", ORDERED, ids=[c[0].__name__ for c in ORDERED])
 def test_job_order_matches_reference_sql(spark, sf001, duck001, job, sql):
     got = [tuple(r) for r in job(spark, sf001).collect()]
