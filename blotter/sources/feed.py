@@ -48,10 +48,22 @@ def raw_header_flag(fields: Column, date_pos: int = 3, year_pos: int = 18) -> Co
     return in_date | in_year
 
 
+def computed_once(df: DataFrame, keep: list, columns: dict[str, Column]) -> DataFrame:
+    """`keep` columns of `df` plus `columns`, each evaluated once per row.
+
+    The values come out of a one-element `inline` generator. The optimizer
+    does not push filters below a generator for conditions on what it
+    generates, so a later filter on these values reads them instead of
+    re-running the (regular-expression) work that made them.
+    """
+    one = F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))
+    return df.select(*keep, F.inline(one))
+
+
 def parse_incident_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line with its incident columns, a `reason` (NULL if well formed)
     and `is_header`. `keep` names input columns carried in front."""
-    staged = lines.select(*keep, F.col(line_col).alias("_line"), csv_split(F.col(line_col)).alias("_fields"))
+    staged = computed_once(lines, [*keep, F.col(line_col).alias("_line")], {"_fields": csv_split(F.col(line_col))})
     reason = malformed_reason(F.col("_line"), F.col("_fields"))
     return staged.select(
         *keep,

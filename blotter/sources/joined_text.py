@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from blotter.functions import csv_field, csv_split
 from blotter.schema import CODE_PREFIXED, DISTRICT_PREFIXED, INCIDENT_FIELDS
-from blotter.sources.feed import incident_field_columns, malformed_reason, raw_header_flag
+from blotter.sources.feed import computed_once, incident_field_columns, malformed_reason, raw_header_flag
 
 REASON_BAD_SEGMENTS = "bad_segments"
 SEGMENT_SEPARATOR = "\t"
@@ -21,14 +21,11 @@ def parse_joined_lines(lines: DataFrame, keep: tuple[str, ...] = ("source_file",
     """Every line with its three segments parsed, `reason` (NULL if well
     formed), `is_header`, and `no_district` / `no_code` for empty segments."""
     segments = F.split(F.col("line"), SEGMENT_SEPARATOR, -1)
-    staged = lines.select(*keep, "line", segments.alias("_seg"))
-    staged = staged.select(
+    seg = lines.select(*keep, "line", segments.alias("_seg")).select(
         *keep, "line", F.size("_seg").alias("_n_seg"),
-        F.get("_seg", 0).alias("_district"), F.get("_seg", 1).alias("_incident"), F.get("_seg", 2).alias("_code"),
-    ).select(
-        *keep, "line", "_n_seg", "_district", "_incident", "_code",
-        csv_split("_district").alias("_df"), csv_split("_incident").alias("_if"), csv_split("_code").alias("_cf"),
-    )
+        F.get("_seg", 0).alias("_district"), F.get("_seg", 1).alias("_incident"), F.get("_seg", 2).alias("_code"))
+    staged = computed_once(seg, [*keep, "line", "_n_seg", "_district", "_incident", "_code"], {
+        "_df": csv_split("_district"), "_if": csv_split("_incident"), "_cf": csv_split("_code")})
     reason = F.when(F.col("_n_seg") != 3, F.lit(REASON_BAD_SEGMENTS)).otherwise(
         malformed_reason(F.col("_incident"), F.col("_if")))
     parsed = staged.select(

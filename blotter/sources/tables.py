@@ -2,6 +2,13 @@
 
 Each accessor selects its columns explicitly, so Spark prunes the Parquet
 scan to what a job uses and predicates on them are pushed into the reader.
+
+Raw text lines (the feed, enriched text) are parsed with regular
+expressions, which costs far more per row than reading it. When such a
+table's files give fewer read splits than the session has cores (one large
+row group, one unsplittable file), its rows are spread round-robin over
+the cores before parsing; with many splits, as on a large input, nothing
+is added to the plan.
 """
 
 from __future__ import annotations
@@ -14,6 +21,15 @@ from blotter.functions import not_header
 from blotter.schema import CODE_COLUMNS, DISTRICT_COLUMNS, INCIDENT_COLUMNS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """`df` spread over the session's cores when its input has fewer read
+    splits than cores; unchanged otherwise."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables of one data folder (`<folder>/<name>.parquet`)."""
@@ -42,10 +58,10 @@ class Tables:
         return self.read("districts").select(*DISTRICT_COLUMNS)
 
     def incident_feed(self) -> DataFrame:
-        return self.read("incident_feed").select("source_file", "line_no", "received_at", "line")
+        return spread(self.read("incident_feed").select("source_file", "line_no", "received_at", "line"))
 
     def joined_lines(self) -> DataFrame:
-        return self.read("joined_lines").select("source_file", "line")
+        return spread(self.read("joined_lines").select("source_file", "line"))
 
     def count_lines(self) -> DataFrame:
         return self.read("count_lines").select("source_file", "line")
