@@ -48,7 +48,8 @@ def hour_bin(date_text="date_text") -> Column:
     rest = F.when(F.instr(c, " ") > 0, F.substring(c, F.instr(c, " ") + 1, F.lit(1 << 30)))
     hour = F.regexp_extract(rest, _CLOCK, 1)
     half = F.regexp_extract(rest, _CLOCK, 2)
-    label = F.concat(F.lpad(hour.cast("int").cast("string"), 2, "0"), F.lower(half))
+    label = F.concat(F.lpad(hour.cast("int").cast("string"), 2, "0"),
+                     F.when(half == "AM", F.lit("am")).otherwise(F.lit("pm")))
     return F.when(rest.rlike(_CLOCK), label)
 
 

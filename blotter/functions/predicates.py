@@ -32,11 +32,16 @@ def not_header(date_text="date_text", year_text="year_text") -> Column:
     return ~is_header(date_text, year_text)
 
 
+# The domestic flag lower-cased equals 'true' exactly when it is these four
+# letters in any case: no other character lower-cases to t, r, u or e.
+_TRUE_ANY_CASE = "^[tT][rR][uU][eE]$"
+
+
 def domestic_known_arrest(arrest="arrest", domestic="domestic") -> Column:
     """Domestic incident (lower-cased flag equals 'true', no trimming) whose
     arrest flag has one of the four recognised spellings. Never NULL."""
     return F.coalesce(
-        _col(arrest).isin(KNOWN_ARREST_SPELLINGS) & (F.lower(_col(domestic)) == "true"),
+        _col(arrest).isin(KNOWN_ARREST_SPELLINGS) & _col(domestic).rlike(_TRUE_ANY_CASE),
         F.lit(False),
     )
 

@@ -14,17 +14,13 @@ from blotter.plans.enriched_text import month_split_rows, year_split_rows
 from blotter.schema import ENRICHED_COLUMNS
 from blotter.sinks.partitioned import read_binned, write_binned, write_year_partitions
 from blotter.sinks.text import count_lines_text, joined_text_lines, write_text_lines
+from blotter.sources.tables import spread
 
 
 def _folder(spark: SparkSession, label: str, out_dir: str | None) -> str:
     return out_dir or storage.run_folder(spark, label)
 
 
-def _enriched_schema(spark: SparkSession, data_dir: str, bin_name: str, bin_type: T.DataType) -> T.StructType:
-    fields = [f for f in enriched_incidents(spark, data_dir).select(*ENRICHED_COLUMNS).schema.fields]
-    return T.StructType(fields + [T.StructField(bin_name, bin_type, True)])
-
-
 def sink_joined_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write enriched incidents as tab-separated text segments; rows the
     layout cannot hold are refused and written to `refused/`."""
@@ -52,19 +48,17 @@ def sink_month_bins(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write every enriched incident into the folder of its month (0-11,
     pooled over years; NULL bin in the default folder)."""
     out = _folder(spark, "sink_month_bins", out_dir)
-    df = enriched_incidents(spark, data_dir).select(*ENRICHED_COLUMNS, month_bin().alias("month_bin"))
+    df = spread(enriched_incidents(spark, data_dir)).select(*ENRICHED_COLUMNS, month_bin().alias("month_bin"))
     write_binned(df, out, "month_bin")
-    schema = _enriched_schema(spark, data_dir, "month_bin", T.IntegerType())
-    return read_binned(spark, out, schema).select("row_no", "month_bin")
+    return read_binned(spark, out, df.schema).select("row_no", "month_bin")
 
 
 def sink_hour_bins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every enriched incident into one of 24 hour folders (12am..11pm)."""
     out = _folder(spark, "sink_hour_bins", out_dir)
-    df = enriched_incidents(spark, data_dir).select(*ENRICHED_COLUMNS, hour_bin().alias("hour_bin"))
+    df = spread(enriched_incidents(spark, data_dir)).select(*ENRICHED_COLUMNS, hour_bin().alias("hour_bin"))
     write_binned(df, out, "hour_bin")
-    schema = _enriched_schema(spark, data_dir, "hour_bin", T.StringType())
-    return read_binned(spark, out, schema).select("row_no", "hour_bin")
+    return read_binned(spark, out, df.schema).select("row_no", "hour_bin")
 
 
 def sink_year_partitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,9 +69,7 @@ def sink_year_partitions(spark: SparkSession, data_dir: str, out_dir: str | None
     df = enriched_incidents(spark, data_dir).select(*ENRICHED_COLUMNS, year.alias("year"),
                                                     year_bucket(year).alias("year_bucket"))
     write_year_partitions(df, out)
-    schema = T.StructType(_enriched_schema(spark, data_dir, "year", T.IntegerType()).fields
-                          + [T.StructField("year_bucket", T.IntegerType(), True)])
-    return read_binned(spark, out, schema).select("row_no", "year", "year_bucket")
+    return read_binned(spark, out, df.schema).select("row_no", "year", "year_bucket")
 
 
 def split_enriched_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

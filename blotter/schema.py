@@ -44,3 +44,19 @@ TEXT_LINES_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType(), True),
     T.StructField("line", T.StringType(), True),
 ])
+
+
+# Schemas of the six Parquet tables, applied on read so no file footer is
+# consulted to infer them.
+INCIDENTS_SCHEMA = T.StructType(
+    [T.StructField("row_no", T.LongType(), True), T.StructField("incident_id", T.LongType(), True)]
+    + [T.StructField(n, T.StringType(), True) for n in INCIDENT_FIELDS[1:]]
+)
+TABLE_SCHEMAS = {
+    "incidents": INCIDENTS_SCHEMA,
+    "offence_codes": text_struct(CODE_COLUMNS),
+    "districts": text_struct(DISTRICT_COLUMNS),
+    "incident_feed": FEED_SCHEMA,
+    "joined_lines": TEXT_LINES_SCHEMA,
+    "count_lines": TEXT_LINES_SCHEMA,
+}

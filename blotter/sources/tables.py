@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions import not_header
-from blotter.schema import CODE_COLUMNS, DISTRICT_COLUMNS, INCIDENT_COLUMNS
+from blotter.schema import CODE_COLUMNS, DISTRICT_COLUMNS, INCIDENT_COLUMNS, TABLE_SCHEMAS
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -41,7 +41,12 @@ class Tables:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table with its known schema applied (no inference); other
+        tables are read with the schema their files carry."""
+        reader = self.spark.read
+        if name in TABLE_SCHEMAS:
+            reader = reader.schema(TABLE_SCHEMAS[name])
+        return reader.parquet(self.path(name))
 
     def incidents_raw(self) -> DataFrame:
         """Every exported row, header rows included."""
