@@ -5,7 +5,7 @@ not '0486', '01' is not '1'), and NULL and '' count as one key, as in the
 original exports where a missing value is an empty cell. Every matching
 pair is emitted, so a repeated lookup key multiplies the rows it joins.
 
-Strategy. A side that is proven small (row and byte counts checked, see
+Strategy. A side that is proven small (row and byte counts measured, see
 `fits_broadcast`) is broadcast and the big side is never shuffled. Modes
 that must keep the unmatched rows of the small side (right, full,
 symmetric anti) are then assembled from a broadcast left join plus the
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from blotter import storage
 from blotter.functions import text_key
 
 JOIN_MODES = ("inner", "left", "right", "full", "symmetric_anti")
@@ -34,6 +35,9 @@ _MODE_ALIASES = {
 # shuffles. Lookups here have hundreds of rows.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# A side is measured only when its input files hold at most this many bytes
+# on disk; a larger one is not proven small and is joined by shuffle.
+DEFAULT_MAX_SCAN_BYTES = 1024 * 1024 * 1024
 
 _size_cache: dict = {}
 
@@ -45,30 +49,37 @@ def normalize_mode(how: str) -> str:
     return _MODE_ALIASES[key]
 
 
-def measured_size(df: DataFrame, max_rows: int) -> tuple[int, int]:
-    """(rows, text bytes) of `df`, reading at most max_rows + 1 rows.
+def measured_size(df: DataFrame, max_rows: int, max_scan_bytes: int = DEFAULT_MAX_SCAN_BYTES) -> tuple[int, int] | None:
+    """(rows, text bytes) of `df`, or None when its input files hold more
+    than `max_scan_bytes` on disk, in which case it is not measured.
 
     The byte figure sums the UTF-8 length of every column as text, an upper
-    estimate of what a broadcast would ship. Results are remembered per
-    logical plan of the same input files, so repeated jobs over the same
-    lookup check it once.
+    estimate of what a broadcast would ship. It is one distributed
+    aggregate over the whole input, whose cost the file-size bound caps.
+    Results are remembered per logical plan of the same input files, so
+    repeated jobs over the same lookup check it once.
     """
-    cache_key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    files = tuple(sorted(df.inputFiles()))
+    cache_key = (df.semanticHash(), files, max_rows, max_scan_bytes)
     if cache_key in _size_cache:
         return _size_cache[cache_key]
-    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
-    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
-    result = (int(row["rows"]), int(row["bytes"]))
-    if df.inputFiles():
+    if files and storage.total_size(df.sparkSession, list(files), max_scan_bytes) > max_scan_bytes:
+        result = None
+    else:
+        width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
+        row = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+        result = (int(row["rows"]), int(row["bytes"]))
+    if files:
         _size_cache[cache_key] = result
     return result
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                    max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """True when `df` is proven small enough to broadcast."""
-    rows, size = measured_size(df, max_rows)
-    return rows <= max_rows and size <= max_bytes
+    """True when `df` is proven small enough to broadcast; a side too large
+    on disk to measure cheaply counts as not small."""
+    measured = measured_size(df, max_rows)
+    return measured is not None and measured[0] <= max_rows and measured[1] <= max_bytes
 
 
 def _null_columns(df: DataFrame) -> list[Column]:

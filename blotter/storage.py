@@ -57,6 +57,18 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def total_size(spark: SparkSession, paths: list[str], stop_above: int) -> int:
+    """Bytes on disk of the given files, summed until the total passes
+    `stop_above` (then that partial sum is returned)."""
+    total = 0
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        total += int(fs.getFileStatus(jpath).getLen())
+        if total > stop_above:
+            break
+    return total
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file atomically enough for a single writer:
     written under a temporary name, then renamed into place."""

@@ -78,3 +78,15 @@ def test_symmetric_anti_rows_are_unmatched(spark, folder):
     df = J.join_symmetric_anti(spark, folder)
     assert df.where(F.col("row_no").isNotNull() & F.coalesce(*[F.col(c).isNotNull() for c in CODE_PREFIXED])
                     ).count() == 0
+
+
+def test_broadcast_needs_a_measured_small_side(spark, sf001):
+    from blotter.operators.joins import fits_broadcast, measured_size
+    t = Tables(spark, sf001)
+    codes = t.offence_codes()
+    rows, size = measured_size(codes, 10)
+    assert rows == codes.count() and size > 0
+    assert fits_broadcast(codes)
+    assert not fits_broadcast(codes, max_rows=rows - 1)
+    assert not fits_broadcast(codes, max_bytes=size - 1)
+    assert measured_size(t.incidents(), 10, max_scan_bytes=1024) is None
