@@ -2,8 +2,9 @@
 
 The five analyses are: count per location, count per area, the 25 first
 areas, the domestic arrest tally and the count per month bin. Each run
-writes the enriched rows once as a table and runs every analysis from that
-table, so parsing and joining happen once however many reports follow.
+writes the enriched rows once as a table, and counts every report in one
+pass over it (one aggregate over (report, key) pairs), so parsing, joining
+and scanning happen once however many reports follow.
 Reports share one shape: (report, key, n, position), position set only for
 the top-area ranking.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from blotter import storage
 from blotter.functions import arrest_label, month_bin, parse_year, year_bucket
-from blotter.operators.frequency import DEFAULT_TOP_K, count_by, top_k
+from blotter.operators.frequency import DEFAULT_TOP_K, top_k
 from blotter.plans.feed import run_enrich_incident_files
 from blotter.sinks.partitioned import write_binned, write_year_partitions
 from blotter.sinks.text import count_lines_text, write_text_lines
@@ -37,21 +38,43 @@ def _shaped(name: str, df: DataFrame, key: str, with_position: bool = False) ->
                      F.col("n").cast("bigint").alias("n"), position.alias("position"))
 
 
-def report(name: str, rows: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
-    """One of the five reports over enriched rows (incident columns named)."""
-    if name == "location":
-        return _shaped(name, count_by(rows, "location"), "location")
-    if name == "area":
-        return _shaped(name, count_by(rows, "area_id"), "area_id")
+# The key each count report groups on, as text.
+def _report_keys() -> dict:
+    return {
+        "location": F.col("location"),
+        "area": F.col("area_id"),
+        "arrest": arrest_label(),
+        "month_bin": month_bin().cast("string"),
+    }
+
+
+def report_counts(rows: DataFrame, names=REPORT_NAMES) -> DataFrame:
+    """(report, key, n) for the count reports among `names` in one pass over
+    `rows`: each row yields one (report, key) pair per report, counted by an
+    aggregate whose map side combines pairs inside each task before the one
+    shuffle. The ranking needs the area counts, so asking for `top_area`
+    includes them."""
+    keys = _report_keys()
+    wanted = [n for n in keys if n in names or (n == "area" and "top_area" in names)]
+    pairs = F.array(*[F.struct(F.lit(n).alias("report"), keys[n].alias("key")) for n in wanted])
+    return rows.select(F.inline(pairs)).groupBy("report", "key").agg(F.count(F.lit(1)).alias("n"))
+
+
+def report_from_counts(name: str, counts: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """One report in the shared shape, taken from `report_counts` output."""
     if name == "top_area":
-        return _shaped(name, top_k(count_by(rows, "area_id", names=("key",)), k), "key", with_position=True)
-    if name == "arrest":
-        return _shaped(name, count_by(rows, arrest_label(), names=("label",)), "label")
-    if name == "month_bin":
-        return _shaped(name, count_by(rows, month_bin(), names=("month_bin",)), "month_bin")
+        area = counts.where(F.col("report") == "area").select("key", "n")
+        return _shaped(name, top_k(area, k), "key", with_position=True)
+    if name in _report_keys():
+        return _shaped(name, counts.where(F.col("report") == name), "key")
     raise ValueError(f"unknown report {name!r}")
 
 
+def report(name: str, rows: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """One of the five reports over enriched rows (incident columns named)."""
+    return report_from_counts(name, report_counts(rows, (name,)), k)
+
+
 def write_report(df: DataFrame, path: str, ranked: bool = False) -> None:
     """A report as a table plus its text lines: key, n and, for a ranking,
     position."""
@@ -74,8 +97,9 @@ def run_incident_reports(spark: SparkSession, feed: DataFrame, offence_codes: Da
     enriched text, the enriched table, the five reports, month bins and year
     buckets. Returns the five reports as one table, read back."""
     rows = run_enrich_incident_files(spark, feed, offence_codes, districts, f"{out_dir}/enrich")
+    counts = write_counts_table(report_counts(rows), f"{out_dir}/_counts")
     for name in REPORT_NAMES:
-        write_report(report(name, rows), f"{out_dir}/{name}", ranked=name == "top_area")
+        write_report(report_from_counts(name, counts), f"{out_dir}/{name}", ranked=name == "top_area")
     write_binned(rows.withColumn("month_bin", month_bin()), f"{out_dir}/month_bins", "month_bin")
     year = parse_year()
     write_year_partitions(rows.withColumn("year", year).withColumn("year_bucket", year_bucket(year)),
@@ -83,6 +107,13 @@ def run_incident_reports(spark: SparkSession, feed: DataFrame, offence_codes: Da
     return read_reports(spark, out_dir)
 
 
+def write_counts_table(counts: DataFrame, path: str) -> DataFrame:
+    """Materialise report counts once, so every report read from them costs
+    a scan of the small counts table, not of the enriched rows."""
+    counts.write.mode("errorifexists").parquet(path)
+    return counts.sparkSession.read.schema(counts.schema).parquet(path)
+
+
 def incident_reports_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrichment on raw feed lines, then all five analyses as one table."""
     t = Tables(spark, data_dir)
@@ -100,15 +131,18 @@ def build_reports_resumable(spark: SparkSession, joined_lines: DataFrame, out_di
     `stop_after` stops the run after that many newly published reports.
     """
     rows, _ = split_joined_lines(joined_lines)
-    done_now = 0
-    for name in REPORT_NAMES:
-        final = f"{out_dir}/{name}"
-        if storage.exists(spark, final):
-            continue
+    missing = [n for n in REPORT_NAMES if not storage.exists(spark, f"{out_dir}/{n}")]
+    if not missing:
+        return read_reports(spark, out_dir)
+    if stop_after is not None and stop_after == 0:
+        raise RunStopped(f"stopped before report {missing[0]}")
+    # Only the reports not yet published are counted, in one pass.
+    counts = write_counts_table(report_counts(rows, missing), storage.run_folder(spark, "report_counts"))
+    for done_now, name in enumerate(missing):
         if stop_after is not None and done_now >= stop_after:
             raise RunStopped(f"stopped before report {name}")
-        storage.publish(spark, lambda path, n=name: write_report(report(n, rows), path, ranked=n == "top_area"), final)
-        done_now += 1
+        storage.publish(spark, lambda path, n=name: write_report(report_from_counts(n, counts), path,
+                                                                 ranked=n == "top_area"), f"{out_dir}/{name}")
     return read_reports(spark, out_dir)
 
 
