@@ -94,17 +94,32 @@ def read_reports(spark: SparkSession, out_dir: str, names=REPORT_NAMES) -> DataF
 def run_incident_reports(spark: SparkSession, feed: DataFrame, offence_codes: DataFrame, districts: DataFrame,
                          out_dir: str) -> DataFrame:
     """Enrich raw lines and write every output under `out_dir`: quarantine,
-    enriched text, the enriched table, the five reports, month bins and year
-    buckets. Returns the five reports as one table, read back."""
+    enriched text, the enriched table, the five reports (`reports/table`
+    and `reports/text`, a folder per report), month bins and year buckets.
+    Returns the five reports as one table, read back."""
     rows = run_enrich_incident_files(spark, feed, offence_codes, districts, f"{out_dir}/enrich")
     counts = write_counts_table(report_counts(rows), f"{out_dir}/_counts")
-    for name in REPORT_NAMES:
-        write_report(report_from_counts(name, counts), f"{out_dir}/{name}", ranked=name == "top_area")
+    all_reports = report_from_counts(REPORT_NAMES[0], counts)
+    for name in REPORT_NAMES[1:]:
+        all_reports = all_reports.unionByName(report_from_counts(name, counts))
+    write_reports_together(all_reports, f"{out_dir}/reports")
     write_binned(rows.withColumn("month_bin", month_bin()), f"{out_dir}/month_bins", "month_bin")
     year = parse_year()
     write_year_partitions(rows.withColumn("year", year).withColumn("year_bucket", year_bucket(year)),
                           f"{out_dir}/year_buckets", tie_col="line_no")
-    return read_reports(spark, out_dir)
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{out_dir}/reports/table").select(*REPORT_SCHEMA.fieldNames())
+
+
+def write_reports_together(reports: DataFrame, path: str) -> None:
+    """All reports as one table and one set of text lines, each in a folder
+    per report (`report=<name>/`): two writes however many reports. The
+    ranking's lines carry its position."""
+    reports.write.mode("errorifexists").partitionBy("report").parquet(f"{path}/table")
+    table = reports.sparkSession.read.schema(REPORT_SCHEMA).parquet(f"{path}/table")
+    plain = count_lines_text(table, "key", ("n",))
+    ranked = count_lines_text(table, "key", ("n", "position"))
+    line = F.when(F.col("report") == "top_area", ranked).otherwise(plain)
+    table.select("report", line.alias("value")).write.mode("errorifexists").partitionBy("report").text(f"{path}/text")
 
 
 def write_counts_table(counts: DataFrame, path: str) -> DataFrame:

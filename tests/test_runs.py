@@ -162,3 +162,13 @@ def test_end_to_end_reports_sum_to_the_enriched_rows(spark, odd_dir):
     assert all(sums[name] == total for name in ("location", "area", "arrest", "month_bin"))
     top = reports.where("report = 'top_area'").orderBy("position").collect()
     assert [r["position"] for r in top] == list(range(len(top)))
+    from collections import Counter
+    rows = enriched_brute(spark, odd_dir)
+    at = {name: 2 + INCIDENT_FIELDS.index(name) for name in ("area_id", "location", "date_text")}
+    areas = Counter(r[at["area_id"]] for r in rows)
+    assert as_bag(r[1:3] for r in reports.where("report = 'area'").collect()) == as_bag(areas.items())
+    months = Counter(None if brute.month_bin(r[at["date_text"]]) is None else str(brute.month_bin(r[at["date_text"]]))
+                     for r in rows)
+    assert as_bag(r[1:3] for r in reports.where("report = 'month_bin'").collect()) == as_bag(months.items())
+    order = sorted(areas.items(), key=lambda kv: (-kv[1], kv[0] is not None, kv[0] or ""))[:25]
+    assert [(r["key"], r["n"]) for r in top] == order
