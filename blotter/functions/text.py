@@ -58,7 +58,7 @@ def csv_record(columns) -> Column:
 
 
 def masked_label(value) -> Column:
-    """The location label as the legacy reports printed it.
+    """The masked location label used by count files that keep one label per line.
 
     A value holding a comma or quote is wrapped in quotes, its quotes are
     doubled and its commas become pipes; other values, and NULL, pass as is.
@@ -84,7 +84,7 @@ def text_key(value) -> Column:
     return F.coalesce(_col(value), F.lit(""))
 
 
-# Reference SQL (DuckDB dialect) for the legacy location label, used by tests.
+# Reference SQL (DuckDB dialect) for the masked location label, used by tests.
 MASKED_LABEL_SQL = (
     "CASE WHEN regexp_matches({c}, '[,\"]') "
     "THEN '\"' || replace(replace({c}, '\"', '\"\"'), ',', '|') || '\"' ELSE {c} END"

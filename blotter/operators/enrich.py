@@ -39,7 +39,7 @@ def enrich(incidents: DataFrame, offence_codes: DataFrame, districts: DataFrame)
 
 
 def districts_right_join_coded(incidents: DataFrame, offence_codes: DataFrame, districts: DataFrame) -> DataFrame:
-    """The two-step enrichment in its original form: districts right-joined
+    """The two-step enrichment with districts as the outer side: districts right-joined
     to the coded incidents. As a bag this equals `enrich`.
 
     The district side is the preserved side's partner here, so a small

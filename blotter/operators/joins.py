@@ -2,7 +2,7 @@
 
 Keys are compared as text with no trimming or numeric coercion ('486' is
 not '0486', '01' is not '1'), and NULL and '' count as one key, as in the
-original exports where a missing value is an empty cell. Every matching
+text exports where a missing value is an empty cell. Every matching
 pair is emitted, so a repeated lookup key multiplies the rows it joins.
 
 Strategy. A side that is proven small (row and byte counts measured, see

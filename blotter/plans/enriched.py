@@ -85,7 +85,8 @@ def count_by_year_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_by_location_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched incidents per location label as the legacy report printed it."""
+    """Enriched incidents per masked location label (quoted, commas as pipes), the
+    label earlier count files use for locations."""
     return count_by(enriched_incidents(spark, data_dir), masked_label("location"), names=("label",))
 
 

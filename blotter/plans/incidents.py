@@ -42,7 +42,8 @@ def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_quoted_commas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location with the label the legacy reports printed for it."""
+    """Each location with its masked label: quoted, inner quotes doubled and
+    commas turned into pipes when it holds a comma or quote."""
     return Tables(spark, data_dir).incidents().select(
         "row_no", "location", masked_label("location").alias("masked_location"))
 
