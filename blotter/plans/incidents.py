@@ -21,7 +21,7 @@ from blotter.functions.text import MASKED_LABEL_SQL
 from blotter.operators.frequency import DEFAULT_TOP_K, count_by, top_k
 from blotter.operators.ordering import positions
 from blotter.schema import INCIDENT_COLUMNS
-from blotter.sinks.partitioned import read_binned, write_year_partitions
+from blotter.sinks.partitioned import read_binned
 from blotter.sources import Tables
 
 
@@ -87,23 +87,23 @@ def year_field_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_within_year_bucket(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each incident's place within its year bucket, ordered by year
-    (NULL first) then row number.
-
-    The rows are written as the year split writes them, one folder per
-    bucket under `out_dir` with every file in year order, and the places
-    are computed from the written rows. The overflow bucket takes every
-    other year, so it can hold most rows; both the write and the places
-    range-partition on (bucket, year, row_no), never gathering a bucket
-    into one task.
+    (NULL first) then row number, written as the year split writes it: one
+    folder per bucket under `out_dir`, every file in year order.
+
+    The overflow bucket takes every other year, so it can hold most rows.
+    Rows are range-partitioned on (bucket, year, row_no), sorted and
+    numbered within each task; per-task offsets give the places. The
+    numbered rows keep that order, so the folder-per-bucket write needs no
+    second shuffle or sort, and no bucket is gathered into one task.
     """
     out = out_dir or storage.run_folder(spark, "year_split")
     year = parse_year()
     df = Tables(spark, data_dir).incidents().select(
         "row_no", year.alias("year"), year_bucket(year).alias("year_bucket"))
-    write_year_partitions(df, out)
-    written = read_binned(spark, out, df.schema).select("row_no", "year", "year_bucket")
     order = [F.col("year").asc_nulls_first(), F.col("row_no").asc()]
-    return positions(written, order, group_cols=("year_bucket",), position_col="rank")
+    ranked = positions(df, order, group_cols=("year_bucket",), position_col="rank")
+    ranked.write.mode("errorifexists").partitionBy("year_bucket").parquet(out)
+    return read_binned(spark, out, ranked.schema).select("row_no", "year", "year_bucket", "rank")
 
 
 def top_offence_codes(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
