@@ -124,17 +124,25 @@ def stream_month_bins(spark: SparkSession, source_dir: str, offence_codes: DataF
 
 
 def stream_dedupe_lines(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                        lateness: str = "1 day", files_per_batch: int = 1,
+                        lateness: str | None = None, files_per_batch: int = 1,
                         available_now: bool = True, timeout_s: float | None = None):
-    """Pass each (source_file, line_no) on once. A resent copy carries the
-    original's received_at, so the dedupe key includes it and the seen-set
-    state is evicted once the arrival-time watermark passes it: the state
-    holds one lateness window of lines, not the whole history."""
+    """Pass each (source_file, line_no) on once, however late a copy comes.
+
+    By default the state holds every line id seen, so no first copy is ever
+    dropped; the state grows with the number of distinct lines and belongs
+    in a disk-backed state store (RocksDB) on a large feed. A resent copy
+    carries the original's received_at, so when the feed guarantees that
+    first copies arrive within `lateness` of the newest arrival, passing
+    `lateness` keys the dedupe on the arrival time as well and lets the
+    state forget lines older than that allowance."""
     lines = read_feed_stream(spark, source_dir, files_per_batch)
-    unique = (lines.withColumn("__arrival", F.col("received_at").cast("timestamp"))
-              .withWatermark("__arrival", lateness)
-              .dropDuplicates(["source_file", "line_no", "__arrival"])
-              .drop("__arrival"))
+    if lateness is None:
+        unique = lines.dropDuplicates(["source_file", "line_no"])
+    else:
+        unique = (lines.withColumn("__arrival", F.col("received_at").cast("timestamp"))
+                  .withWatermark("__arrival", lateness)
+                  .dropDuplicates(["source_file", "line_no", "__arrival"])
+                  .drop("__arrival"))
     writer = (unique.writeStream.format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     return _run(writer, available_now, timeout_s)
