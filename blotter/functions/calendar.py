@@ -13,11 +13,13 @@ from pyspark.sql import Column, functions as F
 # and a missing one, goes to the overflow bucket len(years).
 DEFAULT_BUCKET_YEARS = (2001, 2002, 2003, 2004)
 
-_EVENT_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_UPDATE_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-_CLOCK = r"^(0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
-_UPDATE_STAMP = r"^([0-9]{2}/[0-9]{2}/[0-9]{4}) (0[1-9]|1[0-2]):([0-5][0-9]):([0-5][0-9]) (AM|PM)$"
-_YEAR = r"^\s*([+-]?[0-9]+)\s*$"
+# Whole-value patterns end in \z, not $, which the JVM also lets match
+# before a final line break.
+_EVENT_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_UPDATE_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+_CLOCK = r"^(0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
+_UPDATE_STAMP = r"^([0-9]{2}/[0-9]{2}/[0-9]{4}) (0[1-9]|1[0-2]):([0-5][0-9]):([0-5][0-9]) (AM|PM)\z"
+_YEAR = r"^\s*([+-]?[0-9]+)\s*\z"
 
 
 def _col(c) -> Column:

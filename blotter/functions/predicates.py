@@ -34,7 +34,7 @@ def not_header(date_text="date_text", year_text="year_text") -> Column:
 
 # The domestic flag lower-cased equals 'true' exactly when it is these four
 # letters in any case: no other character lower-cases to t, r, u or e.
-_TRUE_ANY_CASE = "^[tT][rR][uU][eE]$"
+_TRUE_ANY_CASE = r"^[tT][rR][uU][eE]\z"
 
 
 def domestic_known_arrest(arrest="arrest", domestic="domestic") -> Column:

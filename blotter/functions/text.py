@@ -7,8 +7,11 @@ from pyspark.sql import Column, functions as F
 # quantifiers keep the JVM regex engine from backtracking or recursing per
 # character on long descriptions.
 _FIELD = r',((?:[^,"]++|"[^"]*+")*+)'
-_WHOLLY_QUOTED = r'(?s)^"(.*)"$'
-_PLAIN_INT = r"^-?[0-9]+$"
+# Patterns that must match a whole value end in \z: the JVM's $ also
+# matches before a final line break, which would let a trailing carriage
+# return slip through.
+_WHOLLY_QUOTED = r'(?s)^"(.*)"\z'
+_PLAIN_INT = r"^-?[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -169,3 +169,20 @@ def test_lookup_csv_round_trip_keeps_spaces_and_quotes(spark, fresh_dir):
     back = read_lookup_csv(spark, f"{fresh_dir}/codes", ["iucr", "primary_type", "description", "index_code"])
     want = [tuple(None if v == "" else v for v in r) for r in rows]
     assert as_bag(back.collect()) == as_bag(want)
+
+
+def test_trailing_carriage_return_stays_in_the_value(spark):
+    # Made-up values ending in a carriage return, as lines from files with
+    # Windows line ends carry it.
+    df = spark.createDataFrame([('a,"(1, 2)"\r',), ('a,"x"',), ("a,x\r",)], "line STRING")
+    got = [r[0] for r in df.select(csv_field(csv_split("line"), 1)).collect()]
+    assert got == ['"(1, 2)"\r', "x", "x\r"]
+
+
+def test_carriage_return_breaks_whole_value_patterns(spark):
+    from blotter.functions import domestic_known_arrest, hour_bin, month_bin, parse_long
+    df = spark.createDataFrame([("True", "true\r", "01/02/2003 10:00:00 AM\r", "12\r"),
+                                ("True", "true", "01/02/2003 10:00:00 AM", "12")],
+                               "arrest STRING, domestic STRING, date_text STRING, n STRING")
+    got = [tuple(r) for r in df.select(domestic_known_arrest(), hour_bin(), month_bin(), parse_long("n")).collect()]
+    assert got == [(False, None, 0, None), (True, "10am", 0, 12)]

@@ -22,7 +22,15 @@ def feed_rows(spark, folder):
     return Tables(spark, folder).incident_feed().collect()
 
 
-def test_scan_incidents_csv(spark, folder):
+@pytest.fixture(params=["odd", "sf0.01", "sf0.1"])
+def wide_folder(request, odd_dir, sf001):
+    import os
+    from tests.conftest import data_root
+    return {"odd": odd_dir, "sf0.01": sf001, "sf0.1": os.path.join(data_root(), "sf0.1")}[request.param]
+
+
+def test_scan_incidents_csv(spark, wide_folder):
+    folder = wide_folder
     want = []
     for r in feed_rows(spark, folder):
         if brute.reason(r["line"]) is None:
