@@ -112,3 +112,18 @@ def rank_saved_counts(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K
     its own row (repeated keys are not summed)."""
     good, _ = parse_count_lines(Tables(spark, data_dir).count_lines())
     return top_k(good.select("key", "n"), k)
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names;
+# tests compare the exact jobs above with their statements.
+_COUNT_LINES = (
+    "(SELECT source_file, line, strpos(line, chr(9)) > 0 AS has_tab, "
+    "nullif(split_part(line, chr(9), 1), '') AS key, substr(line, strpos(line, chr(9)) + 1) AS count_text "
+    "FROM count_lines WHERE trim(line) <> '')")
+_GOOD_COUNTS = (
+    "(SELECT source_file, key, try_cast(count_text AS BIGINT) AS n FROM " + _COUNT_LINES + " "
+    "WHERE has_tab AND regexp_full_match(count_text, '-?[0-9]+') AND try_cast(count_text AS BIGINT) IS NOT NULL)")
+SCAN_COUNTS_TSV_SQL = "SELECT * FROM " + _GOOD_COUNTS
+RANK_SAVED_COUNTS_SQL = (
+    "SELECT key, n, CAST(row_number() OVER (ORDER BY n DESC, key ASC NULLS FIRST) - 1 AS BIGINT) AS position "
+    "FROM " + _GOOD_COUNTS + " QUALIFY position < 25")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from blotter import storage
 from blotter.functions import hour_bin, month_bin, parse_year, year_bucket
 from blotter.operators.frequency import with_positions
-from blotter.plans.enriched import area_counts, enriched_incidents
+from blotter.functions.calendar import HOUR_BIN_SQL, MONTH_BIN_SQL, YEAR_BUCKET_SQL, YEAR_SQL
+from blotter.plans.enriched import ENRICHED_ROWS_SQL, area_counts, enriched_incidents
 from blotter.plans.enriched_text import month_split_rows, year_split_rows
 from blotter.schema import ENRICHED_COLUMNS
 from blotter.sinks.partitioned import read_binned, write_binned, write_year_partitions
@@ -113,3 +114,18 @@ def split_enriched_by_year_text(spark: SparkSession, data_dir: str, out_dir: str
     order = [F.col("year_bucket").asc_nulls_first(), F.col("year").asc_nulls_first(), F.col("line").asc()]
     (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
      .select("line", "year_bucket").write.mode("errorifexists").partitionBy("year_bucket").text(out_dir))
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names:
+# the rows each sink writes, as it returns them.
+SINK_MONTH_BINS_SQL = (ENRICHED_ROWS_SQL + "SELECT row_no, " + MONTH_BIN_SQL.format(c="date_text")
+                       + " AS month_bin FROM enriched")
+SINK_HOUR_BINS_SQL = (ENRICHED_ROWS_SQL + "SELECT row_no, " + HOUR_BIN_SQL.format(c="date_text")
+                      + " AS hour_bin FROM enriched")
+SINK_YEAR_PARTITIONS_SQL = (
+    ENRICHED_ROWS_SQL + "SELECT row_no, " + YEAR_SQL.format(c="year_text") + " AS year, "
+    + YEAR_BUCKET_SQL.format(y=YEAR_SQL.format(c="year_text")) + " AS year_bucket FROM enriched")
+SINK_COUNTS_TSV_SQL = (
+    ENRICHED_ROWS_SQL + "SELECT key, coalesce(key, '') || chr(9) || CAST(n AS VARCHAR) || chr(9) "
+    "|| CAST(row_number() OVER (ORDER BY n DESC, key ASC NULLS FIRST) - 1 AS VARCHAR) AS line "
+    "FROM (SELECT area_id AS key, count(*) AS n FROM enriched GROUP BY 1)")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.plans import enriched as E, incidents as I, joins as J, lookups as L, quality as Q
+from blotter.plans import enriched as E, enriched_text as ET, feed as FD, incidents as I, joins as J
+from blotter.plans import lookups as L, quality as Q, splits as S
 from tests.conftest import as_bag
 
 CASES = [
@@ -51,6 +52,13 @@ CASES = [
     (L.duplicate_lookup_keys_report, L.DUPLICATE_LOOKUP_KEYS_REPORT_SQL),
     (Q.latest_incident_versions, Q.LATEST_INCIDENT_VERSIONS_SQL),
     (Q.repeated_incident_rows, Q.REPEATED_INCIDENT_ROWS_SQL),
+    (FD.dedupe_resent_feed_lines, FD.DEDUPE_RESENT_FEED_LINES_SQL),
+    (S.sink_month_bins, S.SINK_MONTH_BINS_SQL),
+    (S.sink_hour_bins, S.SINK_HOUR_BINS_SQL),
+    (S.sink_year_partitions, S.SINK_YEAR_PARTITIONS_SQL),
+    (S.sink_counts_tsv, S.SINK_COUNTS_TSV_SQL),
+    (ET.scan_counts_tsv, ET.SCAN_COUNTS_TSV_SQL),
+    (ET.rank_saved_counts, ET.RANK_SAVED_COUNTS_SQL),
 ]
 
 ORDERED = [
