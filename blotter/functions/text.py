@@ -92,3 +92,17 @@ MASKED_LABEL_SQL = (
     "CASE WHEN regexp_matches({c}, '[,\"]') "
     "THEN '\"' || replace(replace({c}, '\"', '\"\"'), ',', '|') || '\"' ELSE {c} END"
 )
+
+# Reference SQL (DuckDB dialect) for CSV records, used by tests: the raw
+# fields of record {c} as a list, one field's value ({f} a raw field), and
+# the malformed reason of record {c} with fields {l}.
+CSV_SPLIT_SQL = "regexp_extract_all(',' || {c}, ',((?:[^,\"]|\"[^\"]*\")*)', 1)"
+CSV_FIELD_SQL = (
+    "nullif(CASE WHEN regexp_full_match({f}, '(?s)\".*\"') "
+    "THEN replace(regexp_extract({f}, '(?s)^\"(.*)\"$', 1), '\"\"', '\"') ELSE {f} END, '')"
+)
+MALFORMED_REASON_SQL = (
+    "CASE WHEN (length({c}) - length(replace({c}, '\"', ''))) % 2 = 1 THEN 'unbalanced_quotes' "
+    "WHEN len({l}) < 19 THEN 'too_few_fields' END"
+)
+PARSE_LONG_SQL = "CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN try_cast({v} AS BIGINT) END"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from blotter.plans import enriched as E, enriched_text as ET, feed as FD, incidents as I, joins as J
-from blotter.plans import lookups as L, quality as Q, splits as S
+from blotter.plans import incremental as INC, lookups as L, quality as Q, splits as S, text_sql as TS
 from tests.conftest import as_bag
 
 CASES = [
@@ -59,6 +59,18 @@ CASES = [
     (S.sink_counts_tsv, S.SINK_COUNTS_TSV_SQL),
     (ET.scan_counts_tsv, ET.SCAN_COUNTS_TSV_SQL),
     (ET.rank_saved_counts, ET.RANK_SAVED_COUNTS_SQL),
+    (FD.scan_incidents_csv, TS.SCAN_INCIDENTS_CSV_SQL),
+    (FD.filter_malformed_rows, TS.FILTER_MALFORMED_ROWS_SQL),
+    (FD.feed_quality_summary, TS.FEED_QUALITY_SUMMARY_SQL),
+    (FD.enrich_incident_files, TS.ENRICH_INCIDENT_FILES_SQL),
+    (INC.incremental_enrich_new_files, TS.ENRICH_INCIDENT_FILES_SQL),
+    (ET.scan_joined_text, TS.SCAN_JOINED_TEXT_SQL),
+    (ET.enriched_text_quality_summary, TS.ENRICHED_TEXT_QUALITY_SUMMARY_SQL),
+    (ET.count_locations_from_enriched, TS.COUNT_LOCATIONS_FROM_ENRICHED_SQL),
+    (ET.rank_areas_from_enriched, TS.RANK_AREAS_FROM_ENRICHED_SQL),
+    (ET.tally_domestic_arrests_from_enriched, TS.TALLY_DOMESTIC_ARRESTS_FROM_ENRICHED_SQL),
+    (S.split_enriched_by_month, TS.SPLIT_ENRICHED_BY_MONTH_SQL),
+    (S.split_enriched_by_year, TS.SPLIT_ENRICHED_BY_YEAR_SQL),
 ]
 
 ORDERED = [
