@@ -5,7 +5,8 @@ with these statements over tables registered under their names."""
 from __future__ import annotations
 
 from blotter.functions.predicates import ARREST_LABEL_SQL
-from blotter.functions.calendar import MONTH_BIN_SQL, YEAR_BUCKET_SQL, YEAR_SQL
+from blotter.functions.calendar import MONTH_BIN_SQL, UPDATE_SORT_KEY_SQL, YEAR_BUCKET_SQL, YEAR_SQL
+from blotter.functions.predicates import NOT_HEADER_SQL
 from blotter.functions.text import CSV_FIELD_SQL, CSV_SPLIT_SQL, MALFORMED_REASON_SQL, PARSE_LONG_SQL
 from blotter.schema import CODE_PREFIXED, DISTRICT_PREFIXED, INCIDENT_FIELDS
 
@@ -96,3 +97,33 @@ TALLY_DOMESTIC_ARRESTS_FROM_ENRICHED_SQL = (
 SPLIT_ENRICHED_BY_MONTH_SQL = "SELECT line, " + MONTH_BIN_SQL.format(c="date_text") + " AS month_bin FROM " + JOINED_GOOD
 SPLIT_ENRICHED_BY_YEAR_SQL = (
     "SELECT line, " + _YEAR + " AS year, " + YEAR_BUCKET_SQL.format(y=_YEAR) + " AS year_bucket FROM " + JOINED_GOOD)
+
+
+
+def _reports(rows: str) -> str:
+    """The five reports over enriched rows `rows`, as (report, key, n, position)."""
+    area = f"(SELECT area_id AS key, count(*) AS n FROM {rows} GROUP BY 1)"
+    return (
+        f"SELECT 'location' AS report, location AS key, count(*) AS n, CAST(NULL AS BIGINT) AS position "
+        f"FROM {rows} GROUP BY 2 UNION ALL "
+        f"SELECT 'area', key, n, CAST(NULL AS BIGINT) FROM {area} UNION ALL "
+        f"SELECT 'top_area', key, n, position FROM (SELECT key, n, CAST(row_number() OVER "
+        f"(ORDER BY n DESC, key ASC NULLS FIRST) - 1 AS BIGINT) AS position FROM {area} QUALIFY position < 25) "
+        f"UNION ALL SELECT 'arrest', {ARREST_LABEL_SQL}, count(*), CAST(NULL AS BIGINT) FROM {rows} GROUP BY 2 "
+        f"UNION ALL SELECT 'month_bin', CAST({MONTH_BIN_SQL.format(c='date_text')} AS VARCHAR), count(*), "
+        f"CAST(NULL AS BIGINT) FROM {rows} GROUP BY 2"
+    )
+
+
+INCIDENT_REPORTS_END_TO_END_SQL = _reports(ENRICHED_FEED)
+INCIDENT_REPORTS_RERUN_AFTER_STOP_SQL = _reports(JOINED_GOOD)
+
+_UPSERT_FIELDS = ", ".join(INCIDENT_FIELDS)
+UPSERT_FEED_INTO_INCIDENTS_SQL = (
+    "SELECT " + _UPSERT_FIELDS + ", origin, origin_row FROM ("
+    "SELECT " + _UPSERT_FIELDS + ", 'export' AS origin, CAST(row_no AS VARCHAR) AS origin_row FROM incidents "
+    "WHERE " + NOT_HEADER_SQL + " UNION ALL "
+    "SELECT " + _UPSERT_FIELDS + ", 'feed', source_file || ':' || CAST(line_no AS VARCHAR) FROM " + FEED_GOOD
+    + ") WHERE incident_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY "
+    + UPDATE_SORT_KEY_SQL.format(c="updated_on") + " DESC NULLS LAST, origin = 'feed' DESC, origin_row DESC) = 1"
+)

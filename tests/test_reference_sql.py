@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from blotter.plans import enriched as E, enriched_text as ET, feed as FD, incidents as I, joins as J
+from blotter.plans import reports as R
 from blotter.plans import incremental as INC, lookups as L, quality as Q, splits as S, text_sql as TS
 from tests.conftest import as_bag
 
@@ -71,6 +72,9 @@ CASES = [
     (ET.tally_domestic_arrests_from_enriched, TS.TALLY_DOMESTIC_ARRESTS_FROM_ENRICHED_SQL),
     (S.split_enriched_by_month, TS.SPLIT_ENRICHED_BY_MONTH_SQL),
     (S.split_enriched_by_year, TS.SPLIT_ENRICHED_BY_YEAR_SQL),
+    (R.incident_reports_end_to_end, TS.INCIDENT_REPORTS_END_TO_END_SQL),
+    (R.incident_reports_rerun_after_stop, TS.INCIDENT_REPORTS_RERUN_AFTER_STOP_SQL),
+    (FD.upsert_feed_into_incidents, TS.UPSERT_FEED_INTO_INCIDENTS_SQL),
 ]
 
 ORDERED = [
