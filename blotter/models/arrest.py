@@ -1,8 +1,10 @@
 """Chance of arrest per incident, learned from recognised arrest flags.
 
 Features are the offence (code and the lookup's primary type), location,
-police district, hour bin and month bin, one-hot encoded; the model is a
-logistic regression trained by MLlib's distributed optimiser. Rows whose
+police district, hour bin and month bin, each category hashed into a
+sparse vector: no vocabulary is gathered on the driver, however many
+distinct locations the data holds. The model is a logistic regression
+trained by MLlib's distributed optimiser. Rows whose
 arrest flag is not a recognised spelling are scored but not trained on.
 The split is by a hash of the row number, so it is stable across runs and
 partitionings.
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -24,6 +26,7 @@ from blotter.sources import Tables
 
 CATEGORICAL = ["iucr", "code_primary_type", "location", "district_id", "hour_bin", "month_bin"]
 HOLDOUT_SHARE = 0.2
+HASH_FEATURES = 1 << 18
 
 
 def arrest_label(col: str = "arrest"):
@@ -44,12 +47,10 @@ def features_frame(enriched: DataFrame) -> DataFrame:
 
 
 def pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
-                        handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL], outputCol="features")
+    hashed = FeatureHasher(inputCols=CATEGORICAL, categoricalCols=CATEGORICAL, outputCol="features",
+                           numFeatures=HASH_FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=idx + [enc, vec, lr])
+    return Pipeline(stages=[hashed, lr])
 
 
 def train_and_score(frame: DataFrame) -> tuple[DataFrame, float]:
