@@ -90,3 +90,12 @@ def test_broadcast_needs_a_measured_small_side(spark, sf001):
     assert not fits_broadcast(codes, max_rows=rows - 1)
     assert not fits_broadcast(codes, max_bytes=size - 1)
     assert measured_size(t.incidents(), 10, max_scan_bytes=1024) is None
+
+
+def test_spread_only_adds_a_shuffle_to_low_split_input(spark, sf001):
+    from blotter.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    many = spark.range(0, 1000, 1, cores * 2)
+    assert spread(few).rdd.getNumPartitions() == cores
+    assert spread(many) is many
