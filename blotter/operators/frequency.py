@@ -49,12 +49,19 @@ def top_k(counts: DataFrame, k: int = DEFAULT_TOP_K, key: str = "key", descendin
     return kept.withColumn("position", (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
 
 
-def top_k_per_group(counts: DataFrame, group: str, k: int, key: str = "key") -> DataFrame:
+def top_k_per_group(counts: DataFrame, group: str, k: int, key: str = "key", salt: int = 64) -> DataFrame:
     """The first k rows of each group in count order, with positions.
 
-    Runs over aggregated counts (one row per group and key), so each
-    window partition holds one group's distinct keys, not its rows.
+    A group's keys are first split by a hash of the key into `salt`
+    sub-groups and only each sub-group's first k rows are kept; a group's
+    first k rows are among those candidates, since the order is total. The
+    final ranking then sees at most k x salt rows per group, however many
+    keys the group holds, so no group's keys are gathered into one task.
     """
-    w = Window.partitionBy(group).orderBy(*count_order(key))
-    ranked = counts.withColumn("position", (F.row_number().over(w) - 1).cast("bigint"))
+    order = count_order(key)
+    sub = F.pmod(F.xxhash64(F.col(key)), F.lit(salt))
+    first_in_sub = F.row_number().over(Window.partitionBy(F.col(group), sub).orderBy(*order))
+    candidates = counts.withColumn("__r", first_in_sub).where(F.col("__r") <= k).drop("__r")
+    w = Window.partitionBy(group).orderBy(*order)
+    ranked = candidates.withColumn("position", (F.row_number().over(w) - 1).cast("bigint"))
     return ranked.where(F.col("position") < k)

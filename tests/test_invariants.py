@@ -99,3 +99,21 @@ def test_spread_only_adds_a_shuffle_to_low_split_input(spark, sf001):
     many = spark.range(0, 1000, 1, cores * 2)
     assert spread(few).rdd.getNumPartitions() == cores
     assert spread(many) is many
+
+
+@pytest.mark.parametrize("salt", [1, 3, 64])
+def test_top_k_per_group_matches_a_full_sort(spark, salt):
+    import random
+    from blotter.operators.frequency import top_k_per_group
+    rng = random.Random(3)
+    # One group holds most keys; counts repeat so ties are broken by key.
+    rows = [(0 if i % 10 else 1, f"k{i:04d}" if i % 97 else None, rng.randint(1, 20)) for i in range(3000)]
+    rows = list({(g, k): (g, k, n) for g, k, n in rows}.values())
+    df = spark.createDataFrame(rows, "g INT, key STRING, n BIGINT")
+    got = sorted((tuple(r) for r in top_k_per_group(df, "g", 7, salt=salt).select("g", "key", "n", "position")
+                  .collect()), key=lambda t: (t[0], t[3]))
+    want = []
+    for g in (0, 1):
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1] is not None, r[1] or ""))
+        want += [(g, key, n, i) for i, (_, key, n) in enumerate(members[:7])]
+    assert got == want
