@@ -11,8 +11,9 @@ that must keep the unmatched rows of the small side (right, full,
 symmetric anti) are then assembled from a broadcast left join plus the
 small side's unused rows, found by a semi join of the big side's keys
 against the small side's keys, a set no larger than the small side. When
-no side is small, the modes become plain shuffle joins and anti joins,
-which adaptive execution can split when one key is hot.
+no side is small, every mode is built from inner, left outer and anti
+joins (against de-duplicated keys), whose hot keys adaptive execution can
+split.
 """
 
 from __future__ import annotations
@@ -128,17 +129,21 @@ def join_on_text_key(left: DataFrame, right: DataFrame, left_key: str, right_key
         lonely_left = outer.where(F.col("__matched").isNull()).select(*out_cols)
         return lonely_left.unionByName(unused_right)
 
-    # No side proven small: shuffle joins. Full and symmetric anti are built
-    # from outer and anti joins, whose hot keys adaptive execution can split.
+    # No side proven small: shuffle joins, each built from joins whose hot
+    # keys adaptive execution can split (inner, left outer, left anti) and
+    # anti joins against de-duplicated keys, so a key held by a third of
+    # the rows never lands in one task. Right outer would only let the
+    # right side be split, hence inner plus the right side's unmatched rows.
+    lkeys = lkeyed.select(F.col(lk).alias(rk)).distinct()
+    unmatched_right = rkeyed.join(lkeys, rk, "left_anti").select(*_null_columns(left), *right.columns)
     if mode == "right":
-        return lkeyed.join(rkeyed, F.col(lk) == F.col(rk), "right").select(*out_cols)
-    unmatched_right = (rkeyed.join(lkeyed.select(F.col(lk).alias(rk)), rk, "left_anti")
-                       .select(*_null_columns(left), *right.columns))
+        inner = lkeyed.join(rkeyed, F.col(lk) == F.col(rk), "inner").select(*out_cols)
+        return inner.unionByName(unmatched_right)
     if mode == "full":
         outer = lkeyed.join(rkeyed, F.col(lk) == F.col(rk), "left").select(*out_cols)
         return outer.unionByName(unmatched_right)
-    unmatched_left = (lkeyed.join(rkeyed.select(F.col(rk).alias(lk)), lk, "left_anti")
-                      .select(*left.columns, *_null_columns(right)))
+    rkeys = rkeyed.select(F.col(rk).alias(lk)).distinct()
+    unmatched_left = lkeyed.join(rkeys, lk, "left_anti").select(*left.columns, *_null_columns(right))
     return unmatched_left.unionByName(unmatched_right)
 
 
