@@ -106,3 +106,7 @@ MALFORMED_REASON_SQL = (
     "WHEN len({l}) < 19 THEN 'too_few_fields' END"
 )
 PARSE_LONG_SQL = "CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN try_cast({v} AS BIGINT) END"
+CSV_QUOTE_SQL = (
+    "CASE WHEN regexp_matches({v}, '[,\"\r\n]') THEN '\"' || replace({v}, '\"', '\"\"') || '\"' "
+    "ELSE coalesce({v}, '') END"
+)

@@ -10,6 +10,8 @@ from blotter import storage
 from blotter.functions import hour_bin, month_bin, parse_year, year_bucket
 from blotter.operators.frequency import with_positions
 from blotter.functions.calendar import HOUR_BIN_SQL, MONTH_BIN_SQL, YEAR_BUCKET_SQL, YEAR_SQL
+from blotter.functions.text import CSV_QUOTE_SQL
+from blotter.schema import CODE_PREFIXED, DISTRICT_PREFIXED, INCIDENT_FIELDS
 from blotter.plans.enriched import ENRICHED_ROWS_SQL, area_counts, enriched_incidents
 from blotter.plans.enriched_text import month_split_rows, year_split_rows
 from blotter.schema import ENRICHED_COLUMNS
@@ -129,3 +131,20 @@ SINK_COUNTS_TSV_SQL = (
     ENRICHED_ROWS_SQL + "SELECT key, coalesce(key, '') || chr(9) || CAST(n AS VARCHAR) || chr(9) "
     "|| CAST(row_number() OVER (ORDER BY n DESC, key ASC NULLS FIRST) - 1 AS VARCHAR) AS line "
     "FROM (SELECT area_id AS key, count(*) AS n FROM enriched GROUP BY 1)")
+
+
+
+def _record_sql(cols) -> str:
+    return " || ',' || ".join(CSV_QUOTE_SQL.format(v=f"CAST({c} AS VARCHAR)") for c in cols)
+
+
+def _segment_sql(cols) -> str:
+    matched = " OR ".join(f"{c} IS NOT NULL" for c in cols)
+    return f"CASE WHEN {matched} THEN {_record_sql(cols)} ELSE '' END"
+
+
+SINK_JOINED_TEXT_SQL = (
+    ENRICHED_ROWS_SQL + "SELECT row_no, line FROM (SELECT row_no, " + _segment_sql(DISTRICT_PREFIXED)
+    + " || chr(9) || " + _record_sql(INCIDENT_FIELDS) + " || chr(9) || " + _segment_sql(CODE_PREFIXED)
+    + " AS line FROM enriched) WHERE length(line) - length(replace(line, chr(9), '')) = 2 "
+    "AND NOT regexp_matches(line, '[\r\n]')")

@@ -54,6 +54,7 @@ CASES = [
     (Q.latest_incident_versions, Q.LATEST_INCIDENT_VERSIONS_SQL),
     (Q.repeated_incident_rows, Q.REPEATED_INCIDENT_ROWS_SQL),
     (FD.dedupe_resent_feed_lines, FD.DEDUPE_RESENT_FEED_LINES_SQL),
+    (S.sink_joined_text, S.SINK_JOINED_TEXT_SQL),
     (S.sink_month_bins, S.SINK_MONTH_BINS_SQL),
     (S.sink_hour_bins, S.SINK_HOUR_BINS_SQL),
     (S.sink_year_partitions, S.SINK_YEAR_PARTITIONS_SQL),
