@@ -29,12 +29,6 @@ def scan_joined_text(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return good.drop("line")
 
 
-def joined_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed enriched lines with the reason, for the quarantine."""
-    _, rejects = split_joined_lines(Tables(spark, data_dir).joined_lines())
-    return rejects
-
-
 def enriched_text_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per enriched file: lines, malformed lines by reason, headers and
     lines lacking a code or district match."""

@@ -20,7 +20,6 @@ from blotter.functions.predicates import NOT_HEADER_SQL
 from blotter.functions.text import MASKED_LABEL_SQL
 from blotter.operators.frequency import DEFAULT_TOP_K, count_by, top_k
 from blotter.operators.ordering import positions
-from blotter.schema import INCIDENT_COLUMNS
 from blotter.sinks.partitioned import read_binned
 from blotter.sources import Tables
 
@@ -113,9 +112,6 @@ def top_offence_codes(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K
     return top_k(counts, k)
 
 
-ALL_INCIDENT_COLUMNS = INCIDENT_COLUMNS
-
-
 # Reference SQL (DuckDB dialect) over tables registered under their names;
 # tests compare each job above with its statement.
 _KEPT = "(SELECT * FROM incidents WHERE " + NOT_HEADER_SQL + ")"

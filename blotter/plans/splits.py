@@ -108,16 +108,6 @@ def split_enriched_by_year(spark: SparkSession, data_dir: str, out_dir: str | No
     return read_binned(spark, out, schema)
 
 
-def split_enriched_by_year_text(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """The same split as bare text lines, one folder per bucket, files in
-    year order (the year column is used for ordering, then dropped)."""
-    rows = year_split_rows(spark, data_dir)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("year_bucket").asc_nulls_first(), F.col("year").asc_nulls_first(), F.col("line").asc()]
-    (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-     .select("line", "year_bucket").write.mode("errorifexists").partitionBy("year_bucket").text(out_dir))
-
-
 # Reference SQL (DuckDB dialect) over tables registered under their names:
 # the rows each sink writes, as it returns them.
 SINK_MONTH_BINS_SQL = (ENRICHED_ROWS_SQL + "SELECT row_no, " + MONTH_BIN_SQL.format(c="date_text")
@@ -133,7 +123,6 @@ SINK_COUNTS_TSV_SQL = (
     "FROM (SELECT area_id AS key, count(*) AS n FROM enriched GROUP BY 1)")
 
 
-
 def _record_sql(cols) -> str:
     return " || ',' || ".join(CSV_QUOTE_SQL.format(v=f"CAST({c} AS VARCHAR)") for c in cols)
 
