@@ -27,14 +27,16 @@ def write_year_partitions(df: DataFrame, path: str, bucket_col: str = "year_buck
     """Write rows into one folder per year bucket, each file in ascending
     year (NULL first).
 
-    Range partitioning on (bucket, year, tie column) spreads even a bucket
-    that holds most rows over many tasks, and sorting within each task by
-    the same columns satisfies the writer's ordering, so files come out in
-    year order without a second sort.
+    Rows are hash-partitioned on (bucket, year, tie column), so even a
+    bucket that holds most rows is spread over every task, and each task
+    sorts its rows by (bucket, year, tie). The sort satisfies the writer's
+    ordering, so every file it writes holds one bucket in year order. No
+    range sampling is needed, so the input is computed once. Without a tie
+    column a hash of the whole row spreads the rows instead.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(bucket_col).asc_nulls_first(), F.col(year_col).asc_nulls_first()]
-    if tie_col:
-        order.append(F.col(tie_col).asc_nulls_first())
-    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tie = F.col(tie_col) if tie_col else F.xxhash64(*[F.col(c) for c in df.columns])
+    keys = [F.col(bucket_col), F.col(year_col), tie]
+    spread_rows = df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
+    order = [F.col(bucket_col).asc_nulls_first(), F.col(year_col).asc_nulls_first(), tie.asc_nulls_first()]
+    (spread_rows.sortWithinPartitions(*order)
      .write.mode(mode).partitionBy(bucket_col).format(fmt).save(path))

@@ -117,3 +117,19 @@ def test_top_k_per_group_matches_a_full_sort(spark, salt):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1] is not None, r[1] or ""))
         want += [(g, key, n, i) for i, (_, key, n) in enumerate(members[:7])]
     assert got == want
+
+
+def test_year_files_are_each_in_year_order(spark, sf001, fresh_dir):
+    import glob
+    import os
+    import pyarrow.parquet as pq
+    from blotter.plans import splits as S
+    S.sink_year_partitions(spark, sf001, f"{fresh_dir}/rows").count()
+    S.split_enriched_by_year(spark, sf001, f"{fresh_dir}/lines").count()
+    for out in ("rows", "lines"):
+        files = glob.glob(os.path.join(fresh_dir, out, "year_bucket=*", "*.parquet"))
+        assert files
+        for path in files:
+            years = pq.read_table(path, columns=["year"]).column("year").to_pylist()
+            keys = [(y is not None, y or 0) for y in years]
+            assert keys == sorted(keys), path
