@@ -146,7 +146,11 @@ def build_reports_resumable(spark: SparkSession, joined_lines: DataFrame, out_di
     `stop_after` stops the run after that many newly published reports.
     """
     rows, _ = split_joined_lines(joined_lines)
-    missing = [n for n in REPORT_NAMES if not storage.exists(spark, f"{out_dir}/{n}")]
+    for name in REPORT_NAMES:
+        final = f"{out_dir}/{name}"
+        if storage.exists(spark, final) and not storage.is_complete(spark, final):
+            raise RuntimeError(f"{final} exists without its commit marker; it was not written by a publish")
+    missing = [n for n in REPORT_NAMES if not storage.is_complete(spark, f"{out_dir}/{n}")]
     if not missing:
         return read_reports(spark, out_dir)
     if stop_after is not None and stop_after == 0:

@@ -98,6 +98,8 @@ def publish(spark: SparkSession, write, final_path: str) -> None:
     write inside it returned, then move it to `final_path` in one rename, so readers see either nothing or
     the whole output. A stop before the rename leaves only staging behind,
     which readers never look at."""
+    if exists(spark, final_path):
+        raise RuntimeError(f"{final_path} exists already; outputs are published once")
     parent, name = final_path.rstrip("/").rsplit("/", 1)
     staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
     write(staging)

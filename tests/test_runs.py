@@ -172,3 +172,12 @@ def test_end_to_end_reports_sum_to_the_enriched_rows(spark, odd_dir):
     assert as_bag(r[1:3] for r in reports.where("report = 'month_bin'").collect()) == as_bag(months.items())
     order = sorted(areas.items(), key=lambda kv: (-kv[1], kv[0] is not None, kv[0] or ""))[:25]
     assert [(r["key"], r["n"]) for r in top] == order
+
+
+def test_publish_refuses_an_existing_output(spark, fresh_dir):
+    final = f"{fresh_dir}/out"
+    storage.publish(spark, lambda p: spark.range(3).write.parquet(p), final)
+    assert storage.is_complete(spark, final) and spark.read.parquet(final).count() == 3
+    with pytest.raises(RuntimeError):
+        storage.publish(spark, lambda p: spark.range(5).write.parquet(p), final)
+    assert spark.read.parquet(final).count() == 3
