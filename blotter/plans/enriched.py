@@ -112,6 +112,19 @@ def arrest_rate_by_offence_type(spark: SparkSession, data_dir: str) -> DataFrame
     return agg.select("code_primary_type", "rows", "flagged", "arrests", rate.alias("arrest_rate"))
 
 
+def arrest_rate_by_district_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incident district id (NULL a group) and year bucket: enriched
+    rows, rows whose arrest flag reads as yes or no, the yes rows, and
+    their share (NULL when no row has a flag)."""
+    flag = arrest_flag()
+    agg = enriched_incidents(spark, data_dir).groupBy(
+        "district_id", year_bucket(parse_year()).alias("year_bucket")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(flag).alias("flagged"),
+        F.coalesce(F.sum(flag), F.lit(0)).cast("bigint").alias("arrests"))
+    rate = F.when(F.col("flagged") > 0, F.col("arrests") / F.col("flagged"))
+    return agg.select("district_id", "year_bucket", "rows", "flagged", "arrests", rate.alias("arrest_rate"))
+
+
 def arrest_tally_by_year_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domestic arrest tally split by year bucket."""
     return count_by(enriched_incidents(spark, data_dir), year_bucket(parse_year()), arrest_label(),
@@ -215,6 +228,10 @@ ARREST_RATE_BY_OFFENCE_TYPE_SQL = (
     ENRICHED_ROWS_SQL + "SELECT code_primary_type, count(*) AS rows, count(f) AS flagged, "
     "coalesce(sum(f), 0)::BIGINT AS arrests, CASE WHEN count(f) > 0 THEN sum(f) / count(f) END AS arrest_rate "
     "FROM (SELECT *, " + ARREST_FLAG_SQL + " AS f FROM enriched) GROUP BY 1")
+ARREST_RATE_BY_DISTRICT_AND_YEAR_SQL = (
+    ENRICHED_ROWS_SQL + "SELECT district_id, " + _BUCKET + " AS year_bucket, count(*) AS rows, count(f) AS flagged, "
+    "coalesce(sum(f), 0)::BIGINT AS arrests, CASE WHEN count(f) > 0 THEN sum(f) / count(f) END AS arrest_rate "
+    "FROM (SELECT *, " + ARREST_FLAG_SQL + " AS f FROM enriched) GROUP BY 1, 2")
 COUNT_BY_OFFENCE_TYPE_SQL = ENRICHED_ROWS_SQL + "SELECT code_primary_type, count(*) AS n FROM enriched GROUP BY 1"
 ARREST_TALLY_BY_YEAR_BUCKET_SQL = (
     ENRICHED_ROWS_SQL + "SELECT " + _BUCKET + " AS year_bucket, " + ARREST_LABEL_SQL + " AS label, count(*) AS n "

@@ -35,6 +35,7 @@ CASES = [
     (E.count_by_offence_type, E.COUNT_BY_OFFENCE_TYPE_SQL),
     (E.count_by_community_area, E.COUNT_BY_COMMUNITY_AREA_SQL),
     (E.arrest_rate_by_offence_type, E.ARREST_RATE_BY_OFFENCE_TYPE_SQL),
+    (E.arrest_rate_by_district_and_year, E.ARREST_RATE_BY_DISTRICT_AND_YEAR_SQL),
     (E.arrest_tally_by_year_bucket, E.ARREST_TALLY_BY_YEAR_BUCKET_SQL),
     (E.arrest_tally_by_district, E.ARREST_TALLY_BY_DISTRICT_SQL),
     (E.monthly_counts_by_area, E.MONTHLY_COUNTS_BY_AREA_SQL),
