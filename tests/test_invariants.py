@@ -133,3 +133,11 @@ def test_year_files_are_each_in_year_order(spark, sf001, fresh_dir):
             years = pq.read_table(path, columns=["year"]).column("year").to_pylist()
             keys = [(y is not None, y or 0) for y in years]
             assert keys == sorted(keys), path
+
+
+@pytest.mark.parametrize("job", [E.arrest_rate_by_offence_type, E.arrest_rate_by_district_and_year])
+def test_arrest_rates_are_consistent(spark, folder, job):
+    df = job(spark, folder)
+    assert df.agg(F.sum("rows")).first()[0] == E.enrich_incidents(spark, folder).count()
+    assert df.where("arrests > flagged OR flagged > rows").count() == 0
+    assert df.where("(flagged = 0 AND arrest_rate IS NOT NULL) OR arrest_rate < 0 OR arrest_rate > 1").count() == 0
