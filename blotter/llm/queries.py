@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from blotter.llm import byte_bpe, contamination, language, pitman_yor, quality, simhash, token_files, toxicity
+from blotter.llm.shipping import ship_package
 from blotter.llm.token_counts import token_count
 
 #: Tokens that fit a training sequence.
@@ -13,6 +14,7 @@ SEQUENCE = 2_048
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

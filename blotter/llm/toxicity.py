@@ -27,6 +27,9 @@ MOST_LABELLED = 20_000
 #: Entries and exceptions of a lexicon, at most: the most telling ones.
 MOST_ENTRIES = 5_000
 SHORTEST, LONGEST = 3, 9
+#: The likelihood ratio (twice its logarithm) that an entry must reach; with
+#: hundreds of thousands of words, some reach 20 by chance.
+SURE = 30
 TOXIC = 0.3
 
 #: Characters that stand for a letter. i, l and 1 look alike and become one.
@@ -139,8 +142,9 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id
     """The lexicon that tells labelled toxic documents from the others.
 
     Up to MOST_LABELLED labelled documents take part. An entry is a word, or a
-    word's beginning, that at least four toxic documents have, thirty times
-    more often than clean ones; its weight is the logarithm of that ratio. An
+    word's beginning, that toxic documents have thirty times more often than
+    clean ones, in numbers that chance doesn't explain (SURE); its weight is
+    the logarithm of that ratio. An
     exception is a word or pair of words around an entry that clean documents
     have at least three times and toxic ones never. Null labels don't count; a
     document with both labels counts as toxic."""
@@ -153,7 +157,9 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id
     if len(sizes) < 2:
         return Lexicon({})
     often = F.log(((F.col("toxic") + 0.5) / (sizes[1] + 1)) / ((F.col("clean") + 0.5) / (sizes[0] + 1)))
-    telling = _by_class(rows, lambda: beginnings).withColumn("weight", often).where(F.col("toxic") >= 4).where(F.col("weight") >= math.log(30))
+    share = sizes[1] / (sizes[0] + sizes[1])
+    surprise = 2 * sum(F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / ((F.col("toxic") + F.col("clean")) * p))).otherwise(0) for n, p in (("toxic", share), ("clean", 1 - share)))
+    telling = _by_class(rows, lambda: beginnings).withColumn("weight", often).where(surprise >= SURE).where(F.col("weight") >= math.log(30))
     entries = {row["feature"]: row["weight"] for row in telling.orderBy(F.desc(F.col("weight") * F.col("toxic")), "feature").limit(MOST_ENTRIES).collect()}
     excused = _by_class(rows, lambda: phrases_around(Lexicon(entries))).where("clean >= 3 and toxic = 0").orderBy(F.desc("clean"), "feature").limit(MOST_ENTRIES)
     lexicon = Lexicon(entries, frozenset(row["feature"] for row in excused.collect()))
