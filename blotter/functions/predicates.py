@@ -11,7 +11,9 @@ KNOWN_ARREST_SPELLINGS = ["TRUE", "FALSE", "True", "False"]
 UNKNOWN_LABEL = "Unknown"
 
 # Arrest spellings read as a yes or a no by the arrest-rate report and the
-# arrest model; anything else (blank, NULL, other text) is no answer.
+# arrest model; anything else (blank, NULL, other text) is no answer. The list
+# is wider than the tally's: a rate needs what a flag means, the tally how it
+# is spelled.
 ARREST_YES_SPELLINGS = ["TRUE", "True", "true", " True", "Y"]
 ARREST_NO_SPELLINGS = ["FALSE", "False", "false", "N"]
 

@@ -49,10 +49,10 @@ def csv_field(fields, i: int) -> Column:
 
 def csv_quote(value) -> Column:
     """One CSV field as written: quoted, inner quotes doubled, when it holds a
-    comma, quote or line break; NULL as the empty field; spaces kept."""
+    comma, quote or line feed; NULL as the empty field; spaces kept."""
     value = _col(value)
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.rlike('[,"\r\n]'), quoted).otherwise(F.coalesce(value, F.lit("")))
+    return F.when(value.rlike('[,"\n]'), quoted).otherwise(F.coalesce(value, F.lit("")))
 
 
 def csv_record(columns) -> Column:
@@ -107,6 +107,6 @@ MALFORMED_REASON_SQL = (
 )
 PARSE_LONG_SQL = "CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN try_cast({v} AS BIGINT) END"
 CSV_QUOTE_SQL = (
-    "CASE WHEN regexp_matches({v}, '[,\"\r\n]') THEN '\"' || replace({v}, '\"', '\"\"') || '\"' "
+    "CASE WHEN regexp_matches({v}, '[,\"\n]') THEN '\"' || replace({v}, '\"', '\"\"') || '\"' "
     "ELSE coalesce({v}, '') END"
 )

@@ -6,8 +6,8 @@ sparse vector: no vocabulary is gathered on the driver, however many
 distinct locations the data holds. The model is a logistic regression
 trained by MLlib's distributed optimiser. Rows whose
 arrest flag is not a recognised spelling are scored but not trained on.
-The split is by a hash of the row number, so it is stable across runs and
-partitionings.
+The split is by a hash of the incident, so revisions of one incident stay on one side,
+and it is stable across runs and partitionings.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from blotter.sources import Tables
 
 CATEGORICAL = ["iucr", "code_primary_type", "location", "district_id", "hour_bin", "month_bin"]
 HOLDOUT_SHARE = 0.2
+# Training that has not settled by then is an error, not a result.
+MOST_ITERATIONS = 1_000
 HASH_FEATURES = 1 << 18
 
 
@@ -35,7 +37,7 @@ def arrest_label(col: str = "arrest"):
 
 
 def features_frame(enriched: DataFrame) -> DataFrame:
-    holdout = (F.abs(F.xxhash64("row_no")) % 1000) < int(HOLDOUT_SHARE * 1000)
+    holdout = (F.abs(F.xxhash64(F.coalesce("incident_id", -F.col("row_no")))) % 1000) < int(HOLDOUT_SHARE * 1000)
     frame = enriched.select(
         "row_no", "incident_id", "iucr", "code_primary_type", "location", "district_id",
         hour_bin().alias("hour_bin"), month_bin().cast("string").alias("month_bin"),
@@ -49,7 +51,7 @@ def features_frame(enriched: DataFrame) -> DataFrame:
 def pipeline() -> Pipeline:
     hashed = FeatureHasher(inputCols=CATEGORICAL, categoricalCols=CATEGORICAL, outputCol="features",
                            numFeatures=HASH_FEATURES)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=MOST_ITERATIONS, regParam=0.01)
     return Pipeline(stages=[hashed, lr])
 
 
@@ -57,6 +59,8 @@ def train_and_score(frame: DataFrame) -> tuple[DataFrame, float]:
     """(scored rows, held-out area under ROC)."""
     train = frame.where(F.col("label").isNotNull() & ~F.col("holdout"))
     model = pipeline().fit(train)
+    if model.stages[-1].summary.totalIterations >= MOST_ITERATIONS:
+        raise RuntimeError("the arrest model did not settle")
     scored = model.transform(frame)
     test = scored.where(F.col("label").isNotNull() & F.col("holdout"))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)

@@ -3,7 +3,7 @@
 Text is tokenised, hashed into term frequencies and weighted by IDF; a
 multinomial logistic regression learns the lookup's primary type (the
 offence code's own type when the code matched, else the type written on
-the record). Trained and evaluated on a stable hash split of row numbers.
+the record). Trained and evaluated on a stable hash split of incidents.
 """
 
 from __future__ import annotations
@@ -19,12 +19,14 @@ from blotter.sources import Tables
 
 HASH_FEATURES = 1 << 14
 HOLDOUT_SHARE = 0.2
+# Training that has not settled by then is an error, not a result.
+MOST_ITERATIONS = 1_000
 
 
 def text_frame(coded: DataFrame) -> DataFrame:
     text = F.concat_ws(" ", F.coalesce("description", F.lit("")), F.coalesce("location", F.lit("")))
     target = F.coalesce("code_primary_type", "primary_type")
-    holdout = (F.abs(F.xxhash64("row_no")) % 1000) < int(HOLDOUT_SHARE * 1000)
+    holdout = (F.abs(F.xxhash64(F.coalesce("incident_id", -F.col("row_no")))) % 1000) < int(HOLDOUT_SHARE * 1000)
     return coded.select("row_no", text.alias("text"), target.alias("primary_type"), holdout.alias("holdout"))
 
 
@@ -37,9 +39,11 @@ def train_and_predict(frame: DataFrame) -> tuple[DataFrame, float]:
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[^A-Za-z0-9]+"),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=40, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=MOST_ITERATIONS, regParam=0.001),
     ]
     model = Pipeline(stages=stages).fit(train)
+    if model.stages[-1].summary.totalIterations >= MOST_ITERATIONS:
+        raise RuntimeError("the offence type model did not settle")
     labels = model.stages[0].labels
     scored = model.transform(frame)
     scored = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels).transform(scored)

@@ -57,14 +57,14 @@ def measured_size(df: DataFrame, max_rows: int, max_scan_bytes: int = DEFAULT_MA
     The byte figure sums the UTF-8 length of every column as text, an upper
     estimate of what a broadcast would ship. It is one distributed
     aggregate over the whole input, whose cost the file-size bound caps.
-    Results are remembered per logical plan of the same input files, so
-    repeated jobs over the same lookup check it once.
+    Results are remembered per logical plan of the same unchanged input
+    files, so repeated jobs over the same lookup check it once.
     """
-    files = tuple(sorted(df.inputFiles()))
-    cache_key = (df.semanticHash(), files, max_rows, max_scan_bytes)
+    files = df.inputFiles()
+    cache_key = (df.semanticHash(), storage.file_stamps(df.sparkSession, files), max_rows, max_scan_bytes)
     if cache_key in _size_cache:
         return _size_cache[cache_key]
-    if files and storage.total_size(df.sparkSession, list(files), max_scan_bytes) > max_scan_bytes:
+    if files and storage.total_size(df.sparkSession, files, max_scan_bytes) > max_scan_bytes:
         result = None
     else:
         width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0))

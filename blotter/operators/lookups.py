@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, functions as F
 
 from blotter.functions import text_key
@@ -12,25 +14,26 @@ def _keyed_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(text_key(F.col(key)).alias("key")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def unmatched_keys(incidents: DataFrame, incident_key: str, lookup: DataFrame, lookup_key: str,
-                   lookup_name: str) -> DataFrame:
+def unmatched_keys(incidents: DataFrame, lookups: dict[str, tuple[str, DataFrame, str]]) -> DataFrame:
     """(lookup, side, key, n): incident keys with no lookup row (n incident
     rows) and lookup keys no incident uses (n lookup rows).
 
-    Both sides are aggregated to one row per key before they meet, so the
-    join moves distinct keys, not incident rows. The NULL/'' key is
+    `lookups` maps a lookup's name to (incident key, lookup table, lookup key).
+    Each incident gives all its keys at once, so incidents are read once, and
+    rows are counted before keys of both sides meet. The NULL/'' key is
     reported as NULL when only NULLs held it, else as ''.
     """
-    inc = incidents.groupBy(text_key(F.col(incident_key)).alias("key")).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.col(incident_key).isNotNull()).alias("_seen_text"))
-    lk = lookup.groupBy(text_key(F.col(lookup_key)).alias("key")).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.col(lookup_key).isNotNull()).alias("_seen_text"))
+    own = F.array(*[F.struct(F.lit(name).alias("lookup"), F.col(key).alias("text"))
+                    for name, (key, _, _) in lookups.items()])
+    sides = [incidents.select(F.explode(own).alias("k")).select("k.lookup", F.lit("incident").alias("side"), "k.text")]
+    sides += [table.select(F.lit(name).alias("lookup"), F.lit("lookup").alias("side"), F.col(key).alias("text"))
+              for name, (_, table, key) in lookups.items()]
+    rows = reduce(DataFrame.unionByName, sides).withColumn("key", text_key(F.col("text")))
+    met = rows.groupBy("lookup", "key").agg(
+        F.min("side").alias("side"), F.max("side").alias("_other"), F.count(F.lit(1)).alias("n"),
+        F.max(F.col("text").isNotNull()).alias("_seen_text"))
     shown = F.when((F.col("key") == "") & ~F.col("_seen_text"), F.lit(None).cast("string")).otherwise(F.col("key"))
-    lonely_inc = inc.join(lk.select("key"), "key", "left_anti").select(
-        F.lit(lookup_name).alias("lookup"), F.lit("incident").alias("side"), shown.alias("key"), "n")
-    lonely_lk = lk.join(inc.select("key"), "key", "left_anti").select(
-        F.lit(lookup_name).alias("lookup"), F.lit("lookup").alias("side"), shown.alias("key"), "n")
-    return lonely_inc.unionByName(lonely_lk)
+    return met.where(F.col("side") == F.col("_other")).select("lookup", "side", shown.alias("key"), "n")
 
 
 def duplicate_keys(incidents: DataFrame, incident_key: str, lookup: DataFrame, lookup_key: str,

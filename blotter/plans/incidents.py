@@ -91,9 +91,9 @@ def sort_within_year_bucket(spark: SparkSession, data_dir: str, out_dir: str | N
 
     The overflow bucket takes every other year, so it can hold most rows.
     Rows are range-partitioned on (bucket, year, row_no), sorted and
-    numbered within each task; per-task offsets give the places. The
-    numbered rows keep that order, so the folder-per-bucket write needs no
-    second shuffle or sort, and no bucket is gathered into one task.
+    numbered within each task; per-task offsets give the places. A last sort
+    within tasks keeps every file in year order even where it spills, and no
+    bucket is gathered into one task.
     """
     out = out_dir or storage.run_folder(spark, "year_split")
     year = parse_year()
@@ -101,7 +101,8 @@ def sort_within_year_bucket(spark: SparkSession, data_dir: str, out_dir: str | N
         "row_no", year.alias("year"), year_bucket(year).alias("year_bucket"))
     order = [F.col("year").asc_nulls_first(), F.col("row_no").asc()]
     ranked = positions(df, order, group_cols=("year_bucket",), position_col="rank")
-    ranked.write.mode("errorifexists").partitionBy("year_bucket").parquet(out)
+    in_order = ranked.sortWithinPartitions("year_bucket", "year", "row_no")
+    in_order.write.mode("errorifexists").partitionBy("year_bucket").parquet(out)
     return read_binned(spark, out, ranked.schema).select("row_no", "year", "year_bucket", "rank")
 
 

@@ -19,8 +19,8 @@ def unmatched_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join keys that find no partner, on either side of either lookup join."""
     t = Tables(spark, data_dir)
     inc = t.incidents().select("iucr", "district_id")
-    return unmatched_keys(inc, "iucr", t.offence_codes(), "iucr", "offence_codes").unionByName(
-        unmatched_keys(inc, "district_id", t.districts(), "district_id", "districts"))
+    return unmatched_keys(inc, {"offence_codes": ("iucr", t.offence_codes(), "iucr"),
+                                "districts": ("district_id", t.districts(), "district_id")})
 
 
 def duplicate_lookup_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from blotter.plans.enriched_text import month_split_rows, year_split_rows
 from blotter.schema import ENRICHED_COLUMNS
 from blotter.sinks.partitioned import read_binned, write_binned, write_year_partitions
 from blotter.sinks.text import count_lines_text, joined_text_lines, write_text_lines
-from blotter.sources.tables import spread
 
 
 def _folder(spark: SparkSession, label: str, out_dir: str | None) -> str:
@@ -51,7 +50,7 @@ def sink_month_bins(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write every enriched incident into the folder of its month (0-11,
     pooled over years; NULL bin in the default folder)."""
     out = _folder(spark, "sink_month_bins", out_dir)
-    df = spread(enriched_incidents(spark, data_dir)).select(*ENRICHED_COLUMNS, month_bin().alias("month_bin"))
+    df = enriched_incidents(spark, data_dir).select(*ENRICHED_COLUMNS, month_bin().alias("month_bin"))
     write_binned(df, out, "month_bin")
     return read_binned(spark, out, df.schema).select("row_no", "month_bin")
 
@@ -59,7 +58,7 @@ def sink_month_bins(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def sink_hour_bins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every enriched incident into one of 24 hour folders (12am..11pm)."""
     out = _folder(spark, "sink_hour_bins", out_dir)
-    df = spread(enriched_incidents(spark, data_dir)).select(*ENRICHED_COLUMNS, hour_bin().alias("hour_bin"))
+    df = enriched_incidents(spark, data_dir).select(*ENRICHED_COLUMNS, hour_bin().alias("hour_bin"))
     write_binned(df, out, "hour_bin")
     return read_binned(spark, out, df.schema).select("row_no", "hour_bin")
 
@@ -136,4 +135,4 @@ SINK_JOINED_TEXT_SQL = (
     ENRICHED_ROWS_SQL + "SELECT row_no, line FROM (SELECT row_no, " + _segment_sql(DISTRICT_PREFIXED)
     + " || chr(9) || " + _record_sql(INCIDENT_FIELDS) + " || chr(9) || " + _segment_sql(CODE_PREFIXED)
     + " AS line FROM enriched) WHERE length(line) - length(replace(line, chr(9), '')) = 2 "
-    "AND NOT regexp_matches(line, '[\r\n]')")
+    "AND NOT contains(line, chr(10))")

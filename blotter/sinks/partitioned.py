@@ -1,8 +1,8 @@
 """Folder-per-bin datasets.
 
-Rows are routed by a derived column with `partitionBy`, which needs no
-shuffle: each task writes its rows into the bins it sees. A NULL bin goes
-to Spark's default-partition folder. Reading back with an explicit schema
+Rows are rebalanced by their bin before the write, so a bin gets few files of
+sensible size however many tasks read the input, and a large bin is split over
+tasks. A NULL bin goes to Spark's default-partition folder. Reading back with an explicit schema
 keeps the bin's type, and a filter on the bin column prunes folders.
 """
 
@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 def write_binned(df: DataFrame, path: str, bin_col: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write every row of `df` into the folder of its `bin_col` value."""
-    df.write.mode(mode).partitionBy(bin_col).format(fmt).save(path)
+    df.hint("rebalance", F.col(bin_col)).write.mode(mode).partitionBy(bin_col).format(fmt).save(path)
 
 
 def read_binned(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a binned dataset back with an explicit schema (bin column included)."""
-    return spark.read.schema(schema).format(fmt).load(path)
+    reader = spark.read.schema(schema).format(fmt)
+    # A carriage return is part of a line: only line feeds end one.
+    return (reader.option("lineSep", "\n") if fmt == "text" else reader).load(path)
 
 
 def write_year_partitions(df: DataFrame, path: str, bucket_col: str = "year_bucket", year_col: str = "year",

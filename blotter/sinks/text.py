@@ -31,7 +31,7 @@ def joined_text_lines(enriched: DataFrame, keep: tuple[str, ...] = ("row_no",))
     # Fields holding a line break are quoted, and tabs pass through
     # unchanged, so a row is unwritable exactly when its line has a line
     # break or more than the two separator tabs.
-    broken = (F.regexp_count(F.col("line"), F.lit("\t")) != 2) | F.col("line").rlike("[\r\n]")
+    broken = (F.regexp_count(F.col("line"), F.lit("\t")) != 2) | F.col("line").contains("\n")
     marked = staged.withColumn("__broken", broken)
     good = marked.where(~F.col("__broken")).select(*keep, "line")
     refused = marked.where(F.col("__broken")).select(*keep, F.lit(REFUSED_REASON).alias("reason"))

@@ -57,6 +57,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def file_stamps(spark: SparkSession, paths: list[str]) -> tuple[tuple[str, int, int], ...]:
+    """(path, bytes, time of change) of each file: different once it is rewritten."""
+    stamps = []
+    for path in sorted(paths):
+        fs, jpath = _fs(spark, path)
+        status = fs.getFileStatus(jpath)
+        stamps.append((path, int(status.getLen()), int(status.getModificationTime())))
+    return tuple(stamps)
+
+
 def total_size(spark: SparkSession, paths: list[str], stop_above: int) -> int:
     """Bytes on disk of the given files, summed until the total passes
     `stop_above` (then that partial sum is returned)."""

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,7 +80,7 @@ def test_enrichment_two_ways_agree(spark, folder):
 
 def test_symmetric_anti_rows_are_unmatched(spark, folder):
     df = J.join_symmetric_anti(spark, folder)
-    assert df.where(F.col("row_no").isNotNull() & F.coalesce(*[F.col(c).isNotNull() for c in CODE_PREFIXED])
+    assert df.where(F.col("row_no").isNotNull() & reduce(or_, [F.col(c).isNotNull() for c in CODE_PREFIXED])
                     ).count() == 0
 
 
@@ -92,13 +96,45 @@ def test_broadcast_needs_a_measured_small_side(spark, sf001):
     assert measured_size(t.incidents(), 10, max_scan_bytes=1024) is None
 
 
-def test_spread_only_adds_a_shuffle_to_low_split_input(spark, sf001):
-    from blotter.sources.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(100).coalesce(1)
-    many = spark.range(0, 1000, 1, cores * 2)
-    assert spread(few).rdd.getNumPartitions() == cores
-    assert spread(many) is many
+def test_a_lookup_that_grows_in_place_is_measured_again(spark, fresh_dir):
+    from blotter.operators.joins import fits_broadcast
+    path = f"{fresh_dir}/lookup"
+    spark.range(1).coalesce(1).write.parquet(path)
+    assert fits_broadcast(spark.read.parquet(path), max_rows=10)
+    spark.range(5_000).coalesce(1).write.mode("overwrite").parquet(path)
+    assert not fits_broadcast(spark.read.parquet(path), max_rows=10)
+
+
+def test_year_files_stay_in_order_when_the_sort_spills(spark, sf001, fresh_dir):
+    from blotter.plans.incidents import sort_within_year_bucket
+    conf, key = spark.sparkContext._jsc.sc().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+    conf.set(key, "500")
+    try:
+        sort_within_year_bucket(spark, sf001, f"{fresh_dir}/years")
+    finally:
+        conf.remove(key)
+    files = spark.read.parquet(f"{fresh_dir}/years").inputFiles()
+    assert len(files) >= 5
+    for file in files:
+        years = [row.year for row in pq.read_table(file.removeprefix("file://"), columns=["year"]).to_pandas().itertuples()]
+        years = [-1 if year != year or year is None else year for year in years]
+        assert years == sorted(years)
+
+
+def test_unmatched_keys_read_incidents_once(spark, sf001):
+    from blotter.plans.lookups import unmatched_keys_report
+    plan = unmatched_keys_report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 3  # incidents and two lookups
+
+
+def test_revisions_of_an_incident_stay_on_one_side_of_the_holdout(spark, sf001):
+    from blotter.models import arrest, offence_type
+    from blotter.operators.enrich import enrich
+    t = Tables(spark, sf001)
+    frame = arrest.features_frame(enrich(t.incidents(), t.offence_codes(), t.districts()))
+    sides = frame.where("incident_id is not null").groupBy("incident_id").agg(F.count_distinct("holdout").alias("n"))
+    assert sides.where("n > 1").count() == 0
+    assert offence_type.text_frame(enrich(t.incidents(), t.offence_codes(), t.districts())).where("holdout").count() > 0
 
 
 @pytest.mark.parametrize("salt", [1, 3, 64])

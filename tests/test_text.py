@@ -171,6 +171,14 @@ def test_lookup_csv_round_trip_keeps_spaces_and_quotes(spark, fresh_dir):
     assert as_bag(back.collect()) == as_bag(want)
 
 
+def test_carriage_returns_survive_text_files(spark, fresh_dir):
+    from blotter.sinks.partitioned import read_binned, write_binned
+    # Made-up lines, as files with Windows line ends leave them.
+    lines = spark.createDataFrame([("a,b\r", 1), ("\r", 1), ("c\rd", 2)], "value STRING, month_bin INT")
+    write_binned(lines, f"{fresh_dir}/bins", "month_bin", fmt="text")
+    assert sorted(read_binned(spark, f"{fresh_dir}/bins", lines.schema, fmt="text").collect()) == sorted(lines.collect())
+
+
 def test_trailing_carriage_return_stays_in_the_value(spark):
     # Made-up values ending in a carriage return, as lines from files with
     # Windows line ends carry it.
