@@ -32,7 +32,7 @@ CONTEXTS = CLASSES**LENGTH
 SYMBOLS = 257
 CONCENTRATION, SPELLING_DISCOUNT = 1.0, 0.5
 CHAINS, BURN_IN, SAMPLES = 4, 4, 4
-#: Words whose values are sent to every task: the most frequent ones. Others are joined.
+#: At most so many words have their values sent to every task: the most frequent ones. Others are joined.
 FREQUENT = 200_000
 #: Distinct words that a counting task holds before it passes them on.
 HELD = 400_000
@@ -241,6 +241,19 @@ def train(texts: DataFrame, sweeps: int = 2) -> LanguageModel:
     return LanguageModel(vocabulary, n, distinct, max(1 - known, 1 / (n + distinct + 1)))
 
 
+def least_count(vocabulary: DataFrame, most: int) -> float:
+    """A count that at most `most` words reach. Words are tallied in steps of a
+    sixteenth of a doubling, so a few hundred rows decide, however many words there are."""
+    steps = vocabulary.groupBy(F.floor(16 * F.log2("n")).alias("step")).count().orderBy(F.desc("step")).collect()
+    reached, least = 0, float("inf")
+    for step in steps:
+        reached += step["count"]
+        if reached > most:
+            break
+        least = 2 ** (step["step"] / 16) * (1 - 1e-9)
+    return least
+
+
 def score(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, base_score (tokens drawn
     alone, with one added to each count) and score, both log10 of the text's
@@ -250,7 +263,7 @@ def score(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_id", te
     Frequent words are looked up where the text is; each text's other words
     are joined with the vocabulary."""
     context = documents.sparkSession.sparkContext
-    rows = model.vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    rows = model.vocabulary.where(F.col("n") >= least_count(model.vocabulary, FREQUENT)).toArrow()
     frequent = context.broadcast((rows["word"].to_pylist(), rows["n"].to_numpy(), rows["p"].to_numpy()))
     all_, other = model.train_tokens + model.distinct + 1, model.unknown
 
