@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,9 +74,11 @@ def stitch(parts: list[tuple[int, str, list[int]]]) -> list[str]:
     return [*pieces, text[begin:]]
 
 
-def _id_lists(encoded: list[list[int]]) -> pa.Array:
+def _id_lists(encoded: list[np.ndarray]) -> pa.Array:
+    """One list per text. Ids stay in arrays of four bytes each: as Python
+    numbers, a batch of texts would take ten times the memory."""
     ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-    flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(ends[-1]))
+    flat = np.concatenate([np.zeros(0, np.uint32), *encoded]).view(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
 
@@ -92,18 +94,18 @@ def encode(documents: DataFrame, keep: list[str], text: str = "text", ranks: byt
     shared = documents.sparkSession.sparkContext.broadcast(ranks or read_ranks())
 
     def whole():
-        encode_text = _encoding(shared.value).encode_ordinary
+        encode_text = _encoding(shared.value).encode_to_numpy
         return lambda texts: _id_lists([encode_text(t) for t in texts_of(texts)])
 
     def split():
         return lambda texts: pa.array((boundaries(t) for t in texts_of(texts)), pa.list_(pa.int32()))
 
     def stitched():
-        encode_text = _encoding(shared.value).encode_ordinary
+        encode_text = _encoding(shared.value).encode_to_numpy
 
         def run(batch: pa.Array) -> pa.Array:
             rows = ([(p["at"], p["chunk"], p["ends"]) for p in parts.as_py()] for parts in batch)
-            return _id_lists([list(chain.from_iterable(map(encode_text, stitch(parts)))) for parts in rows])
+            return _id_lists([np.concatenate([encode_text(piece) for piece in stitch(parts)]) for parts in rows])
         return run
 
     rows = documents.select(F.struct(*keep).alias("kept"), F.col(text).alias("text"))
