@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf
 
 
+#: Rows that are worked on at once, whatever the session's batches hold.
+ROWS = 500
+
+
 def per_batch(make: Callable[[], Callable[..., pa.Array]], returns: str, *columns: Column) -> Column:
     """A column computed batch by batch by the function that `make()` builds.
 
@@ -19,17 +23,20 @@ def per_batch(make: Callable[[], Callable[..., pa.Array]], returns: str, *column
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             process = make()
             for batch in batches:
-                yield process(batch)
+                for at in range(0, len(batch), ROWS):
+                    yield process(batch.slice(at, ROWS))
     else:
         def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             process = make()
             for batch in batches:
-                yield process(*batch)
+                for at in range(0, len(batch[0]), ROWS):
+                    yield process(*(column.slice(at, ROWS) for column in batch))
     # Names of types are looked up when the function is registered, so they
     # must be real objects, not the strings that this module's future import makes.
     one = pa.Array if len(columns) == 1 else tuple[tuple(pa.Array for _ in columns)]
     run.__annotations__ = {"batches": Iterator[one], "return": Iterator[pa.Array]}
-    return arrow_udf(run, returns)(*columns)
+    # Spark may repeat a deterministic function for each use of its column.
+    return arrow_udf(run, returns).asNondeterministic()(*columns)
 
 
 def texts_of(batch: pa.Array) -> Iterator[str]:
