@@ -1,11 +1,13 @@
 """A hierarchical Pitman-Yor language model.
 
-Words sit in one restaurant. A word that opens a table there is spelled, byte
-by byte, by a second model: a restaurant for each context of up to three
-preceding bytes, where opening a table sends a customer on to the restaurant
-of the shorter context, so contexts that end alike share a parent. Seatings
-are sampled by Gibbs sweeps, and predictive probabilities are averaged over
-the samples.
+Words sit in the restaurant of the word before them. Each frequent word has one
+for its followers; all other words share one. A word that opens a table there
+sends a customer on to the parent of all these, where words sit without
+context. One that opens a table there is spelled, byte by byte, by a second
+model: a restaurant for each context of up to three preceding bytes, which
+sends customers on to that of the shorter context, so contexts that end alike
+share a parent. Seatings are sampled by Gibbs sweeps, and predictive
+probabilities are averaged over the samples.
 
 Counting words, seating them and scoring texts are Spark jobs over all data.
 The spelling model has CONTEXTS x SYMBOLS numbers at most, whatever the corpus,
@@ -16,7 +18,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +35,11 @@ CONTEXTS = CLASSES**LENGTH
 SYMBOLS = 257
 CONCENTRATION, SPELLING_DISCOUNT = 1.0, 0.5
 CHAINS, BURN_IN, SAMPLES = 4, 4, 4
-#: At most so many words have their values sent to every task: the most frequent ones. Others are joined.
-FREQUENT = 200_000
-#: Distinct words that a counting task holds before it passes them on.
+#: Words that have a restaurant for their followers: the most frequent ones.
+OPENERS = 255
+#: At most so many pairs of a word and the restaurant it sits in are sent to every task: those of the most frequent words. Others are joined.
+FREQUENT = 1_000_000
+#: Distinct words, or pairs, that a counting task holds before it passes them on.
 HELD = 400_000
 
 
@@ -43,6 +48,11 @@ def tokens(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), b""]
 
 
+def rooms_of(seen: list[bytes], openers: dict[bytes, int]) -> list[int]:
+    """The restaurant of each token: that of the token before it. A text begins as if after another's end."""
+    return [openers.get(word, 0) for word in (b"", *seen[:-1])]
+
+
 def seat(customers: np.ndarray, base: np.ndarray, tables: np.ndarray, discount: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Tables that each dish's customers open when they come in one after the
     other, and the seating's weight (logarithm) for `accept`.
@@ -135,23 +145,55 @@ def spelled(words: list[bytes], spelling: tuple[np.ndarray, np.ndarray]) -> np.n
     return np.exp(np.add.reduceat(logarithms[np.searchsorted(known, keys)], begins))
 
 
-def seat_words(words: list[bytes], counts: np.ndarray, spelling: tuple[np.ndarray, np.ndarray], tables: float, discount: float, seed: int) -> np.ndarray:
-    """Tables of each word. The draw depends on the words alone, so a task that runs again gives the same."""
+@dataclass
+class Seating:
+    """What the restaurants of words hold in all: for each word's followers
+    customers and tables, and in their parent, whose customers are those tables."""
+
+    customers: np.ndarray
+    tables: np.ndarray
+    parent_tables: float
+    discount: float
+    parent_discount: float
+
+
+def settle(customers: np.ndarray, base: np.ndarray, tables: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    old = seat(customers, base, tables, discount, rng)
+    return accept(seat(customers, base, tables, discount, rng), old, rng)[0]
+
+
+def seat_words(words: list[bytes], sizes: np.ndarray, room: np.ndarray, counts: np.ndarray, base: np.ndarray, all_: Seating, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Gibbs sweeps without end. Each gives the tables of every pair of a word
+    and a room, and those of every word in the parent.
+
+    sizes: pairs of each word; room and counts: of each pair; base: how likely
+    each word is spelled. The draws depend on the words alone, so a task that
+    runs again gives the same."""
     rng = np.random.default_rng([seed, len(words), *words[0][:8], *words[-1][:8]])
-    base, rows = spelled(words, spelling), np.full(len(words), tables)
-    old = seat(counts, base, rows, discount, rng)
-    return accept(seat(counts, base, rows, discount, rng), old, rng)[0]
+    begins, own = np.cumsum(sizes) - sizes, np.ones(len(words), np.int64)
+    customers, parent_tables = sizes, np.full(len(words), all_.parent_tables)
+    while True:
+        p = customers - all_.parent_discount * own + (CONCENTRATION + all_.parent_discount * all_.parent_tables) * base
+        tables = settle(counts, np.repeat(p / (CONCENTRATION + all_.tables.sum()), sizes), all_.tables[room], all_.discount, rng)
+        customers = np.add.reduceat(tables, begins)
+        own = settle(customers, base, parent_tables, all_.parent_discount, rng)
+        yield tables, own
 
 
 @dataclass
 class LanguageModel:
-    """vocabulary: word, n (in training texts) and p (its probability)."""
+    """vocabulary: word, n (in training texts), p (its probability without
+    context) and after (rooms where it has a share of its own, and that share).
+
+    In room r a word has the probability share + left[r] * p."""
 
     vocabulary: DataFrame
     train_tokens: int
     distinct: int
-    #: The probability that a word comes which no training text has.
+    #: The probability, without context, that a word comes which no training text has.
     unknown: float
+    openers: dict[bytes, int]
+    left: np.ndarray
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -173,29 +215,62 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _spelling_counts(vocabulary: DataFrame, spelling: Broadcast | None, tables: float, discount: float, seed: int) -> tuple[np.ndarray, np.ndarray, int]:
+def count_followers(texts: DataFrame, openers: dict[bytes, int]) -> DataFrame:
+    """(word, n, after): how often each word comes, in all and in each room."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def out() -> pa.RecordBatch:
+            words, rooms = zip(*held, strict=True)
+            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(rooms, pa.int32()), pa.array(held.values(), pa.int64())], ["word", "room", "n"])
+
+        held: Counter[tuple[bytes, int]] = Counter()
+        for batch in batches:
+            for text in texts_of(batch["text"]):
+                seen = tokens(text)
+                held.update(zip(seen, rooms_of(seen, openers), strict=True))
+                if len(held) > HELD:
+                    yield out()
+                    held.clear()
+        if held:
+            yield out()
+
+    # Tasks send a pair once for each time they pass on what they hold, so a frequent word is few rows.
+    pairs = texts.select("text").mapInArrow(count, "word binary, room int, n bigint").repartition("word")
+    pairs = pairs.groupBy("word", "room").agg(F.sum("n").alias("n"))
+    return pairs.groupBy("word").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("room", "n"))).alias("after"))
+
+
+def _pairs(after: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many rooms each word has, and the room and value of each pair."""
+    room, value = after.flatten().flatten()
+    return after.value_lengths().to_numpy().astype(np.int64), room.to_numpy(), value.to_numpy()
+
+
+def _spelling_counts(vocabulary: DataFrame, spelling: Broadcast | None, all_: Seating, seed: int) -> tuple[np.ndarray, np.ndarray, Seating]:
     """How often each context and symbol is spelled, once for each table of a
-    word, and the number of tables. At most CONTEXTS x SYMBOLS rows."""
+    word in the parent, and the new seating. At most CONTEXTS x SYMBOLS rows,
+    and one for each restaurant of words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, all_ = np.zeros(CONTEXTS * SYMBOLS, np.int32), 0
+        sums, held = np.zeros(CONTEXTS * SYMBOLS, np.int32), np.zeros(len(all_.tables) + 1, np.int64)
         for batch in batches:
-            words, counts = batch["word"].to_pylist(), batch["n"].to_numpy()
+            words = batch["word"].to_pylist()
             if not words:
                 continue
-            opened = np.ones(len(words), np.int64) if spelling is None else seat_words(words, counts, spelling.value, tables, discount, seed)
+            sizes, room, counts = _pairs(batch["after"])
+            tables, opened = np.ones(len(room), np.int64), np.ones(len(words), np.int64)
+            if spelling is not None:
+                tables, opened = next(seat_words(words, sizes, room, counts, spelled(words, spelling.value), all_, seed))
             keys, begins = spell(words)
-            sizes = np.diff(np.append(begins, len(keys)))
             found, where = np.unique(keys, return_inverse=True)
-            sums[found] += np.bincount(where, np.repeat(opened, sizes)).astype(np.int32)
-            all_ += int(opened.sum())
+            sums[found] += np.bincount(where, np.repeat(opened, np.diff(np.append(begins, len(keys))))).astype(np.int32)
+            held += np.append(np.bincount(room, tables, len(all_.tables)).astype(np.int64), opened.sum())
         found = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(sums[found], all_).astype(np.int64))], ["key", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(found, np.arange(-len(held), 0))), pa.array(np.append(sums[found], held).astype(np.int64))], ["key", "n"])
 
     rows = vocabulary.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     keys, counts = rows["key"].to_numpy(), rows["n"].to_numpy()
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    return keys[1:], counts[1:], int(counts[0])
+    keys, counts, rooms = keys[order], counts[order], len(all_.tables)
+    return keys[rooms + 1:], counts[rooms + 1:], replace(all_, tables=counts[:rooms], parent_tables=float(counts[rooms]))
 
 
 def _sample_chains(spark: SparkSession, keys: np.ndarray, counts: np.ndarray, seed: int) -> Broadcast:
@@ -216,38 +291,60 @@ def _sample_chains(spark: SparkSession, keys: np.ndarray, counts: np.ndarray, se
 def train(texts: DataFrame, sweeps: int = 2) -> LanguageModel:
     """Learn from column `text`. Null and empty texts are one end token each.
 
-    A word's probability is its own share in the word restaurant plus that of
-    being spelled anew; what all known words leave is an unknown word's."""
-    counted = count_words(texts).checkpoint()
-    n, distinct, once, twice = counted.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    What all known words leave of the probability is an unknown word's."""
+    def discount(once: int, twice: int) -> float:
+        return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.05
+
+    frequent = count_words(texts).orderBy(F.desc("n"), "word").limit(OPENERS).collect()
+    openers = {bytes(row["word"]): k for k, row in enumerate(frequent, 1)}
+    counted = count_followers(texts, openers).checkpoint()
+    singles = [F.count_if(F.size("after") == k) for k in (1, 2)]
+    n, distinct, once, twice = counted.agg(F.sum("n"), F.count("*"), *singles).first()
     n = n or 0
-    discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.05
-    spelling, tables = None, float(distinct)
+    if not n:
+        return LanguageModel(counted.select("word", "n", F.lit(0.0).alias("p"), F.expr("cast(array() as array<struct<room:int,share:float>>)").alias("after")), 0, 0, 1.0, openers, np.ones(1))
+    rooms = counted.select(F.explode("after").alias("pair")).select("pair.*").groupBy("room").agg(
+        F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
+    customers = np.zeros(len(openers) + 1, np.int64)
+    customers[[row["room"] for row in rooms]] = [row["n"] for row in rooms]
+    all_ = Seating(customers, np.zeros_like(customers), 0.0, discount(sum(r["once"] for r in rooms), sum(r["twice"] for r in rooms)), discount(once, twice))
+    spelling = None
     for sweep in range(sweeps):
-        keys, counts, tables = _spelling_counts(counted, spelling, float(tables), discount, sweep)
+        keys, counts, all_ = _spelling_counts(counted, spelling, all_, sweep)
         spelling = _sample_chains(texts.sparkSession, keys, counts, sweep)
-    new_word = (CONCENTRATION + discount * tables) / (CONCENTRATION + n)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, counts = batch["word"].to_pylist(), batch["n"].to_numpy()
+            words = batch["word"].to_pylist()
             if words:
-                opened = np.mean([seat_words(words, counts, spelling.value, float(tables), discount, sweeps + k) for k in range(SAMPLES)], axis=0)
-                p = (counts - discount * opened) / (CONCENTRATION + n) + new_word * spelled(words, spelling.value)
-                yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(p)], ["word", "n", "p"])
-
-    vocabulary = counted.mapInArrow(weigh, "word binary, n bigint, p double").checkpoint()
-    known = vocabulary.agg(F.sum("p")).first()[0] or 0.0
-    return LanguageModel(vocabulary, n, distinct, max(1 - known, 1 / (n + distinct + 1)))
+                sizes, room, counts = _pairs(batch["after"])
+                base = spelled(words, spelling.value)
+                drawn = list(islice(seat_words(words, sizes, room, counts, base, all_, sweeps), 1, SAMPLES + 1))
+                tables, own = (np.mean(d, axis=0) for d in zip(*drawn, strict=True))
+                ends = np.cumsum([0, *sizes])
+                share = (counts - all_.discount * tables) / (CONCENTRATION + all_.customers[room])
+                after = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(room, pa.int32()), pa.array(share, pa.float32())], ["room", "share"]))
+                came = np.add.reduceat(tables, ends[:-1])
+                yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], after, pa.array(came), pa.array(came - all_.parent_discount * own), pa.array(base)], ["word", "n", "after", "came", "own", "base"])
+
+    weighed = counted.mapInArrow(weigh, "word binary, n bigint, after array<struct<room:int,share:float>>, came double, own double, base double").checkpoint()
+    came, own, base = weighed.agg(F.sum("came"), F.sum("own"), F.sum("base")).first()
+    new_word = (CONCENTRATION + came - own) / (CONCENTRATION + came)
+    p = F.col("own") / (CONCENTRATION + came) + new_word * F.col("base")
+    left = np.ones(len(customers))
+    for row in weighed.select(F.explode("after").alias("pair")).groupBy("pair.room").agg(F.sum("pair.share").alias("share")).collect():
+        left[row["room"]] -= row["share"]
+    return LanguageModel(weighed.select("word", "n", p.alias("p"), "after"), n, distinct, max(new_word * (1 - base), 1 / (n + distinct + 1)), openers, left)
 
 
 def least_count(vocabulary: DataFrame, most: int) -> float:
-    """A count that at most `most` words reach. Words are tallied in steps of a
-    sixteenth of a doubling, so a few hundred rows decide, however many words there are."""
-    steps = vocabulary.groupBy(F.floor(16 * F.log2("n")).alias("step")).count().orderBy(F.desc("step")).collect()
+    """A count such that the words that reach it have at most `most` pairs.
+    Words are tallied in steps of a sixteenth of a doubling, so a few hundred
+    rows decide, however many words there are."""
+    steps = vocabulary.groupBy(F.floor(16 * F.log2("n")).alias("step")).agg(F.sum(F.size("after")).alias("pairs")).orderBy(F.desc("step")).collect()
     reached, least = 0, float("inf")
     for step in steps:
-        reached += step["count"]
+        reached += step["pairs"]
         if reached > most:
             break
         least = 2 ** (step["step"] / 16) * (1 - 1e-9)
@@ -262,15 +359,19 @@ def score(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_id", te
 
     Frequent words are looked up where the text is; each text's other words
     are joined with the vocabulary."""
-    context = documents.sparkSession.sparkContext
-    rows = model.vocabulary.where(F.col("n") >= least_count(model.vocabulary, FREQUENT)).toArrow()
-    frequent = context.broadcast((rows["word"].to_pylist(), rows["n"].to_numpy(), rows["p"].to_numpy()))
-    all_, other = model.train_tokens + model.distinct + 1, model.unknown
+    spark = documents.sparkSession
+    rows = model.vocabulary.where(F.col("n") >= least_count(model.vocabulary, FREQUENT)).toArrow().combine_chunks()
+    after = pa.concat_arrays(rows["after"].chunks) if len(rows) else pa.array([], rows["after"].type)
+    sizes, room, share = _pairs(after)
+    # Pairs are numbered by word, then room, and so in ascending order.
+    pairs = np.repeat(np.arange(len(sizes)), sizes) * len(model.left) + room
+    frequent = spark.sparkContext.broadcast((rows["word"].to_pylist(), rows["n"].to_numpy(), rows["p"].to_numpy(), np.append(pairs, -1), np.append(share, 0), model.openers, model.left))
+    all_ = model.train_tokens + model.distinct + 1
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, p = frequent.value
+        words, counts, p, pairs, share, openers, left = frequent.value
         place = {w: k for k, w in enumerate(words)}
-        base, own = np.log10((counts + 1) / all_), np.log10(p)
+        base = np.log10((counts + 1) / all_)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
@@ -278,30 +379,30 @@ def score(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_id", te
                 out: list[tuple] = []
                 for row, doc, value in zip(part["row"].to_pylist(), part["doc_id"].to_pylist(), texts_of(part["text"]), strict=True):
                     seen = tokens(value)
-                    at = [place.get(w, -1) for w in seen]
-                    known = np.array([k for k in at if k >= 0], np.int64)
-                    out.append((row, doc, b" %d" % row, len(seen), len(known), float(base[known].sum()), float(own[known].sum())))
+                    rooms = rooms_of(seen, openers)
+                    at, in_room = np.array([place.get(w, -1) for w in seen]), np.array(rooms)
+                    known, in_room = at[at >= 0], in_room[at >= 0]
+                    pair = known * len(left) + in_room
+                    found = np.searchsorted(pairs[:-1], pair)
+                    own = np.where(pairs[found] == pair, share[found], 0) + left[in_room] * p[known]
+                    out.append((row, doc, b" %d" % row, None, len(seen), len(known), float(base[known].sum()), float(np.log10(own).sum())))
                     if len(known) < len(seen):
-                        rare = Counter(w for w, k in zip(seen, at, strict=True) if k < 0)
-                        out += [(row, None, w, n, None, None, None) for w, n in rare.items()]
+                        rare = Counter((w, r) for w, r, k in zip(seen, rooms, at.tolist(), strict=True) if k < 0)
+                        out += [(row, None, w, r, n, None, None, None) for (w, r), n in rare.items()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
-    names = ["row", "doc_id", "word", "times", "known", "base", "own"]
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    names = ["row", "doc_id", "word", "room", "times", "known", "base", "own"]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    found = numbered.mapInArrow(look_up, "row bigint, doc_id bigint, word binary, times bigint, known bigint, base double, own double")
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            whole, times = batch["known"].is_valid().to_numpy(zero_copy_only=False), batch["times"].to_numpy()
-            n = batch["n"].fill_null(0).to_numpy()
-            p = batch["p"].fill_null(other).to_numpy()
-            known = np.where(whole, batch["known"].fill_null(0).to_numpy(), np.where(n > 0, times, 0))
-            base = np.where(whole, batch["base"].fill_null(0.0).to_numpy(), times * np.log10((n + 1) / all_))
-            own = np.where(whole, batch["own"].fill_null(0.0).to_numpy(), times * np.log10(p))
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], pa.array(np.where(whole, times, 0)), pa.array(known), pa.array(base), pa.array(own)], ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    met = found.join(model.vocabulary, "word", "left").select("row", "doc_id", "word", "times", "known", "base", "own", "n", "p")
-    judged = met.mapInArrow(judge, "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
-    return judged.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums).drop("row")
+    found = numbered.mapInArrow(look_up, "row bigint, doc_id bigint, word binary, room int, times bigint, known bigint, base double, own double")
+    left = F.broadcast(spark.createDataFrame(list(enumerate(model.left.tolist())), "room int, left double"))
+    met = found.join(model.vocabulary, "word", "left").join(left, "room", "left")
+    shared = F.coalesce(F.get(F.filter("after", lambda pair: pair["room"] == F.col("room")), F.lit(0))["share"], F.lit(0.0))
+    n, p = F.coalesce("n", F.lit(0)), shared + F.col("left") * F.coalesce("p", F.lit(model.unknown))
+    sums = {
+        "n_tokens": F.when(F.col("known").isNotNull(), F.col("times")),
+        "n_known": F.coalesce("known", F.when(n > 0, F.col("times")).otherwise(0)),
+        "base_score": F.coalesce("base", F.col("times") * F.log10((n + 1) / all_)),
+        "score": F.coalesce("own", F.col("times") * F.log10(p)),
+    }
+    return met.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(value).alias(name) for name, value in sums.items())).drop("row")

@@ -48,6 +48,27 @@ def test_language_model_counts_and_beats_single_words(spark):
     assert sum(row.score for row in unseen) > sum(row.base_score for row in unseen)
 
 
+def test_language_model_learns_what_follows_a_word(spark):
+    # Made up: each word is followed by one of two others, so context tells much more than frequency.
+    ship_package(spark)
+    texts = [" ".join(f"w{(k + j * (1 + k % 2)) % 20}" for j in range(60)) for k in range(200)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    model = pitman_yor.train(frame.where("doc_id < 150"))
+    unseen = [row for row in pitman_yor.score(frame, model).collect() if row.doc_id >= 150]
+    assert all(row.score > 0.5 * row.base_score for row in unseen)
+    words = model.vocabulary.collect()
+    for room, left in enumerate(model.left):  # the words of each context share a probability of one
+        shares = sum(pair.share for row in words for pair in row.after if pair.room == room)
+        assert shares + left * (sum(row.p for row in words) + model.unknown) == pytest.approx(1, abs=1e-3)
+
+
+def test_language_model_of_nothing(spark):
+    ship_package(spark)
+    frame = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id bigint, text string")
+    rows = pitman_yor.score(frame, pitman_yor.train(frame.where("doc_id < 0"))).orderBy("doc_id").collect()
+    assert [(row.n_tokens, row.n_known, row.base_score, row.score) for row in rows] == [(3, 0, 0.0, 0.0), (1, 0, 0.0, 0.0)]
+
+
 def test_rare_words_are_joined_with_the_same_result(spark, monkeypatch):
     ship_package(spark)
     frame = spark.createDataFrame([(k, f"a a b c{k} d{k % 3}") for k in range(30)], "doc_id bigint, text string")
