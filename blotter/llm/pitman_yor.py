@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ SYMBOLS = 257
 CONCENTRATION, SPELLING_DISCOUNT = 1.0, 0.5
 CHAINS, BURN_IN, SAMPLES = 4, 4, 4
 #: Words that have a restaurant for their followers: the most frequent ones.
-OPENERS = 255
+OPENERS = 63
 #: At most so many pairs of a word and the restaurant it sits in are sent to every task: those of the most frequent words. Others are joined.
 FREQUENT = 1_000_000
 #: Distinct words, or pairs, that a counting task holds before it passes them on.
@@ -278,13 +278,13 @@ def _sample_chains(spark: SparkSession, keys: np.ndarray, counts: np.ndarray, se
     averaged over chains that run as tasks."""
     shared = spark.sparkContext.broadcast((keys, counts))
 
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch["id"].to_pylist():
                 mean = sample_spelling(*shared.value, seed=seed * CHAINS + number)
                 yield pa.RecordBatch.from_arrays([pa.array([mean.tobytes()], pa.binary())], ["p"])
 
-    rows = spark.range(0, CHAINS, 1, CHAINS).mapInArrow(chain, "p binary").collect()
+    rows = spark.range(0, CHAINS, 1, CHAINS).mapInArrow(sample, "p binary").collect()
     return spark.sparkContext.broadcast((keys, np.log(np.mean([np.frombuffer(row["p"]) for row in rows], axis=0))))
 
 
@@ -365,7 +365,7 @@ def score(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_id", te
     sizes, room, share = _pairs(after)
     # Pairs are numbered by word, then room, and so in ascending order.
     pairs = np.repeat(np.arange(len(sizes)), sizes) * len(model.left) + room
-    frequent = spark.sparkContext.broadcast((rows["word"].to_pylist(), rows["n"].to_numpy(), rows["p"].to_numpy(), np.append(pairs, -1), np.append(share, 0), model.openers, model.left))
+    frequent = spark.sparkContext.broadcast((rows["word"].to_pylist(), rows["n"].to_numpy(), rows["p"].to_numpy(), np.append(pairs, -1), np.append(share, np.float32(0)), model.openers, model.left))
     all_ = model.train_tokens + model.distinct + 1
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -375,24 +375,29 @@ def score(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_id", te
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                # A document's own row has its number as its word; the space keeps it from being one.
-                out: list[tuple] = []
-                for row, doc, value in zip(part["row"].to_pylist(), part["doc_id"].to_pylist(), texts_of(part["text"]), strict=True):
+                docs: list[tuple] = []
+                rare: list[tuple[list[bytes], np.ndarray]] = []
+                for value in texts_of(part["text"]):
                     seen = tokens(value)
-                    rooms = rooms_of(seen, openers)
-                    at, in_room = np.array([place.get(w, -1) for w in seen]), np.array(rooms)
-                    known, in_room = at[at >= 0], in_room[at >= 0]
+                    at, rooms = np.array([place.get(w, -1) for w in seen]), np.array(rooms_of(seen, openers), np.int32)
+                    known, in_room = at[at >= 0], rooms[at >= 0]
                     pair = known * len(left) + in_room
                     found = np.searchsorted(pairs[:-1], pair)
                     own = np.where(pairs[found] == pair, share[found], 0) + left[in_room] * p[known]
-                    out.append((row, doc, b" %d" % row, None, len(seen), len(known), float(base[known].sum()), float(np.log10(own).sum())))
-                    if len(known) < len(seen):
-                        rare = Counter((w, r) for w, r, k in zip(seen, rooms, at.tolist(), strict=True) if k < 0)
-                        out += [(row, None, w, r, n, None, None, None) for (w, r), n in rare.items()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], names)
+                    docs.append((len(seen), len(known), float(base[known].sum()), float(np.log10(own).sum())))
+                    other = np.flatnonzero(at < 0)
+                    rare.append(([seen[k] for k in other.tolist()], rooms[other]))
+                rows = part["row"].to_numpy()
+                # A document's own row has its number as its word; the space keeps it from being one.
+                words = [b" %d" % row for row in rows.tolist()]
+                yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], pa.array(words, pa.binary()), pa.nulls(len(rows), pa.int32()), *map(pa.array, zip(*docs, strict=True))], names)
+                row = pa.array(np.repeat(rows, [len(words) for words, _ in rare]))
+                none = [pa.nulls(len(row), kind) for kind in (pa.int64(), pa.float64(), pa.float64())]
+                yield pa.RecordBatch.from_arrays([
+                    row, pa.nulls(len(row), pa.int64()), pa.array(chain.from_iterable(words for words, _ in rare), pa.binary()),
+                    pa.array(np.concatenate([rooms for _, rooms in rare])), pa.array(np.ones(len(row), np.int64)), *none], names)
 
     names = ["row", "doc_id", "word", "room", "times", "known", "base", "own"]
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     found = numbered.mapInArrow(look_up, "row bigint, doc_id bigint, word binary, room int, times bigint, known bigint, base double, own double")
     left = F.broadcast(spark.createDataFrame(list(enumerate(model.left.tolist())), "room int, left double"))
