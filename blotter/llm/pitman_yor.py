@@ -16,17 +16,17 @@ so it can be sent to every task; its chains run as tasks side by side.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from blotter.llm.columns import texts_of
+from blotter.llm.columns import ROWS
 
 #: Preceding bytes count by their low five bits, which tell all letters apart.
 CLASSES, LENGTH = 32, 3
@@ -39,18 +39,26 @@ CHAINS, BURN_IN, SAMPLES = 4, 4, 4
 OPENERS = 63
 #: At most so many pairs of a word and the restaurant it sits in are sent to every task: those of the most frequent words. Others are joined.
 FREQUENT = 1_000_000
-#: Distinct words, or pairs, that a counting task holds before it passes them on.
-HELD = 400_000
+#: Rows of counts that a counting task holds before it passes them on.
+HELD = 1_000_000
 
 
-def tokens(text: str) -> list[bytes]:
-    """The text's words, ASCII letters lower-cased, and the end, written as no bytes."""
-    return [*text.encode().lower().split(), b""]
+def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts' tokens in one row, and how many each text has: its words,
+    ASCII letters lower-cased, and the end, written as no bytes. Null is the
+    empty text."""
+    bare = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # A space after the last word leaves an empty word to split off: the end.
+    ended = pc.if_else(pc.equal(bare, ""), "", pc.binary_join_element_wise(bare, "", " "))
+    words = pc.ascii_split_whitespace(ended)
+    return words.flatten().cast(pa.binary()), words.value_lengths().to_numpy().astype(np.int64)
 
 
-def rooms_of(seen: list[bytes], openers: dict[bytes, int]) -> list[int]:
-    """The restaurant of each token: that of the token before it. A text begins as if after another's end."""
-    return [openers.get(word, 0) for word in (b"", *seen[:-1])]
+def rooms_of(distinct: pa.Array, which: np.ndarray, openers: list[bytes]) -> np.ndarray:
+    """The restaurant of each token, `distinct[which]`: that of the token before
+    it. A text begins as if after another's end, which is also the last token."""
+    opened = pc.index_in(distinct, value_set=pa.array(openers, pa.binary()))
+    return np.roll((pc.fill_null(opened, -1).to_numpy() + 1)[which], 1)
 
 
 def seat(customers: np.ndarray, base: np.ndarray, tables: np.ndarray, discount: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -192,49 +200,55 @@ class LanguageModel:
     distinct: int
     #: The probability, without context, that a word comes which no training text has.
     unknown: float
-    openers: dict[bytes, int]
+    #: The words that have a restaurant for their followers; the first has room 1.
+    openers: list[bytes]
     left: np.ndarray
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, n) over all texts, ends included."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], ["word", "n"])
+def _tally(texts: DataFrame, count: Callable[[pa.Array], pa.Table], schema: str) -> DataFrame:
+    """What `count` finds in column `text`, added up within each task. Its last
+    column is the count, n; rows that a task can't hold are passed on early."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+
+        def added() -> pa.Table:
+            *keys, n = held[0].column_names
+            sums = pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([(n, "sum")])
+            return sums.select([*keys, f"{n}_sum"]).rename_columns([*keys, n])
 
-        held: Counter[bytes] = Counter()
         for batch in batches:
-            for text in texts_of(batch["text"]):
-                held.update(tokens(text))
-                if len(held) > HELD:
-                    yield out()
-                    held.clear()
+            for start in range(0, batch.num_rows, ROWS):
+                held.append(count(batch["text"].slice(start, ROWS)))
+                if sum(map(len, held)) > HELD:
+                    held = [added()]
+                    if len(held[0]) > HELD // 2:
+                        yield from held.pop().to_batches()
         if held:
-            yield out()
+            yield from added().to_batches()
 
-    return texts.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(tally, schema)
 
 
-def count_followers(texts: DataFrame, openers: dict[bytes, int]) -> DataFrame:
-    """(word, n, after): how often each word comes, in all and in each room."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out() -> pa.RecordBatch:
-            words, rooms = zip(*held, strict=True)
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(rooms, pa.int32()), pa.array(held.values(), pa.int64())], ["word", "room", "n"])
+def count_words(texts: DataFrame) -> DataFrame:
+    """(word, n) over all texts, ends included."""
+    def count(part: pa.Array) -> pa.Table:
+        word, n = tokens(part)[0].value_counts().flatten()
+        return pa.table({"word": word, "n": n})
+
+    return _tally(texts, count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
-        held: Counter[tuple[bytes, int]] = Counter()
-        for batch in batches:
-            for text in texts_of(batch["text"]):
-                seen = tokens(text)
-                held.update(zip(seen, rooms_of(seen, openers), strict=True))
-                if len(held) > HELD:
-                    yield out()
-                    held.clear()
-        if held:
-            yield out()
+
+def count_followers(texts: DataFrame, openers: list[bytes]) -> DataFrame:
+    """(word, n, after): how often each word comes, in all and in each room."""
+    def count(part: pa.Array) -> pa.Table:
+        coded = tokens(part)[0].dictionary_encode()
+        which = coded.indices.to_numpy().astype(np.int64)
+        rooms = len(openers) + 1
+        pairs, n = np.unique(which * rooms + rooms_of(coded.dictionary, which, openers), return_counts=True)
+        return pa.table({"word": coded.dictionary.take(pa.array(pairs // rooms)), "room": pa.array((pairs % rooms).astype(np.int32)), "n": n})
 
     # Tasks send a pair once for each time they pass on what they hold, so a frequent word is few rows.
-    pairs = texts.select("text").mapInArrow(count, "word binary, room int, n bigint").repartition("word")
+    pairs = _tally(texts, count, "word binary, room int, n bigint").repartition("word")
     pairs = pairs.groupBy("word", "room").agg(F.sum("n").alias("n"))
     return pairs.groupBy("word").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("room", "n"))).alias("after"))
 
@@ -296,7 +310,7 @@ def train(texts: DataFrame, sweeps: int = 2) -> LanguageModel:
         return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.05
 
     frequent = count_words(texts).orderBy(F.desc("n"), "word").limit(OPENERS).collect()
-    openers = {bytes(row["word"]): k for k, row in enumerate(frequent, 1)}
+    openers = [bytes(row["word"]) for row in frequent]
     counted = count_followers(texts, openers).checkpoint()
     singles = [F.count_if(F.size("after") == k) for k in (1, 2)]
     n, distinct, once, twice = counted.agg(F.sum("n"), F.count("*"), *singles).first()
@@ -365,37 +379,40 @@ def score(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_id", te
     sizes, room, share = _pairs(after)
     # Pairs are numbered by word, then room, and so in ascending order.
     pairs = np.repeat(np.arange(len(sizes)), sizes) * len(model.left) + room
-    frequent = spark.sparkContext.broadcast((rows["word"].to_pylist(), rows["n"].to_numpy(), rows["p"].to_numpy(), np.append(pairs, -1), np.append(share, np.float32(0)), model.openers, model.left))
+    frequent = spark.sparkContext.broadcast((rows["word"], rows["n"].to_numpy(), rows["p"].to_numpy(), np.append(pairs, -1), np.append(share, np.float32(0)), model.openers, model.left))
     all_ = model.train_tokens + model.distinct + 1
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts, p, pairs, share, openers, left = frequent.value
-        place = {w: k for k, w in enumerate(words)}
+        place = {w: k for k, w in enumerate(words.to_pylist())}
         base = np.log10((counts + 1) / all_)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                docs: list[tuple] = []
-                rare: list[tuple[list[bytes], np.ndarray]] = []
-                for value in texts_of(part["text"]):
-                    seen = tokens(value)
-                    at, rooms = np.array([place.get(w, -1) for w in seen]), np.array(rooms_of(seen, openers), np.int32)
-                    known, in_room = at[at >= 0], rooms[at >= 0]
-                    pair = known * len(left) + in_room
-                    found = np.searchsorted(pairs[:-1], pair)
-                    own = np.where(pairs[found] == pair, share[found], 0) + left[in_room] * p[known]
-                    docs.append((len(seen), len(known), float(base[known].sum()), float(np.log10(own).sum())))
-                    other = np.flatnonzero(at < 0)
-                    rare.append(([seen[k] for k in other.tolist()], rooms[other]))
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                seen, sizes = tokens(part["text"])
+                coded = seen.dictionary_encode()
+                which = coded.indices.to_numpy()
+                room = rooms_of(coded.dictionary, which, openers)
+                at = np.array([place.get(w, -1) for w in coded.dictionary.to_pylist()])[which]
+                known = np.flatnonzero(at >= 0)
+                word, in_room = at[known], room[known]
+                pair = word * len(left) + in_room
+                found = np.searchsorted(pairs[:-1], pair)
+                sums = np.zeros((3, len(at)))
+                sums[0, known], sums[1, known] = 1, base[word]
+                sums[2, known] = np.log10(np.where(pairs[found] == pair, share[found], 0) + left[in_room] * p[word])
+                n_known, base_score, own = np.add.reduceat(sums, np.cumsum(sizes) - sizes, axis=1)
                 rows = part["row"].to_numpy()
                 # A document's own row has its number as its word; the space keeps it from being one.
-                words = [b" %d" % row for row in rows.tolist()]
-                yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], pa.array(words, pa.binary()), pa.nulls(len(rows), pa.int32()), *map(pa.array, zip(*docs, strict=True))], names)
-                row = pa.array(np.repeat(rows, [len(words) for words, _ in rare]))
-                none = [pa.nulls(len(row), kind) for kind in (pa.int64(), pa.float64(), pa.float64())]
+                numbers = pa.array([b" %d" % row for row in rows.tolist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([
+                    part["row"], part["doc_id"], numbers, pa.nulls(len(rows), pa.int32()),
+                    *map(pa.array, (sizes, n_known.astype(np.int64), base_score, own))], names)
+                rare = np.flatnonzero(at < 0)
+                none = [pa.nulls(len(rare), kind) for kind in (pa.int64(), pa.float64(), pa.float64())]
                 yield pa.RecordBatch.from_arrays([
-                    row, pa.nulls(len(row), pa.int64()), pa.array(chain.from_iterable(words for words, _ in rare), pa.binary()),
-                    pa.array(np.concatenate([rooms for _, rooms in rare])), pa.array(np.ones(len(row), np.int64)), *none], names)
+                    pa.array(np.repeat(rows, sizes)[rare]), pa.nulls(len(rare), pa.int64()), seen.take(pa.array(rare)),
+                    pa.array(room[rare].astype(np.int32)), pa.array(np.ones(len(rare), np.int64)), *none], names)
 
     names = ["row", "doc_id", "word", "room", "times", "known", "base", "own"]
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))

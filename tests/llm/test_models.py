@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -33,14 +34,14 @@ def test_texts_without_letters_have_no_language(spark):
 def test_language_model_counts_and_beats_single_words(spark):
     # Made up: a few frequent words and many rare ones, so that texts hold unknown words.
     ship_package(spark)
-    texts = [" ".join(f"Word{(k * j * 7919) % (5 + j * 40)}" for j in range(1, 40)) for k in range(300)] + [None, "", "the the"]
+    texts = [" ".join(f"Word{(k * j * 7919) % (5 + j * 40)}" for j in range(1, 40)) for k in range(300)] + [None, "", "the the", " \t", "\x0b Word1\x1cWORD2\xa0É \n"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     model = pitman_yor.train(frame.where("doc_id % 3 > 0"))
-    counts = Counter(w for k, t in enumerate(texts) if k % 3 for w in pitman_yor.tokens(t or ""))
+    tokens = [[*re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), b""] for text in texts]
+    counts = Counter(w for k, words in enumerate(tokens) if k % 3 for w in words)
     all_, distinct = sum(counts.values()), len(counts)
     rows = {row.doc_id: row for row in pitman_yor.score(frame, model).collect()}
-    for k, text in enumerate(texts):
-        words = pitman_yor.tokens(text or "")
+    for k, words in enumerate(tokens):
         assert (rows[k].n_tokens, rows[k].n_known) == (len(words), sum(counts[w] > 0 for w in words))
         assert rows[k].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (all_ + distinct + 1)) for w in words))
     assert model.vocabulary.agg(F.sum("p")).first()[0] + model.unknown == pytest.approx(1, abs=1e-3)
