@@ -5,7 +5,7 @@ with these statements over tables registered under their names."""
 from __future__ import annotations
 
 from blotter.functions.predicates import ARREST_LABEL_SQL
-from blotter.functions.calendar import MONTH_BIN_SQL, UPDATE_SORT_KEY_SQL, YEAR_BUCKET_SQL, YEAR_SQL
+from blotter.functions.calendar import EVENT_DATE_SQL, MONTH_BIN_SQL, UPDATE_SORT_KEY_SQL, YEAR_BUCKET_SQL, YEAR_SQL
 from blotter.functions.predicates import NOT_HEADER_SQL
 from blotter.functions.text import CSV_FIELD_SQL, CSV_SPLIT_SQL, MALFORMED_REASON_SQL, PARSE_LONG_SQL
 from blotter.schema import CODE_PREFIXED, DISTRICT_PREFIXED, INCIDENT_FIELDS
@@ -75,6 +75,10 @@ FEED_QUALITY_SUMMARY_SQL = _quality(
     + " AS unbalanced_quotes, " + _n("reason = 'too_few_fields'") + " AS too_few_fields, "
     + _n("reason IS NULL AND NOT is_header") + " AS good", FEED_PARSED)
 ENRICH_INCIDENT_FILES_SQL = "SELECT * FROM " + ENRICHED_FEED
+FEED_LATE_ARRIVALS_SQL = (
+    "SELECT source_file, line_no, received_at, " + EVENT_DATE_SQL.format(c="date_text") + " AS event_date, "
+    + ", ".join(INCIDENT_FIELDS + CODE_PREFIXED + DISTRICT_PREFIXED) + " FROM " + ENRICHED_FEED + " JOIN (SELECT DISTINCT source_file, "
+    "line_no, received_at FROM incident_feed) USING (source_file, line_no) WHERE received_at::DATE > event_date + INTERVAL 1 YEAR")
 FEED_COUNTS_BY_AREA_SQL = "SELECT area_id, count(*) AS n FROM " + ENRICHED_FEED + " GROUP BY 1"
 FEED_ARREST_TALLY_SQL = "SELECT " + ARREST_LABEL_SQL + " AS label, count(*) AS n FROM " + ENRICHED_FEED + " GROUP BY 1"
 FEED_MONTH_BINS_SQL = ("SELECT source_file, line_no, " + MONTH_BIN_SQL.format(c="date_text") + " AS month_bin FROM "

@@ -21,6 +21,7 @@ from blotter.schema import FEED_SCHEMA, FILE_ENRICHED_COLUMNS
 from blotter.sources import split_incident_lines
 
 FEED_KEEP = ("source_file", "line_no")
+LATE_COLUMNS = [*FEED_KEEP, "received_at", "event_date", *FILE_ENRICHED_COLUMNS[len(FEED_KEEP):]]
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -38,6 +39,13 @@ def enrich_stream(lines: DataFrame, offence_codes: DataFrame, districts: DataFra
     return enrich(good, offence_codes, districts).select(*FILE_ENRICHED_COLUMNS), rejects
 
 
+def late_arrivals(enriched: DataFrame) -> DataFrame:
+    """Rows that arrived more than a year after their event date; for 29
+    February the year ends on 28 February."""
+    dated = enriched.withColumn("event_date", event_date())
+    return dated.where(F.to_date("received_at") > F.add_months("event_date", 12)).select(*LATE_COLUMNS)
+
+
 def _run(writer, available_now: bool, timeout_s: float | None):
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
@@ -52,16 +60,21 @@ def stream_enrich_feed(spark: SparkSession, source_dir: str, offence_codes: Data
                        out_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
                        available_now: bool = True, timeout_s: float | None = None):
     """Enrich feed lines as they arrive. Each micro-batch writes its enriched
-    rows to `out_dir/enriched/batch=<id>` and its malformed lines to
+    rows to `out_dir/enriched/batch=<id>`, those of them that arrived over a
+    year late also to `out_dir/late/batch=<id>`, and its malformed lines to
     `out_dir/quarantine/batch=<id>`, overwriting on replay, so a batch
     re-run after a stop replaces its own partial output. No watermark: late
     event dates are kept."""
     lines = read_feed_stream(spark, source_dir, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        enriched, rejects = enrich_stream(batch, offence_codes, districts)
-        enriched.write.mode("overwrite").parquet(f"{out_dir}/enriched/batch={batch_id}")
-        rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        good, rejects = split_incident_lines(batch, FEED_KEEP + ("received_at",))
+        enriched = enrich(good, offence_codes, districts).select(*FILE_ENRICHED_COLUMNS, "received_at")
+        written = f"{out_dir}/enriched/batch={batch_id}"
+        enriched.write.mode("overwrite").parquet(written)
+        late = late_arrivals(batch.sparkSession.read.schema(enriched.schema).parquet(written))
+        late.write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
+        rejects.drop("received_at").write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now, timeout_s)
@@ -71,6 +84,10 @@ def read_stream_enriched(spark: SparkSession, out_dir: str, schema) -> DataFrame
     return spark.read.schema(schema).parquet(f"{out_dir}/enriched").select(*FILE_ENRICHED_COLUMNS)
 
 
+def read_late_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/late").select(*LATE_COLUMNS)
+
+
 def running_counts(spark: SparkSession, source_dir: str, offence_codes: DataFrame, districts: DataFrame,
                    key, key_name: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
                    available_now: bool = True, timeout_s: float | None = None):

@@ -6,7 +6,7 @@ import pytest
 
 from blotter.plans import enriched as E, enriched_text as ET, feed as FD, incidents as I, joins as J
 from blotter.plans import reports as R
-from blotter.plans import incremental as INC, lookups as L, quality as Q, splits as S, text_sql as TS
+from blotter.plans import history as H, incremental as INC, lookups as L, quality as Q, splits as S, text_sql as TS
 from tests.conftest import as_bag
 
 CASES = [
@@ -53,6 +53,7 @@ CASES = [
     (L.unmatched_keys_report, L.UNMATCHED_KEYS_REPORT_SQL),
     (L.duplicate_lookup_keys_report, L.DUPLICATE_LOOKUP_KEYS_REPORT_SQL),
     (Q.latest_incident_versions, Q.LATEST_INCIDENT_VERSIONS_SQL),
+    (H.incident_version_history, H.INCIDENT_VERSION_HISTORY_SQL),
     (Q.repeated_incident_rows, Q.REPEATED_INCIDENT_ROWS_SQL),
     (FD.dedupe_resent_feed_lines, FD.DEDUPE_RESENT_FEED_LINES_SQL),
     (S.sink_joined_text, S.SINK_JOINED_TEXT_SQL),
