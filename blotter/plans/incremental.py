@@ -1,16 +1,16 @@
 """Incremental enrichment of feed files, exactly once across stops.
 
-State lives in one folder:
+Feed files arrive in a landing folder, one subfolder `source_file=<name>`
+each. State lives in another folder:
 
 - `batches/batch=<id>/` enriched rows of one run, and
   `quarantine/batch=<id>/` its malformed lines;
-- `ledger/batch=<id>/` the source files that run completed, written last.
+- `ledger/batch=<id>/` the subfolders that run completed, written last.
 
-A run plans the files no committed batch holds, writes their enriched
-rows and rejects under a new batch id, and commits by publishing the
-ledger entry for that batch. Readers take only batches with a ledger
-entry, so a run stopped at any point adds nothing, and its files are
-planned again, whole, by the next run. Committed files are never re-read.
+A run lists the landing folder, reads only subfolders that no ledger entry
+names, writes their rows under a new batch id and publishes its ledger entry.
+Readers take only batches with a ledger entry, so a run stopped at any point
+adds nothing, and the next run does its files again, whole.
 """
 
 from __future__ import annotations
@@ -21,50 +21,48 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 
 from blotter import storage
 from blotter.plans.feed import enriched_feed
-from blotter.schema import FILE_ENRICHED_COLUMNS
-from blotter.sources import Tables
+from blotter.schema import FEED_SCHEMA
 
-LEDGER_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
+LEDGER_SCHEMA = T.StructType([T.StructField("folder", T.StringType())])
 
 
-class StopBeforeCommit(RuntimeError):
-    """Raised when a run is told to stop after writing, before committing."""
+def land_feed(feed: DataFrame, landing_dir: str) -> None:
+    """Add feed lines to the landing folder, each file in its own subfolder."""
+    feed.hint("rebalance", "source_file").write.mode("append").partitionBy("source_file").parquet(landing_dir)
 
 
 def committed_batches(spark: SparkSession, state_dir: str) -> list[str]:
-    """Batch ids with a ledger entry (a handful per run, never per row)."""
+    """Batch ids with a ledger entry (one per run, never per row)."""
     return [name.split("=", 1)[1] for name in storage.list_children(spark, f"{state_dir}/ledger")
             if name.startswith("batch=")]
 
 
-def completed_files(spark: SparkSession, state_dir: str) -> DataFrame:
+def completed_folders(spark: SparkSession, state_dir: str) -> set[str]:
+    """Names of the subfolders done: as many as a listing of them holds."""
     batches = committed_batches(spark, state_dir)
     if not batches:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{state_dir}/ledger/batch={b}" for b in batches])
-
-
-def run_increment(spark: SparkSession, feed: DataFrame, offence_codes: DataFrame, districts: DataFrame,
-                  state_dir: str, max_files: int | None = None, stop_before_commit: bool = False) -> int:
-    """Enrich the feed files not yet completed (at most `max_files`, in
-    file-name order) and commit them. Returns the number of files committed."""
-    batch = uuid.uuid4().hex[:16]
-    pending = feed.select("source_file").distinct().join(completed_files(spark, state_dir), "source_file", "left_anti")
-    if max_files is not None:
-        pending = pending.orderBy("source_file").limit(max_files)
-    plan_path = f"{state_dir}/plans/batch={batch}"
-    pending.write.mode("errorifexists").parquet(plan_path)
-    planned = spark.read.schema(LEDGER_SCHEMA).parquet(plan_path)
-    if planned.limit(1).count() == 0:
+        return set()
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{state_dir}/ledger/batch={b}" for b in batches])
+    return {row["folder"] for row in ledger.collect()}
+
+
+def run_increment(spark: SparkSession, landing_dir: str, offence_codes: DataFrame, districts: DataFrame,
+                  state_dir: str) -> int:
+    """Enrich the landed files not yet completed and commit them. Returns how
+    many there were."""
+    landed = [name for name in storage.list_children(spark, landing_dir) if name.startswith("source_file=")]
+    done = completed_folders(spark, state_dir)
+    pending = [name for name in landed if name not in done]
+    if not pending:
         return 0
-    todo = feed.join(planned, "source_file", "left_semi")
-    enriched, rejects = enriched_feed(todo, offence_codes, districts)
+    batch = uuid.uuid4().hex[:16]
+    feed = spark.read.schema(FEED_SCHEMA).option("basePath", landing_dir).parquet(*[f"{landing_dir}/{name}" for name in pending])
+    enriched, rejects = enriched_feed(feed, offence_codes, districts)
     enriched.write.mode("errorifexists").parquet(f"{state_dir}/batches/batch={batch}")
     rejects.write.mode("errorifexists").parquet(f"{state_dir}/quarantine/batch={batch}")
-    if stop_before_commit:
-        raise StopBeforeCommit(f"batch {batch} written, not committed")
-    storage.publish(spark, lambda path: planned.write.parquet(path), f"{state_dir}/ledger/batch={batch}")
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{state_dir}/ledger/batch={batch}").count()
+    entry = spark.createDataFrame([(name,) for name in pending], LEDGER_SCHEMA)
+    storage.publish(spark, entry.write.parquet, f"{state_dir}/ledger/batch={batch}")
+    return len(pending)
 
 
 def accumulated_output(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
@@ -76,23 +74,6 @@ def accumulated_output(spark: SparkSession, state_dir: str, schema: T.StructType
 
 
 def accumulated_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Malformed lines of every committed batch, of which there must be one."""
     batches = committed_batches(spark, state_dir)
     return spark.read.parquet(*[f"{state_dir}/quarantine/batch={b}" for b in batches])
-
-
-def incremental_enrich_new_files(spark: SparkSession, data_dir: str, first_files: int = 25) -> DataFrame:
-    """Enrich feed files in increments: a first run over `first_files`
-    files, a run stopped before its commit, then a run over the rest.
-    Returns the accumulated output, equal to one full enrichment."""
-    t = Tables(spark, data_dir)
-    feed, codes, districts = t.incident_feed(), t.offence_codes(), t.districts()
-    state_dir = storage.run_folder(spark, "incremental_enrich")
-    schema = enriched_feed(feed, codes, districts)[0].select(*FILE_ENRICHED_COLUMNS).schema
-    run_increment(spark, feed, codes, districts, state_dir, max_files=first_files)
-    try:
-        run_increment(spark, feed, codes, districts, state_dir, max_files=first_files, stop_before_commit=True)
-    except StopBeforeCommit:
-        pass
-    while run_increment(spark, feed, codes, districts, state_dir):
-        pass
-    return accumulated_output(spark, state_dir, schema)

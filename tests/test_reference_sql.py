@@ -6,7 +6,7 @@ import pytest
 
 from blotter.plans import enriched as E, enriched_text as ET, feed as FD, incidents as I, joins as J
 from blotter.plans import reports as R
-from blotter.plans import history as H, incremental as INC, lookups as L, quality as Q, splits as S, text_sql as TS
+from blotter.plans import history as H, lookups as L, quality as Q, splits as S, text_sql as TS
 from tests.conftest import as_bag
 
 CASES = [
@@ -67,7 +67,6 @@ CASES = [
     (FD.filter_malformed_rows, TS.FILTER_MALFORMED_ROWS_SQL),
     (FD.feed_quality_summary, TS.FEED_QUALITY_SUMMARY_SQL),
     (FD.enrich_incident_files, TS.ENRICH_INCIDENT_FILES_SQL),
-    (INC.incremental_enrich_new_files, TS.ENRICH_INCIDENT_FILES_SQL),
     (ET.scan_joined_text, TS.SCAN_JOINED_TEXT_SQL),
     (ET.enriched_text_quality_summary, TS.ENRICHED_TEXT_QUALITY_SUMMARY_SQL),
     (ET.count_locations_from_enriched, TS.COUNT_LOCATIONS_FROM_ENRICHED_SQL),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,16 +122,28 @@ def test_enrich_incident_files_writes_text_and_quarantine(spark, odd_dir, fresh_
     assert text + spark.read.parquet(f"{out}/refused").count() == got.count()
 
 
-def test_incremental_enrichment_equals_one_full_run(spark, odd_dir, fresh_dir):
+def test_incremental_enrichment_equals_one_full_run(spark, odd_dir, fresh_dir, monkeypatch):
     t = Tables(spark, odd_dir)
     feed, codes, dists = t.incident_feed(), t.offence_codes(), t.districts()
-    state = f"{fresh_dir}/inc"
-    INC.run_increment(spark, feed, codes, dists, state, max_files=3)
-    with pytest.raises(INC.StopBeforeCommit):
-        INC.run_increment(spark, feed, codes, dists, state, max_files=4, stop_before_commit=True)
-    while INC.run_increment(spark, feed, codes, dists, state, max_files=5):
-        pass
-    assert INC.run_increment(spark, feed, codes, dists, state) == 0
+    landing, state = f"{fresh_dir}/landing", f"{fresh_dir}/state"
+    first = feed.agg(F.min("source_file")).first()[0]
+    INC.land_feed(feed.where(F.col("source_file") == first), landing)
+    assert INC.run_increment(spark, landing, codes, dists, state) == 1
+    # A file that is done is not read again, so it may as well be damaged.
+    for part in Path(landing).glob("source_file=*/*.parquet"):
+        part.with_name(f".{part.name}.crc").unlink(missing_ok=True)
+        part.write_bytes(b"no longer Parquet")
+    INC.land_feed(feed.where(F.col("source_file") != first), landing)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            INC.run_increment(spark, landing, codes, dists, state)
+    assert INC.run_increment(spark, landing, codes, dists, state) == feed.select("source_file").distinct().count() - 1
+    assert INC.run_increment(spark, landing, codes, dists, state) == 0
     schema = FD.enriched_feed(feed, codes, dists)[0].schema
     got = INC.accumulated_output(spark, state, schema).select(*FILE_ENRICHED_COLUMNS)
     assert as_bag(got.collect()) == enriched_brute(spark, odd_dir)
