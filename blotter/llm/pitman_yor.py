@@ -1,15 +1,15 @@
 """A hierarchical Pitman-Yor language model.
 
-Words sit in the restaurant of the word before them. Each frequent word has one
-for its followers; all other words share one. A word that opens a table there
-sends a customer on to the parent of all these, where words sit without
-context. One that opens a table there is spelled, byte by byte, by a second
+Words sit in the restaurant of the word before them: every word of the training
+texts has one for its followers. A word that opens a table there sends a customer
+on to the parent of all these, where words sit without context. One that opens a table there is spelled, byte by byte, by a second
 model: a restaurant for each context of up to three preceding bytes, which
 sends customers on to that of the shorter context, so contexts that end alike
 share a parent. Seatings are sampled by Gibbs sweeps, and predictive
 probabilities are averaged over the samples.
 
-Counting words, seating them and scoring texts are Spark jobs over all data.
+Counting words, seating them and scoring texts are Spark jobs over all data, and
+pairs of neighbouring words are joined, as they grow with the corpus.
 The spelling model has CONTEXTS x SYMBOLS numbers at most, whatever the corpus,
 so it can be sent to every task; its chains run as tasks side by side.
 """
@@ -24,9 +24,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from blotter.llm.columns import ROWS
+from blotter.storage import run_folder
 
 #: Preceding bytes count by their low five bits, which tell all letters apart.
 CLASSES, LENGTH = 32, 3
@@ -35,10 +36,8 @@ CONTEXTS = CLASSES**LENGTH
 SYMBOLS = 257
 CONCENTRATION, SPELLING_DISCOUNT = 1.0, 0.5
 CHAINS, BURN_IN, SAMPLES = 4, 4, 4
-#: Words that have a restaurant for their followers: the most frequent ones.
-OPENERS = 63
-#: At most so many pairs of a word and the restaurant it sits in are sent to every task: those of the most frequent words. Others are joined.
-FREQUENT = 1_000_000
+#: At most so many words, and so many pairs of neighbours, are sent to every task to save joins: the most frequent ones. Others are joined.
+FREQUENT, FREQUENT_PAIRS = 300_000, 1_000_000
 #: Rows of counts that a counting task holds before it passes them on.
 HELD = 1_000_000
 
@@ -54,13 +53,6 @@ def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.flatten().cast(pa.binary()), words.value_lengths().to_numpy().astype(np.int64)
 
 
-def rooms_of(distinct: pa.Array, which: np.ndarray, openers: list[bytes]) -> np.ndarray:
-    """The restaurant of each token, `distinct[which]`: that of the token before
-    it. A text begins as if after another's end, which is also the last token."""
-    opened = pc.index_in(distinct, value_set=pa.array(openers, pa.binary()))
-    return np.roll((pc.fill_null(opened, -1).to_numpy() + 1)[which], 1)
-
-
 def seat(customers: np.ndarray, base: np.ndarray, tables: np.ndarray, discount: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Tables that each dish's customers open when they come in one after the
     other, and the seating's weight (logarithm) for `accept`.
@@ -155,11 +147,10 @@ def spelled(words: list[bytes], spelling: tuple[np.ndarray, np.ndarray]) -> np.n
 
 @dataclass
 class Seating:
-    """What the restaurants of words hold in all: for each word's followers
-    customers and tables, and in their parent, whose customers are those tables."""
+    """What the restaurants hold in all: tables of the words' followers, which
+    are the customers of their parent, and the parent's tables."""
 
-    customers: np.ndarray
-    tables: np.ndarray
+    tables: float
     parent_tables: float
     discount: float
     parent_discount: float
@@ -170,39 +161,43 @@ def settle(customers: np.ndarray, base: np.ndarray, tables: np.ndarray, discount
     return accept(seat(customers, base, tables, discount, rng), old, rng)[0]
 
 
-def seat_words(words: list[bytes], sizes: np.ndarray, room: np.ndarray, counts: np.ndarray, base: np.ndarray, all_: Seating, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Gibbs sweeps without end. Each gives the tables of every pair of a word
-    and a room, and those of every word in the parent.
+def seat_words(rows: pa.RecordBatch, base: np.ndarray, all_: Seating, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Gibbs sweeps without end. Each gives the tables of every word in all
+    restaurants of followers, and those in the parent.
 
-    sizes: pairs of each word; room and counts: of each pair; base: how likely
-    each word is spelled. The draws depend on the words alone, so a task that
-    runs again gives the same."""
-    rng = np.random.default_rng([seed, len(words), *words[0][:8], *words[-1][:8]])
-    begins, own = np.cumsum(sizes) - sizes, np.ones(len(words), np.int64)
-    customers, parent_tables = sizes, np.full(len(words), all_.parent_tables)
+    A word has one table where it came once, so only its other pairs are drawn.
+    base: how likely each word is spelled. The draws depend on the words alone,
+    so a task that runs again gives the same."""
+    pairs, sizes = rows["again"].flatten(), rows["again"].value_lengths().to_numpy()
+    counts, followers = (values.to_numpy() for values in pairs.flatten())
+    first, last = rows["word"][0].as_py(), rows["word"][-1].as_py()
+    rng = np.random.default_rng([seed, len(rows), *first[:8], *last[:8]])
+    rooms, of = rows["rooms"].to_numpy(), np.repeat(np.arange(len(rows)), sizes)
+    customers, own, parent_tables = rooms, np.ones(len(rows), np.int64), np.full(len(rows), all_.parent_tables)
     while True:
         p = customers - all_.parent_discount * own + (CONCENTRATION + all_.parent_discount * all_.parent_tables) * base
-        tables = settle(counts, np.repeat(p / (CONCENTRATION + all_.tables.sum()), sizes), all_.tables[room], all_.discount, rng)
-        customers = np.add.reduceat(tables, begins)
+        tables = settle(counts, p[of] / (CONCENTRATION + all_.tables), followers, all_.discount, rng)
+        customers = rooms + np.bincount(of, tables - 1, len(rows)).astype(np.int64)
         own = settle(customers, base, parent_tables, all_.parent_discount, rng)
-        yield tables, own
+        yield customers, own
 
 
 @dataclass
 class LanguageModel:
     """vocabulary: word, n (in training texts), p (its probability without
-    context) and after (rooms where it has a share of its own, and that share).
+    context) and left (what its followers leave to words without context).
+    pairs: room (the word before), word, n, share and gain.
 
-    In room r a word has the probability share + left[r] * p."""
+    After word r, a word has the probability share + left of r * p, which is
+    10^gain times as much as without the share. After a word that no training
+    text has, it has p."""
 
     vocabulary: DataFrame
+    pairs: DataFrame
     train_tokens: int
     distinct: int
     #: The probability, without context, that a word comes which no training text has.
     unknown: float
-    #: The words that have a restaurant for their followers; the first has room 1.
-    openers: list[bytes]
-    left: np.ndarray
 
 
 def _tally(texts: DataFrame, count: Callable[[pa.Array], pa.Table], schema: str) -> DataFrame:
@@ -229,62 +224,46 @@ def _tally(texts: DataFrame, count: Callable[[pa.Array], pa.Table], schema: str)
     return texts.select("text").mapInArrow(tally, schema)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, n) over all texts, ends included."""
-    def count(part: pa.Array) -> pa.Table:
-        word, n = tokens(part)[0].value_counts().flatten()
-        return pa.table({"word": word, "n": n})
-
-    return _tally(texts, count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def count_followers(texts: DataFrame, openers: list[bytes]) -> DataFrame:
-    """(word, n, after): how often each word comes, in all and in each room."""
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """(room, word, n, customers, followers): how often each word comes after
+    each other one, and the words and distinct words that come after that one.
+    A text begins as if after another's end."""
     def count(part: pa.Array) -> pa.Table:
         coded = tokens(part)[0].dictionary_encode()
-        which = coded.indices.to_numpy().astype(np.int64)
-        rooms = len(openers) + 1
-        pairs, n = np.unique(which * rooms + rooms_of(coded.dictionary, which, openers), return_counts=True)
-        return pa.table({"word": coded.dictionary.take(pa.array(pairs // rooms)), "room": pa.array((pairs % rooms).astype(np.int32)), "n": n})
-
-    # Tasks send a pair once for each time they pass on what they hold, so a frequent word is few rows.
-    pairs = _tally(texts, count, "word binary, room int, n bigint").repartition("word")
-    pairs = pairs.groupBy("word", "room").agg(F.sum("n").alias("n"))
-    return pairs.groupBy("word").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("room", "n"))).alias("after"))
+        which, distinct = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+        pairs, n = np.unique(np.roll(which, 1) * distinct + which, return_counts=True)
+        return pa.table({"room": coded.dictionary.take(pa.array(pairs // distinct)), "word": coded.dictionary.take(pa.array(pairs % distinct)), "n": n})
 
-
-def _pairs(after: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How many rooms each word has, and the room and value of each pair."""
-    room, value = after.flatten().flatten()
-    return after.value_lengths().to_numpy().astype(np.int64), room.to_numpy(), value.to_numpy()
+    pairs = _tally(texts, count, "room binary, word binary, n bigint").repartition("room").groupBy("room", "word").agg(F.sum("n").alias("n"))
+    room = Window.partitionBy("room")
+    return pairs.withColumns({"customers": F.sum("n").over(room), "followers": F.count("*").over(room)})
 
 
 def _spelling_counts(vocabulary: DataFrame, spelling: Broadcast | None, all_: Seating, seed: int) -> tuple[np.ndarray, np.ndarray, Seating]:
     """How often each context and symbol is spelled, once for each table of a
     word in the parent, and the new seating. At most CONTEXTS x SYMBOLS rows,
-    and one for each restaurant of words."""
+    and two for the tables."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, held = np.zeros(CONTEXTS * SYMBOLS, np.int32), np.zeros(len(all_.tables) + 1, np.int64)
+        sums, held = np.zeros(CONTEXTS * SYMBOLS, np.int32), np.zeros(2, np.int64)
         for batch in batches:
             words = batch["word"].to_pylist()
             if not words:
                 continue
-            sizes, room, counts = _pairs(batch["after"])
-            tables, opened = np.ones(len(room), np.int64), np.ones(len(words), np.int64)
+            tables, opened = batch["rooms"].to_numpy(), np.ones(len(words), np.int64)
             if spelling is not None:
-                tables, opened = next(seat_words(words, sizes, room, counts, spelled(words, spelling.value), all_, seed))
+                tables, opened = next(seat_words(batch, spelled(words, spelling.value), all_, seed))
             keys, begins = spell(words)
             found, where = np.unique(keys, return_inverse=True)
             sums[found] += np.bincount(where, np.repeat(opened, np.diff(np.append(begins, len(keys))))).astype(np.int32)
-            held += np.append(np.bincount(room, tables, len(all_.tables)).astype(np.int64), opened.sum())
+            held += tables.sum(), opened.sum()
         found = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(found, np.arange(-len(held), 0))), pa.array(np.append(sums[found], held).astype(np.int64))], ["key", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(found, [-2, -1])), pa.array(np.append(sums[found], held).astype(np.int64))], ["key", "n"])
 
     rows = vocabulary.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     keys, counts = rows["key"].to_numpy(), rows["n"].to_numpy()
     order = np.argsort(keys)
-    keys, counts, rooms = keys[order], counts[order], len(all_.tables)
-    return keys[rooms + 1:], counts[rooms + 1:], replace(all_, tables=counts[:rooms], parent_tables=float(counts[rooms]))
+    keys, counts = keys[order], counts[order]
+    return keys[2:], counts[2:], replace(all_, tables=float(counts[0]), parent_tables=float(counts[1]))
 
 
 def _sample_chains(spark: SparkSession, keys: np.ndarray, counts: np.ndarray, seed: int) -> Broadcast:
@@ -302,26 +281,46 @@ def _sample_chains(spark: SparkSession, keys: np.ndarray, counts: np.ndarray, se
     return spark.sparkContext.broadcast((keys, np.log(np.mean([np.frombuffer(row["p"]) for row in rows], axis=0))))
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _shares(pairs: DataFrame, vocabulary: DataFrame, discount: float) -> DataFrame:
+    """(room, word, n, share, gain, left) of each pair."""
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                n, p, followers = (np.tile(batch[name].to_numpy(), SAMPLES) for name in ("n", "p", "followers"))
+                rng = np.random.default_rng([len(batch), *batch["word"][0].as_py()[:8], *batch["room"][0].as_py()[:8]])
+                tables = settle(n, p, followers, discount, rng).reshape(SAMPLES, -1).mean(axis=0)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)], [*batch.schema.names, "tables"])
+
+    met = [pairs.where(which).join(vocabulary.select("word", "p"), "word").select("room", "word", "n", "customers", "followers", "p") for which in ("n = 1", "n > 1")]
+    drawn = met[1].mapInArrow(draw, "room binary, word binary, n bigint, customers bigint, followers bigint, p double, tables double")
+    seated = met[0].withColumn("tables", F.lit(1.0)).unionByName(drawn)
+    shared = seated.withColumn("share", (F.col("n") - discount * F.col("tables")) / (CONCENTRATION + F.col("customers")))
+    left = shared.withColumn("left", 1 - F.sum("share").over(Window.partitionBy("room")))
+    return left.select("room", "word", "n", "share", F.log10(1 + F.col("share") / (F.col("left") * F.col("p"))).alias("gain"), "left")
+
+
 def train(texts: DataFrame, sweeps: int = 2) -> LanguageModel:
     """Learn from column `text`. Null and empty texts are one end token each.
 
-    What all known words leave of the probability is an unknown word's."""
+    While words are seated, a restaurant counts with one table for each of its
+    followers. What all known words leave of the probability is an unknown word's."""
     def discount(once: int, twice: int) -> float:
         return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.05
 
-    frequent = count_words(texts).orderBy(F.desc("n"), "word").limit(OPENERS).collect()
-    openers = [bytes(row["word"]) for row in frequent]
-    counted = count_followers(texts, openers).checkpoint()
-    singles = [F.count_if(F.size("after") == k) for k in (1, 2)]
-    n, distinct, once, twice = counted.agg(F.sum("n"), F.count("*"), *singles).first()
-    n = n or 0
+    out = run_folder(texts.sparkSession, "language_model")
+    pairs = _stored(count_pairs(texts), f"{out}/counts")
+    again = F.collect_list(F.when(F.col("n") > 1, F.struct("n", "followers")))
+    counted = _stored(pairs.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("rooms"), again.alias("again")), f"{out}/words")
+    n, distinct, *few = counted.agg(F.sum("n"), F.count("*"), *(F.count_if(F.col("rooms") == k) for k in (1, 2))).first()
     if not n:
-        return LanguageModel(counted.select("word", "n", F.lit(0.0).alias("p"), F.expr("cast(array() as array<struct<room:int,share:float>>)").alias("after")), 0, 0, 1.0, openers, np.ones(1))
-    rooms = counted.select(F.explode("after").alias("pair")).select("pair.*").groupBy("room").agg(
-        F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
-    customers = np.zeros(len(openers) + 1, np.int64)
-    customers[[row["room"] for row in rooms]] = [row["n"] for row in rooms]
-    all_ = Seating(customers, np.zeros_like(customers), 0.0, discount(sum(r["once"] for r in rooms), sum(r["twice"] for r in rooms)), discount(once, twice))
+        nothing = {"p": F.lit(0.0), "left": F.lit(1.0)}
+        return LanguageModel(counted.select("word", "n").withColumns(nothing), pairs.select("room", "word", "n", F.lit(0.0).alias("share"), F.lit(0.0).alias("gain")), 0, 0, 1.0)
+    all_ = Seating(0.0, 0.0, discount(*pairs.agg(*(F.count_if(F.col("n") == k) for k in (1, 2))).first()), discount(*few))
     spelling = None
     for sweep in range(sweeps):
         keys, counts, all_ = _spelling_counts(counted, spelling, all_, sweep)
@@ -329,36 +328,29 @@ def train(texts: DataFrame, sweeps: int = 2) -> LanguageModel:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch["word"].to_pylist()
-            if words:
-                sizes, room, counts = _pairs(batch["after"])
-                base = spelled(words, spelling.value)
-                drawn = list(islice(seat_words(words, sizes, room, counts, base, all_, sweeps), 1, SAMPLES + 1))
-                tables, own = (np.mean(d, axis=0) for d in zip(*drawn, strict=True))
-                ends = np.cumsum([0, *sizes])
-                share = (counts - all_.discount * tables) / (CONCENTRATION + all_.customers[room])
-                after = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(room, pa.int32()), pa.array(share, pa.float32())], ["room", "share"]))
-                came = np.add.reduceat(tables, ends[:-1])
-                yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], after, pa.array(came), pa.array(came - all_.parent_discount * own), pa.array(base)], ["word", "n", "after", "came", "own", "base"])
-
-    weighed = counted.mapInArrow(weigh, "word binary, n bigint, after array<struct<room:int,share:float>>, came double, own double, base double").checkpoint()
+            if len(batch):
+                base = spelled(batch["word"].to_pylist(), spelling.value)
+                drawn = islice(seat_words(batch, base, all_, sweeps), 1, SAMPLES + 1)
+                came, own = (np.mean(d, axis=0) for d in zip(*drawn, strict=True))
+                yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(came), pa.array(came - all_.parent_discount * own), pa.array(base)], ["word", "n", "came", "own", "base"])
+
+    weighed = _stored(counted.mapInArrow(weigh, "word binary, n bigint, came double, own double, base double"), f"{out}/weighed")
     came, own, base = weighed.agg(F.sum("came"), F.sum("own"), F.sum("base")).first()
     new_word = (CONCENTRATION + came - own) / (CONCENTRATION + came)
-    p = F.col("own") / (CONCENTRATION + came) + new_word * F.col("base")
-    left = np.ones(len(customers))
-    for row in weighed.select(F.explode("after").alias("pair")).groupBy("pair.room").agg(F.sum("pair.share").alias("share")).collect():
-        left[row["room"]] -= row["share"]
-    return LanguageModel(weighed.select("word", "n", p.alias("p"), "after"), n, distinct, max(new_word * (1 - base), 1 / (n + distinct + 1)), openers, left)
-
-
-def least_count(vocabulary: DataFrame, most: int) -> float:
-    """A count such that the words that reach it have at most `most` pairs.
-    Words are tallied in steps of a sixteenth of a doubling, so a few hundred
-    rows decide, however many words there are."""
-    steps = vocabulary.groupBy(F.floor(16 * F.log2("n")).alias("step")).agg(F.sum(F.size("after")).alias("pairs")).orderBy(F.desc("step")).collect()
+    vocabulary = weighed.select("word", "n", (F.col("own") / (CONCENTRATION + came) + new_word * F.col("base")).alias("p"))
+    shares = _stored(_shares(pairs, vocabulary, all_.discount), f"{out}/pairs")
+    left = shares.groupBy(F.col("room").alias("word")).agg(F.first("left").alias("left"))
+    vocabulary = _stored(vocabulary.join(left, "word"), f"{out}/vocabulary")
+    return LanguageModel(vocabulary, shares.drop("left"), n, distinct, max(new_word * (1 - base), 1 / (n + distinct + 1)))
+
+
+def least_count(counted: DataFrame, most: int) -> float:
+    """A count such that at most `most` rows reach it. Rows are tallied in steps
+    of a sixteenth of a doubling, so a few hundred decide, however many there are."""
+    steps = counted.groupBy(F.floor(16 * F.log2("n")).alias("step")).count().orderBy(F.desc("step")).collect()
     reached, least = 0, float("inf")
     for step in steps:
-        reached += step["pairs"]
+        reached += step["count"]
         if reached > most:
             break
         least = 2 ** (step["step"] / 16) * (1 - 1e-9)
@@ -371,60 +363,65 @@ def score(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_id", te
     probability. Both take an unknown word as one event, `some other word`.
     Null and empty texts have their end token only.
 
-    Frequent words are looked up where the text is; each text's other words
-    are joined with the vocabulary."""
+    A token's score is the sum of three logarithms: its word's p, what the word
+    before leaves, and the pair's gain. Frequent words and pairs are looked up
+    where the text is; all others are joined, each under a key of its own."""
     spark = documents.sparkSession
-    rows = model.vocabulary.where(F.col("n") >= least_count(model.vocabulary, FREQUENT)).toArrow().combine_chunks()
-    after = pa.concat_arrays(rows["after"].chunks) if len(rows) else pa.array([], rows["after"].type)
-    sizes, room, share = _pairs(after)
-    # Pairs are numbered by word, then room, and so in ascending order.
-    pairs = np.repeat(np.arange(len(sizes)), sizes) * len(model.left) + room
-    frequent = spark.sparkContext.broadcast((rows["word"], rows["n"].to_numpy(), rows["p"].to_numpy(), np.append(pairs, -1), np.append(share, np.float32(0)), model.openers, model.left))
+    least = least_count(model.vocabulary, FREQUENT)
+    rows = model.vocabulary.where(F.col("n") >= least).toArrow().combine_chunks()
+    words = pa.array(rows["word"].to_pylist(), pa.binary())
+    # A pair comes no more often than its words, so both have their places.
+    often = model.pairs.where(F.col("n") >= max(least, least_count(model.pairs, FREQUENT_PAIRS))).select("room", "word", "gain").toArrow()
+    room, word = (pc.index_in(often[name], value_set=words).to_numpy().astype(np.int64) for name in ("room", "word"))
+    order = np.argsort(room * len(words) + word)
     all_ = model.train_tokens + model.distinct + 1
+    frequent = spark.sparkContext.broadcast((
+        words, np.log10((rows["n"].to_numpy() + 1) / all_), np.log10(rows["p"].to_numpy()), np.log10(rows["left"].to_numpy()),
+        np.append((room * len(words) + word)[order], -1), np.append(often["gain"].to_numpy()[order], 0)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, p, pairs, share, openers, left = frequent.value
+        words, base, p, left, pairs, gain = frequent.value
         place = {w: k for k, w in enumerate(words.to_pylist())}
-        base = np.log10((counts + 1) / all_)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
                 seen, sizes = tokens(part["text"])
                 coded = seen.dictionary_encode()
-                which = coded.indices.to_numpy()
-                room = rooms_of(coded.dictionary, which, openers)
-                at = np.array([place.get(w, -1) for w in coded.dictionary.to_pylist()])[which]
-                known = np.flatnonzero(at >= 0)
-                word, in_room = at[known], room[known]
-                pair = word * len(left) + in_room
+                at = np.array([place.get(w, -1) for w in coded.dictionary.to_pylist()], np.int64)[coded.indices.to_numpy()]
+                # The last token is an end, as is the one before a text's first.
+                before, room = seen.take(pa.array(np.roll(np.arange(len(at)), 1))), np.roll(at, 1)
+                pair = np.where((at >= 0) & (room >= 0), room * len(words) + at, -2)
                 found = np.searchsorted(pairs[:-1], pair)
+                met, known, opened = pairs[found] == pair, at >= 0, room >= 0
                 sums = np.zeros((3, len(at)))
-                sums[0, known], sums[1, known] = 1, base[word]
-                sums[2, known] = np.log10(np.where(pairs[found] == pair, share[found], 0) + left[in_room] * p[word])
+                sums[0, known], sums[1, known], sums[2, known] = 1, base[at[known]], p[at[known]]
+                sums[2, opened] += left[room[opened]]
+                sums[2, met] += gain[found[met]]
                 n_known, base_score, own = np.add.reduceat(sums, np.cumsum(sizes) - sizes, axis=1)
                 rows = part["row"].to_numpy()
-                # A document's own row has its number as its word; the space keeps it from being one.
-                numbers = pa.array([b" %d" % row for row in rows.tolist()], pa.binary())
-                yield pa.RecordBatch.from_arrays([
-                    part["row"], part["doc_id"], numbers, pa.nulls(len(rows), pa.int32()),
-                    *map(pa.array, (sizes, n_known.astype(np.int64), base_score, own))], names)
-                rare = np.flatnonzero(at < 0)
-                none = [pa.nulls(len(rare), kind) for kind in (pa.int64(), pa.float64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(rows, sizes)[rare]), pa.nulls(len(rare), pa.int64()), seen.take(pa.array(rare)),
-                    pa.array(room[rare].astype(np.int32)), pa.array(np.ones(len(rare), np.int64)), *none], names)
-
-    names = ["row", "doc_id", "word", "room", "times", "known", "base", "own"]
+                # Words have no spaces. A document's own row begins with two, a room's key ends with two, and a pair's has one.
+                numbers = pa.array([b"  %d" % row for row in rows.tolist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], numbers, *map(pa.array, (sizes, n_known.astype(np.int64), base_score, own))], names)
+                of = np.repeat(rows, sizes)
+                keys = ((~known, seen), (~opened, pc.binary_join_element_wise(before, b"", b"  ")), (~met, pc.binary_join_element_wise(before, seen, b" ")))
+                for missing, key in keys:
+                    none = [pa.nulls(missing.sum(), kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                    yield pa.RecordBatch.from_arrays([pa.array(of[missing]), pa.nulls(missing.sum(), pa.int64()), key.filter(pa.array(missing)), *none], names)
+
+    names = ["row", "doc_id", "key", "times", "known", "base", "own"]
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    found = numbered.mapInArrow(look_up, "row bigint, doc_id bigint, word binary, room int, times bigint, known bigint, base double, own double")
-    left = F.broadcast(spark.createDataFrame(list(enumerate(model.left.tolist())), "room int, left double"))
-    met = found.join(model.vocabulary, "word", "left").join(left, "room", "left")
-    shared = F.coalesce(F.get(F.filter("after", lambda pair: pair["room"] == F.col("room")), F.lit(0))["share"], F.lit(0.0))
-    n, p = F.coalesce("n", F.lit(0)), shared + F.col("left") * F.coalesce("p", F.lit(model.unknown))
+    found = numbered.mapInArrow(look_up, "row bigint, doc_id bigint, key binary, times bigint, known bigint, base double, own double")
+    space = F.lit(b" ")
+    rare = model.vocabulary.where(F.col("n") < least)
+    values = rare.select(F.col("word").alias("key"), "n", F.log10("p").alias("value")).unionByName(
+        rare.select(F.concat("word", space, space).alias("key"), F.lit(None).cast("bigint").alias("n"), F.log10("left").alias("value"))).unionByName(
+        model.pairs.select(F.concat("room", space, "word").alias("key"), F.lit(None).cast("bigint").alias("n"), F.col("gain").alias("value")))
+    met = found.join(values, "key", "left")
+    is_word = F.col("times").isNull() & (F.instr(F.col("key").cast("string"), " ") == 0)
     sums = {
-        "n_tokens": F.when(F.col("known").isNotNull(), F.col("times")),
-        "n_known": F.coalesce("known", F.when(n > 0, F.col("times")).otherwise(0)),
-        "base_score": F.coalesce("base", F.col("times") * F.log10((n + 1) / all_)),
-        "score": F.coalesce("own", F.col("times") * F.log10(p)),
+        "n_tokens": F.col("times"),
+        "n_known": F.coalesce("known", F.when(F.col("n").isNotNull(), 1).otherwise(0)),
+        "base_score": F.coalesce("base", F.when(is_word, F.log10((F.coalesce("n", F.lit(0)) + 1) / all_)).otherwise(0.0)),
+        "score": F.coalesce("own", "value", F.when(is_word, F.log10(F.lit(model.unknown))).otherwise(0.0)),
     }
     return met.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(value).alias(name) for name, value in sums.items())).drop("row")

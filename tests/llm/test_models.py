@@ -57,10 +57,21 @@ def test_language_model_learns_what_follows_a_word(spark):
     model = pitman_yor.train(frame.where("doc_id < 150"))
     unseen = [row for row in pitman_yor.score(frame, model).collect() if row.doc_id >= 150]
     assert all(row.score > 0.5 * row.base_score for row in unseen)
-    words = model.vocabulary.collect()
-    for room, left in enumerate(model.left):  # the words of each context share a probability of one
-        shares = sum(pair.share for row in words for pair in row.after if pair.room == room)
-        assert shares + left * (sum(row.p for row in words) + model.unknown) == pytest.approx(1, abs=1e-3)
+    words, pairs = model.vocabulary.collect(), model.pairs.collect()
+    for room in words:  # the words of each context share a probability of one
+        shares = sum(pair.share for pair in pairs if pair.room == room.word)
+        assert shares + room.left * (sum(row.p for row in words) + model.unknown) == pytest.approx(1, abs=1e-3)
+
+
+def test_language_model_learns_what_follows_each_of_many_words(spark):
+    # Made up: 400 words of like frequency, each followed by one other.
+    ship_package(spark)
+    texts = [" ".join(f"w{(k * 37 + j) % 400}" for j in range(100)) for k in range(200)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    model = pitman_yor.train(frame.where("doc_id < 150"))
+    assert model.pairs.select("room").distinct().count() == model.distinct == 401
+    unseen = [row for row in pitman_yor.score(frame, model).collect() if row.doc_id >= 150]
+    assert all(row.score > 0.2 * row.base_score for row in unseen)
 
 
 def test_language_model_of_nothing(spark):
@@ -76,6 +87,7 @@ def test_rare_words_are_joined_with_the_same_result(spark, monkeypatch):
     model = pitman_yor.train(frame.where("doc_id < 20"))
     want = {row.doc_id: row for row in pitman_yor.score(frame, model).collect()}
     monkeypatch.setattr(pitman_yor, "FREQUENT", 2)
+    monkeypatch.setattr(pitman_yor, "FREQUENT_PAIRS", 2)
     for row in pitman_yor.score(frame, model).collect():
         assert tuple(row) == pytest.approx(tuple(want[row.doc_id]))
 
