@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import deque
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -46,31 +45,29 @@ def chat_markup(messages: list[Message]) -> str:
     return "".join(f"{START}{escape_role(role)}\n{escape(text)}{END}\n" for role, text in messages)
 
 
-def format_turns(turns: DataFrame, template: Template = chat_markup, context: int = 16) -> DataFrame:
+def format_turns(turns: DataFrame, template: Template = chat_markup) -> DataFrame:
     """One row per turn: conv_id, place (0, 1, ...), role, formatted (what the
     turn adds to the conversation), begin and end (its span, in characters) and
     rewrites (the template changed earlier output when this turn came).
 
-    Up to `context` earlier turns are rendered with each turn, so a long
-    conversation takes time in proportion to its length. Where a template
-    rewrites, `formatted` is the whole new rendering of that context.
+    All earlier turns are rendered with each turn, as a template may change any
+    of them, so a conversation takes time with the square of its turns. Where a
+    template rewrites, `formatted` is the whole new rendering and begins at 0.
     Turns go by turn, then role and text; null texts and roles are empty, a
     null turn comes first, and rows without conv_id form one conversation."""
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, place, at = object(), 0, 0
-        before: deque[Message] = deque(maxlen=context)
+        now, old = object(), ""
+        turns: list[Message] = []
         for batch in batches:
             rows = []
             for conv, role, text in zip(*(batch[name].to_pylist() for name in ("conv_id", "role", "text")), strict=True):
                 if conv != now:
-                    now, place, at = conv, 0, 0
-                    before.clear()
-                old = template(list(before)) if before else ""
-                new = template([*before, (role, text)])
+                    now, old, turns = conv, "", []
+                turns.append((role, text))
+                new = template(list(turns))
                 added = new.removeprefix(old)
-                rows.append({"conv_id": conv, "place": place, "role": role, "formatted": added, "begin": at, "end": at + len(added), "rewrites": not new.startswith(old)})
-                before.append((role, text))
-                place, at = place + 1, at + len(added)
+                rows.append({"conv_id": conv, "place": len(turns) - 1, "role": role, "formatted": added, "begin": len(new) - len(added), "end": len(new), "rewrites": not new.startswith(old)})
+                old = new
             yield pa.RecordBatch.from_pylist(rows, kind)
 
     kind = pa.schema([("conv_id", pa.int64()), ("place", pa.int64()), ("role", pa.string()), ("formatted", pa.string()), ("begin", pa.int64()), ("end", pa.int64()), ("rewrites", pa.bool_())])

@@ -103,7 +103,7 @@ TURNS = [
 def test_chats_read_back_as_they_were(spark):
     ship_package(spark)
     frame = spark.createDataFrame(TURNS, "conv_id bigint, turn bigint, role string, text string")
-    formatted = chat.format_turns(frame, context=4)
+    formatted = chat.format_turns(frame)
     assert formatted.where("rewrites").count() == 0
     got = {row.conv_id: row for row in chat.read_back(formatted).collect()}
     for conv in (None, 1, 2, 3):
@@ -122,6 +122,21 @@ def test_templates_that_rewrite_history_are_found_out(spark):
     assert [row.rewrites for row in rows] == [False, True, True, True, True]
 
 
+def test_templates_see_the_whole_conversation(spark):
+    ship_package(spark)
+    frame = spark.createDataFrame(TURNS[8:], "conv_id bigint, turn bigint, role string, text string")
+
+    def template(turns):  # needs the first turn, and changes it when the 31st comes
+        assert turns[0][1] == "turn 0"
+        return ("long: " if len(turns) > 30 else "short: ") + chat.chat_markup(turns)
+
+    rows = chat.format_turns(frame, template).orderBy("place").collect()
+    assert [row.place for row in rows if row.rewrites] == [30]
+    turns = [(role, text) for _, _, role, text in TURNS[8:]]
+    assert (rows[30].begin, rows[30].formatted) == (0, template(turns[:31]))
+    assert "".join(row.formatted for row in rows[30:]) == template(turns) and rows[-1].end == len(template(turns))
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     docs = queries.table(spark, sf0001, "documents")
