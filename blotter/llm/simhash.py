@@ -119,14 +119,15 @@ def close_links(prints: DataFrame, most: int = 4_096) -> DataFrame:
 
 
 def _linked(documents: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
-    """doc_id, text_hash, fingerprint and component_id of each row."""
+    """doc_id, text_hash, fingerprint, component_id and least of each row: the
+    least fingerprint tells components apart, also where they share an id."""
     rows = fingerprints(documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), size=size)
     rows = rows.select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint").checkpoint()
     prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     linked = components(close_links(prints.select("fingerprint"))).withColumnRenamed("node", "fingerprint")
     prints = prints.join(linked, "fingerprint", "left").withColumn("least", F.coalesce("least", "fingerprint"))
     smallest = prints.groupBy("least").agg(F.min("first").alias("component_id"))
-    return rows.join(prints.join(smallest, "least").select("fingerprint", "component_id"), "fingerprint")
+    return rows.join(prints.join(smallest, "least").select("fingerprint", "component_id", "least"), "fingerprint")
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 3) -> DataFrame:
@@ -145,7 +146,7 @@ def one_of_each(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     the smallest id stays. Of several rows with that id, in one component, the
     one with the smallest text hash stays, and of equal rows one."""
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash"))
-    kept = _linked(documents, doc_id, text, size).groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))).agg(first.alias("kept"))
+    kept = _linked(documents, doc_id, text, size).groupBy("least").agg(first.alias("kept"))
     names = {n: free_name(documents, f"kept_{n}") for n in ("id", "hash", "copy")}
     kept = kept.select(F.coalesce("kept.doc_id", F.lit(-(1 << 63))).alias(names["id"]), F.col("kept.text_hash").alias(names["hash"])).distinct()
     keyed = documents.withColumns({names["id"]: F.coalesce(F.col(doc_id), F.lit(-(1 << 63))), names["hash"]: F.xxhash64(text)})

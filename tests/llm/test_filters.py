@@ -95,7 +95,7 @@ def test_distance_counters():
 def test_one_document_of_each_group_stays(made):
     found = simhash.near_duplicates(made).collect()
     kept = simhash.one_of_each(made.withColumn("kept_id", F.lit("a name in use"))).collect()
-    assert len(kept) == len({row.component_id if row.component_id is not None else -row.fingerprint for row in found})
+    assert len(kept) == len(set(groups([fingerprint(row.text) for row in made.collect()]).values()))
     assert {row.doc_id for row in kept} == {row.component_id for row in found}
     assert kept[0].kept_id == "a name in use"
 
