@@ -42,8 +42,11 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's id, language, source and token ids."""
-    return byte_bpe.encode(docs, ["doc_id", "lang", "source"])
+    """Each document's id, language, source and token ids, and the SHA-256 of the
+    bytes that these decode to: that of the text, if none was lost."""
+    ranks = byte_bpe.read_ranks()
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, ["doc_id", "lang", "source"], ranks=ranks), ranks=ranks)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

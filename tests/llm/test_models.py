@@ -144,3 +144,5 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     kept = {row.doc_id for row in result}
     assert len(kept) == len(result) and 0.5 * docs.count() < len(kept) < docs.count()
     assert os.environ["TOKENIZER_DIR"] and all(row.ids for row in result)
+    texts = {row.doc_id: row.text for row in docs.collect()}
+    assert all(row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest() for row in result)
