@@ -82,9 +82,10 @@ RULES: dict[str, Callable[[Column], Column]] = {
 
 
 def cascade_order(documents: DataFrame, text: str = "text", rules: dict[str, Callable[[Column], Column]] | None = None) -> list[str]:
-    """The rules' names by rejected rows per second on up to SAMPLE_ROWS rows."""
+    """The rules' names by rejected rows per second on about SAMPLE_ROWS rows from all partitions."""
     rules = rules or RULES
-    sample = documents.select(F.col(text).alias("text")).limit(SAMPLE_ROWS).persist()
+    share = min(1.0, SAMPLE_ROWS / max(1, documents.count()))
+    sample = documents.select(F.col(text).alias("text")).sample(share, seed=0).repartition(1).persist()
     try:
         rows = sample.count()
 
@@ -117,7 +118,9 @@ def quality_report(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     """One row per document with what the rules count, `rejected_by` and `kept`.
 
     base_failed marks texts under 50 words, or with over half of their words
-    in repeated three-word runs; null and empty texts are among them."""
+    in repeated three-word runs; null and empty texts are among them.
+    rejected_by is the first of RULES that rejects a text, whatever order the
+    cascade takes."""
     order = [name for name in cascade_order(documents, text) if name not in ("few_words", "repeated_words")]
     split = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), words_of(F.col(text)).alias("words"))
     counted = split.select(
@@ -126,8 +129,9 @@ def quality_report(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
         repeated_words(F.col("words")).alias("n_repeat_words"),
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    named = F.when(rejected_by(F.col("text"), order).isNotNull(), rejected_by(F.col("text"), [name for name in RULES if name in order]))
     judged = counted.withColumn("base_failed", failed).withColumn(
-        "rejected_by", F.when(F.col("n_words") < 50, "few_words").when(F.col("base_failed"), "repeated_words").otherwise(rejected_by(F.col("text"), order)))
+        "rejected_by", F.when(F.col("n_words") < 50, "few_words").when(F.col("base_failed"), "repeated_words").otherwise(named))
     return judged.drop("text").withColumn("kept", F.col("rejected_by").isNull())
 
 

@@ -128,6 +128,15 @@ def test_order_of_rules_changes_no_verdict(made):
     assert not {row.text for row in quality.keep_good(made).collect()} & set(junk)
 
 
+def test_order_of_rules_changes_no_report(spark, monkeypatch):
+    # Made up: a text that breaks two rules, as it is all capitals and symbols.
+    text = " ".join(f"W{chr(65 + k % 26)}{chr(65 + k // 26)}#" for k in range(100))
+    frame, names = spark.createDataFrame([(1, text)], "doc_id bigint, text string"), list(quality.RULES)
+    for order in (names, names[::-1]):
+        monkeypatch.setattr(quality, "cascade_order", lambda *_, order=order: order)
+        assert quality.quality_report(frame).first().rejected_by == "symbols"
+
+
 def test_passages_are_those_of_brute_force(spark):
     # Made up: items that share words, short items, and texts that hold parts of them.
     ship_package(spark)
