@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from blotter.llm import byte_bpe, contamination, language, pitman_yor, quality, simhash, token_files, toxicity
+from blotter.llm import byte_bpe, contamination, jaccard, language, pitman_yor, quality, simhash, token_files, toxicity
 from blotter.llm.shipping import ship_package
 from blotter.llm.token_counts import token_count
 
@@ -61,6 +61,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return linked.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that share at least 90% of their word sequences with one another."""
+    return jaccard.similar_documents(table(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """What the quality rules count in each document, and their verdict."""
     return quality.quality_report(table(spark, folder, "documents"))
