@@ -31,6 +31,16 @@ def land_feed(feed: DataFrame, landing_dir: str) -> None:
     feed.hint("rebalance", "source_file").write.mode("append").partitionBy("source_file").parquet(landing_dir)
 
 
+def landed_folders(spark: SparkSession, landing_dir: str) -> list[str]:
+    """The subfolder of each landed file."""
+    return [name for name in storage.list_children(spark, landing_dir) if name.startswith("source_file=")]
+
+
+def read_landed(spark: SparkSession, landing_dir: str, folders: list[str]) -> DataFrame:
+    """The lines of some landed files; the others are not opened."""
+    return spark.read.schema(FEED_SCHEMA).option("basePath", landing_dir).parquet(*[f"{landing_dir}/{name}" for name in folders])
+
+
 def committed_batches(spark: SparkSession, state_dir: str) -> list[str]:
     """Batch ids with a ledger entry (one per run, never per row)."""
     return [name.split("=", 1)[1] for name in storage.list_children(spark, f"{state_dir}/ledger")
@@ -50,13 +60,12 @@ def run_increment(spark: SparkSession, landing_dir: str, offence_codes: DataFram
                   state_dir: str) -> int:
     """Enrich the landed files not yet completed and commit them. Returns how
     many there were."""
-    landed = [name for name in storage.list_children(spark, landing_dir) if name.startswith("source_file=")]
     done = completed_folders(spark, state_dir)
-    pending = [name for name in landed if name not in done]
+    pending = [name for name in landed_folders(spark, landing_dir) if name not in done]
     if not pending:
         return 0
     batch = uuid.uuid4().hex[:16]
-    feed = spark.read.schema(FEED_SCHEMA).option("basePath", landing_dir).parquet(*[f"{landing_dir}/{name}" for name in pending])
+    feed = read_landed(spark, landing_dir, pending)
     enriched, rejects = enriched_feed(feed, offence_codes, districts)
     enriched.write.mode("errorifexists").parquet(f"{state_dir}/batches/batch={batch}")
     rejects.write.mode("errorifexists").parquet(f"{state_dir}/quarantine/batch={batch}")

@@ -11,7 +11,9 @@ the top-area ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from blotter import storage
 from blotter.functions import arrest_label, month_bin, parse_year, year_bucket
@@ -48,16 +50,21 @@ def _report_keys() -> dict:
     }
 
 
+def report_pairs(names=REPORT_NAMES) -> Column:
+    """The (report, key) pair that a row counts under in each of the count
+    reports among `names`, as an array. The ranking needs the area counts, so
+    asking for `top_area` includes them."""
+    keys = _report_keys()
+    wanted = [n for n in keys if n in names or (n == "area" and "top_area" in names)]
+    return F.array(*[F.struct(F.lit(n).alias("report"), keys[n].alias("key")) for n in wanted])
+
+
 def report_counts(rows: DataFrame, names=REPORT_NAMES) -> DataFrame:
     """(report, key, n) for the count reports among `names` in one pass over
     `rows`: each row yields one (report, key) pair per report, counted by an
     aggregate whose map side combines pairs inside each task before the one
-    shuffle. The ranking needs the area counts, so asking for `top_area`
-    includes them."""
-    keys = _report_keys()
-    wanted = [n for n in keys if n in names or (n == "area" and "top_area" in names)]
-    pairs = F.array(*[F.struct(F.lit(n).alias("report"), keys[n].alias("key")) for n in wanted])
-    return rows.select(F.inline(pairs)).groupBy("report", "key").agg(F.count(F.lit(1)).alias("n"))
+    shuffle."""
+    return rows.select(F.inline(report_pairs(names))).groupBy("report", "key").agg(F.count(F.lit(1)).alias("n"))
 
 
 def report_from_counts(name: str, counts: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -70,6 +77,11 @@ def report_from_counts(name: str, counts: DataFrame, k: int = DEFAULT_TOP_K) ->
     raise ValueError(f"unknown report {name!r}")
 
 
+def reports_from_counts(counts: DataFrame) -> DataFrame:
+    """All five reports in the shared shape, taken from `report_counts` output."""
+    return reduce(DataFrame.unionByName, (report_from_counts(name, counts) for name in REPORT_NAMES))
+
+
 def report(name: str, rows: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """One of the five reports over enriched rows (incident columns named)."""
     return report_from_counts(name, report_counts(rows, (name,)), k)
@@ -99,10 +111,7 @@ def run_incident_reports(spark: SparkSession, feed: DataFrame, offence_codes: Da
     Returns the five reports as one table, read back."""
     rows = run_enrich_incident_files(spark, feed, offence_codes, districts, f"{out_dir}/enrich")
     counts = write_counts_table(report_counts(rows), f"{out_dir}/_counts")
-    all_reports = report_from_counts(REPORT_NAMES[0], counts)
-    for name in REPORT_NAMES[1:]:
-        all_reports = all_reports.unionByName(report_from_counts(name, counts))
-    write_reports_together(all_reports, f"{out_dir}/reports")
+    write_reports_together(reports_from_counts(counts), f"{out_dir}/reports")
     write_binned(rows.withColumn("month_bin", month_bin()), f"{out_dir}/month_bins", "month_bin")
     year = parse_year()
     write_year_partitions(rows.withColumn("year", year).withColumn("year_bucket", year_bucket(year)),

@@ -131,3 +131,8 @@ UPSERT_FEED_INTO_INCIDENTS_SQL = (
     + ") WHERE incident_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY "
     + UPDATE_SORT_KEY_SQL.format(c="updated_on") + " DESC NULLS LAST, origin = 'feed' DESC, origin_row DESC) = 1"
 )
+
+CURRENT_RECORD_REPORTS_SQL = _reports(
+    "(SELECT r.* FROM (" + UPSERT_FEED_INTO_INCIDENTS_SQL + ") r "
+    "LEFT JOIN offence_codes c ON coalesce(r.iucr, '') = coalesce(c.iucr, '') "
+    "LEFT JOIN districts d ON coalesce(r.district_id, '') = coalesce(d.district_id, ''))")
