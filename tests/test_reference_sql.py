@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.plans import change_log as C, enriched as E, enriched_text as ET, feed as FD, incidents as I, joins as J
+from blotter.plans import change_log as C, districts as D, enriched as E, enriched_text as ET, feed as FD, incidents as I, joins as J
 from blotter.plans import reports as R
-from blotter.plans import history as H, lookups as L, quality as Q, splits as S, text_sql as TS
+from blotter.plans import history as H, lookups as L, quality as Q, search as SE, splits as S, text_sql as TS
 from tests.conftest import as_bag
 
 CASES = [
@@ -76,6 +76,8 @@ CASES = [
     (S.split_enriched_by_year, TS.SPLIT_ENRICHED_BY_YEAR_SQL),
     (R.incident_reports_end_to_end, TS.INCIDENT_REPORTS_END_TO_END_SQL),
     (R.incident_reports_rerun_after_stop, TS.INCIDENT_REPORTS_RERUN_AFTER_STOP_SQL),
+    (D.infer_missing_districts, D.INFER_MISSING_DISTRICTS_SQL),
+    (SE.search_incident_descriptions, SE.SEARCH_INCIDENT_DESCRIPTIONS_SQL),
     (C.feed_change_log, C.FEED_CHANGE_LOG_SQL),
     (FD.upsert_feed_into_incidents, TS.UPSERT_FEED_INTO_INCIDENTS_SQL),
 ]
