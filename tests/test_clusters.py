@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime
 import math
 import random
@@ -31,11 +32,12 @@ def scored(rows: list[tuple]) -> list[tuple]:
     """(-score, reach, days, cell_x, cell_y, n, expected) of all zones and windows."""
     rows = [((END - day).days, x // 5_000, y // 5_000) for day, x, y in rows if (END - day).days < 364]
     total, found = len(rows), []
+    in_window = [sum(age < days for age, _, _ in rows) for days in range(29)]
     for cx, cy in {(x, y) for _, x, y in rows}:
         for reach in range(4):
-            ages = [age for age, x, y in rows if abs(x - cx) <= reach and abs(y - cy) <= reach]
+            ages = sorted(age for age, x, y in rows if abs(x - cx) <= reach and abs(y - cy) <= reach)
             for days in range(1, 29):
-                n, expected = sum(age < days for age in ages), len(ages) * sum(age < days for age, _, _ in rows) / total
+                n, expected = bisect.bisect_left(ages, days), len(ages) * in_window[days] / total
                 if n > expected:
                     rest = (total - n) * math.log((total - n) / (total - expected)) if total > n else 0
                     found.append((-round(n * math.log(n / expected) + rest, 6), reach, days, cx, cy, n, expected))
