@@ -24,8 +24,6 @@ from blotter.llm.columns import per_batch, texts_of
 
 #: Labelled documents that a lexicon is learned from, at most: those with the smallest hashes.
 MOST_LABELLED = 20_000
-#: Entries and exceptions of a lexicon, at most: the most telling ones.
-MOST_ENTRIES = 5_000
 SHORTEST, LONGEST = 3, 9
 #: The likelihood ratio (twice its logarithm) that an entry must reach; with
 #: hundreds of thousands of words, some reach 20 by chance.
@@ -141,7 +139,8 @@ def phrases_around(lexicon: Lexicon) -> Callable[[str], set[str]]:
 def learn_lexicon(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> Lexicon:
     """The lexicon that tells labelled toxic documents from the others.
 
-    Up to MOST_LABELLED labelled documents take part. An entry is a word, or a
+    Up to MOST_LABELLED labelled documents take part, which also bounds the
+    lexicon. An entry is a word, or a
     word's beginning, that toxic documents have thirty times more often than
     clean ones, in numbers that chance doesn't explain (SURE); its weight is
     the logarithm of that ratio. An
@@ -160,8 +159,8 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id
     share = sizes[1] / (sizes[0] + sizes[1])
     surprise = 2 * sum(F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / ((F.col("toxic") + F.col("clean")) * p))).otherwise(0) for n, p in (("toxic", share), ("clean", 1 - share)))
     telling = _by_class(rows, lambda: beginnings).withColumn("weight", often).where(surprise >= SURE).where(F.col("weight") >= math.log(30))
-    entries = {row["feature"]: row["weight"] for row in telling.orderBy(F.desc(F.col("weight") * F.col("toxic")), "feature").limit(MOST_ENTRIES).collect()}
-    excused = _by_class(rows, lambda: phrases_around(Lexicon(entries))).where("clean >= 3 and toxic = 0").orderBy(F.desc("clean"), "feature").limit(MOST_ENTRIES)
+    entries = {row["feature"]: row["weight"] for row in telling.collect()}
+    excused = _by_class(rows, lambda: phrases_around(Lexicon(entries))).where("clean >= 3 and toxic = 0")
     lexicon = Lexicon(entries, frozenset(row["feature"] for row in excused.collect()))
     measured = rows.select("toxic", density(lexicon, F.col("text")).alias("density")).collect()
     slope, offset = _logistic(np.array([row["density"] for row in measured]), np.array([row["toxic"] for row in measured], float))
