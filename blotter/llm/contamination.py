@@ -4,13 +4,15 @@ All benchmark items go into one Aho-Corasick automaton as consecutive blocks
 of seven words. Thirteen words in a row hold one such block whole wherever
 they begin, so every shared run of thirteen words has a seed; the run is then
 followed to both sides word by word. A text is scanned once, and hits are
-given as places in the original text.
+given as places in the original text. Items that are too many for one automaton
+go into several, which scan the texts one after the other.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -20,7 +22,7 @@ from blotter.llm.columns import per_batch, texts_of
 
 WINDOW = 13
 SEED = 7
-#: Bytes of benchmark text that may be sent to every task.
+#: Bytes of benchmark text in one automaton, which is sent to every task. A longer item has one to itself.
 MOST_BYTES = 16_000_000
 #: ASCII letters and digits and everything beyond ASCII make words.
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -49,12 +51,15 @@ class Passages:
             self.automaton.add_word(seed, (seed.count(" ") - 1, places))
         self.automaton.make_automaton()
 
-    def find(self, text: str) -> dict:
+    def find(self, text: str, before: dict | None = None) -> dict:
+        """What `find_passages` gives for a text. before: what others found in it."""
         words = [w for w in words_of(text) if w]
         hits = list(self.automaton.iter(f" {' '.join(words)} ")) if self.items else []
         if not hits:
-            return {"n_words": len(words), "n_hit": 0, "items": [], "spans": []}
+            return before or {"n_words": len(words), "n_hit": 0, "items": [], "spans": []}
         marked, found = bytearray(len(words)), set()
+        if before and before["spans"]:
+            marked, found = marks_of(text, before["spans"]), set(before["items"])
         followed: dict[tuple[int, int], int] = {}  # (item, shift between item and text) -> where its last run ended
         at, behind = 0, 0
         line = f" {' '.join(words)} "
@@ -86,31 +91,58 @@ def spans(text: str, marked: bytearray) -> list[dict[str, int]]:
     return [{"begin": places[m.start()][0], "end": places[m.end() - 1][1]} for m in re.finditer(b"\1+", marked)]
 
 
-def benchmark_passages(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> Column:
-    """A function of a text column: see `find_passages`."""
-    size = benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    if size > MOST_BYTES:
-        raise ValueError(f"{size} bytes of benchmark text are too many for one automaton (at most {MOST_BYTES}): pass it in parts")
-    items = [tuple(row) for row in benchmark.select(F.col(item_id).cast("bigint"), text).distinct().collect()]
-    shared = benchmark.sparkSession.sparkContext.broadcast(items)
+def marks_of(text: str, runs: list[dict[str, int]]) -> bytearray:
+    """A mark for each word of the text: whether it lies in one of the runs that `spans` gave."""
+    ends = iter(runs)
+    run, marked = next(ends), bytearray()
+    for word in WORD.finditer(text):
+        while run and run["end"] <= word.start():
+            run = next(ends, None)
+        marked.append(bool(run and run["begin"] <= word.start()))
+    return marked
 
-    def make():
-        passages = Passages(shared.value)
-        kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.int64())),
-                          ("spans", pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))])
-        return lambda texts: pa.array(map(passages.find, texts_of(texts)), kind)
 
-    return lambda column: per_batch(make, FOUND, column)
+def parts_of(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> Iterator[list[tuple[int | None, str | None]]]:
+    """The distinct items in parts of up to MOST_BYTES, one part at a time; at least one."""
+    part, size = [], 0
+    for row in benchmark.select(F.col(item_id).cast("bigint"), text).distinct().toLocalIterator():
+        own = len((row[1] or "").encode())
+        if part and size + own > MOST_BYTES:
+            yield part
+            part, size = [], 0
+        part.append(tuple(row))
+        size += own
+    yield part
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text", out: str = "passages") -> DataFrame:
     """`documents` with a struct column `out`: n_words, n_hit (words inside a
     shared run), items (ids of the benchmark items found) and spans (the runs
-    as begin and end characters of the original text).
+    as begin and end characters of the original text). A column that has this
+    name already is replaced.
 
     A run is `WINDOW` words in a row, or a whole item that has fewer. Null and
     empty texts have no words. A null item id marks words but isn't listed."""
-    return documents.withColumn(out, benchmark_passages(benchmark)(F.col(text)))
+    found = None
+    for part in parts_of(benchmark):
+        if found is None:
+            found = documents.withColumn(out, _search(part, documents, F.col(text)))
+        else:  # a checkpoint between two parts, so that no task holds two automatons
+            found = found.checkpoint()
+            found = found.withColumn(out, _search(part, documents, F.col(text), F.col(out)))
+    return found
+
+
+def _search(items: list[tuple[int | None, str | None]], documents: DataFrame, *columns: Column) -> Column:
+    shared = documents.sparkSession.sparkContext.broadcast(items)
+
+    def make():
+        passages = Passages(shared.value)
+        kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.int64())),
+                          ("spans", pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))])
+        return lambda texts, *before: pa.array(map(passages.find, texts_of(texts), *(column.to_pylist() for column in before)), kind)
+
+    return per_batch(make, FOUND, *columns)
 
 
 def is_contaminated(found: Column) -> Column:
