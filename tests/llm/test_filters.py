@@ -128,16 +128,37 @@ def test_order_of_rules_changes_no_verdict(made):
     assert not {row.text for row in quality.keep_good(made).collect()} & set(junk)
 
 
-def test_order_of_rules_changes_no_report(spark, monkeypatch):
-    # Made up: a text that breaks two rules, as it is all capitals and symbols.
-    text = " ".join(f"W{chr(65 + k % 26)}{chr(65 + k // 26)}#" for k in range(100))
-    frame, names = spark.createDataFrame([(1, text)], "doc_id bigint, text string"), list(quality.RULES)
+def test_order_of_rules_changes_no_report(made, monkeypatch):
+    names, reports = list(quality.RULES), []
     for order in (names, names[::-1]):
-        monkeypatch.setattr(quality, "cascade_order", lambda *_, order=order: order)
-        assert quality.quality_report(frame).first().rejected_by == "symbols"
-
-
-def test_passages_are_those_of_brute_force(spark):
+        monkeypatch.setattr(quality, "cascade_order", lambda *_, order=order, **__: order)
+        reports.append(Counter(quality.quality_report(made).collect()))
+    good = Counter(row.doc_id for row in quality.keep_good(made).collect())
+    assert reports[0] == reports[1] and Counter(row.doc_id for row in reports[0].elements() if row.kept) == good
+
+
+def test_good_order_saves_rules(spark):
+    # Made up: one rule rejects nearly all texts, and the other can't bear to see these.
+    texts = spark.createDataFrame([("x" if k % 50 else "fine",) for k in range(1_000)], "text string")
+    slow = lambda text: F.length(F.sha2(F.repeat(text, 20_000), 512)) == 0
+    rules = {"a_slow": slow, "strict": lambda text: text == "x"}
+    order = quality.cascade_order(texts, rules=rules)
+    assert order == ["strict", "a_slow"]
+    seen = {"strict": rules["strict"], "a_slow": lambda text: F.when(text == "x", F.raise_error(F.lit("looked at"))).otherwise(False)}
+    judged = texts.select(quality.rejected_by(F.col("text"), order, seen).alias("by"))
+    assert judged.where("by = 'strict'").count() == 980
+    with pytest.raises(Exception, match="looked at"):
+        texts.select(quality.rejected_by(F.col("text"), order[::-1], seen).alias("by")).where("by = 'strict'").count()
+
+
+def test_rules_are_tried_on_texts_of_several_files(spark, fresh_dir):
+    spark.range(40_000).selectExpr("concat('text ', id % 4) as text", "id % 4 as part").repartition(4, "part").write.partitionBy("part").parquet(f"{fresh_dir}/rows")
+    rows = spark.read.parquet(f"{fresh_dir}/rows")
+    assert {row.text: row["count"] for row in quality.few_texts(rows).groupBy("text").count().collect()} == {f"text {k}": 125 for k in range(4)}
+    assert quality.few_texts(rows.groupBy("text").count()).count() == 4
+
+
+def test_passages_are_those_of_brute_force(spark, monkeypatch):
     # Made up: items that share words, short items, and texts that hold parts of them.
     ship_package(spark)
     pick, words = random.Random(4), [f"w{k}" for k in range(12)]
@@ -162,6 +183,9 @@ def test_passages_are_those_of_brute_force(spark):
                     names |= of
         assert (row.passages.n_words, row.passages.n_hit, row.passages["items"]) == (len(own), len(hit), sorted(names))
         assert sum(len(split(row.text[s.begin:s.end])) for s in row.passages.spans) == len(hit)
+    monkeypatch.setattr(contamination, "MOST_BYTES", 100)
+    assert len(list(contamination.parts_of(spark.createDataFrame(items, "item_id bigint, text string")))) > 2
+    assert sorted(contamination.find_passages(frame, spark.createDataFrame(items, "item_id bigint, text string")).collect()) == sorted(found)
 
 
 def test_toxic_words_are_found_under_disguise(spark):
