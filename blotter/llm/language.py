@@ -18,6 +18,8 @@ from blotter.llm.columns import per_batch, texts_of
 UNKNOWN = "und"
 PROFILE = 300
 LONGEST = 3
+#: Characters of short texts that are counted at once. A longer text is counted alone.
+TOGETHER = 1_000_000
 #: n-grams are numbers: 21 bits for each character, the last one lowest.
 _CHAR = 21
 
@@ -53,18 +55,28 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """Each language's profile over all its texts. Null texts and languages don't count."""
     def count(batches):
         known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        held: dict[str, list[str]] = {}
+
+        def add(language: str) -> None:
+            grams, counts = np.unique(ngrams("\n".join(held.pop(language))), return_counts=True)
+            if language in known:
+                old, before = known[language]
+                grams, where = np.unique(np.concatenate([old, grams]), return_inverse=True)
+                counts = np.bincount(where, np.concatenate([before, counts])).astype(np.int64)
+            known[language] = grams, counts
+
+        size = 0  # characters held, of all languages
         for batch in batches:
-            held: dict[str, list[str]] = {}
             for language, value in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
-                held.setdefault(language, []).append(value.as_py())
-            for language, texts in held.items():
-                for k in range(0, len(texts), 500):
-                    grams, counts = np.unique(ngrams("\n".join(texts[k:k + 500])), return_counts=True)
-                    if language in known:
-                        old, before = known[language]
-                        grams, where = np.unique(np.concatenate([old, grams]), return_inverse=True)
-                        counts = np.bincount(where, np.concatenate([before, counts])).astype(np.int64)
-                    known[language] = grams, counts
+                one = value.as_py()
+                if size + len(one) > TOGETHER:
+                    for other in list(held):
+                        add(other)
+                    size = 0
+                held.setdefault(language, []).append(one)
+                size += len(one)
+        for language in list(held):
+            add(language)
         for language, (grams, counts) in known.items():
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(grams)), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
 

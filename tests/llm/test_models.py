@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -22,6 +23,36 @@ def test_languages_of_unseen_documents(spark, sf001):
     assert found.where("score < 0 or score > 1").count() == 0
 
 
+def plain_ngrams(text: str) -> Counter:
+    """Runs of one to three letters of a text's words, each with a space around it."""
+    line = " " + "".join(c.lower() if c.isalpha() else " " for c in text) + " "
+    line = re.sub(" +", " ", line)
+    runs = [line[k:k + n] for n in (1, 2, 3) for k in range(len(line) - n + 1)]
+    return Counter(run for run in runs if run != " " and not (len(run) == 3 and run[1] == " "))
+
+
+def most_frequent(grams: Counter) -> list[str]:
+    """Of equally frequent ones, the shorter and then the lower first."""
+    return sorted(grams, key=lambda g: (-grams[g], [0] * (3 - len(g)) + [ord(c) for c in g]))[:language.PROFILE]
+
+
+def test_languages_are_those_of_a_direct_comparison(spark):
+    # Made up: three languages with letters of their own and shared ones, short and long texts.
+    ship_package(spark)
+    pick, letters = random.Random(8), {"one": "abcdeé", "two": "cdefgh", "three": "жabзfи"}
+    rows = [(name, " ".join("".join(pick.choices(own, k=pick.randint(1, 6))) for _ in range(size))) for name, own in letters.items() for size in (1, 5, 40, 400, 3_000)]
+    frame = spark.createDataFrame([*rows, *rows[:3], (None, "abc"), ("one", None), ("two", "")], "lang string, text string")
+    profiles = language.learn_profiles(frame)
+    want = {name: most_frequent(sum((plain_ngrams(text) for lang, text in [*rows, *rows[:3]] if lang == name), Counter())) for name in letters}
+    coded = {name: [sum(ord(c) << 21 * k for k, c in enumerate(reversed(gram))) for gram in grams] for name, grams in want.items()}
+    assert profiles == coded
+    for row in frame.where("text <> ''").select("text", language.language(profiles, F.col("text")).alias("found")).collect():
+        own = most_frequent(plain_ngrams(row.text))
+        far = {name: sum(abs(grams.index(g) - k) if g in grams else language.PROFILE for k, g in enumerate(own)) for name, grams in want.items()}
+        close = {name: 1 - d / (language.PROFILE * len(own)) for name, d in far.items()}
+        assert far[row.found.lang] == min(far.values()) and row.found.score == pytest.approx(close[row.found.lang] / sum(close.values()))
+
+
 def test_texts_without_letters_have_no_language(spark):
     ship_package(spark)
     frame = spark.createDataFrame([(None,), ("",), ("12 ?!",), ("a",)], "text string")
