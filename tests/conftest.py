@@ -53,6 +53,13 @@ def odd_dir() -> str:
     return path
 
 
+@pytest.fixture()
+def whole_plan(spark, monkeypatch):
+    """The physical plan of a result as text, with the steps before its checkpoints."""
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda self: self)
+    return lambda df: df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture()
 def fresh_dir() -> str:
     """A new, empty scratch folder for one test."""

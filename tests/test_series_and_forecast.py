@@ -45,6 +45,13 @@ def test_series_equal_a_comparison_of_all_pairs(spark):
     assert series.link_series(frame.limit(0)).count() == 0
 
 
+def test_series_gather_no_table_in_one_place(spark, whole_plan, monkeypatch):
+    monkeypatch.setattr(series, "components", lambda links: links.toDF("node", "least"))
+    frame = spark.range(9_000).selectExpr("id AS incident_id", "'A' AS primary_type", "current_date() AS event_date", "id AS x", "id AS y")
+    plan = whole_plan(series.link_series(frame))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_series_of_the_export(spark, sf0001):
     rows = series.link_incident_series(spark, sf0001).collect()
     sizes = Counter(r.series_id for r in rows)
