@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm import jaccard
 from blotter.shipping import ship_package
-from blotter.llm.spread import spread_join
+from blotter.llm.spread import among, spread_join
 
 
 def sets_of(text: str | None) -> frozenset:
@@ -82,3 +82,11 @@ def test_spread_join_equals_a_plain_join(spark):
     for how in ("inner", "left"):
         got = spread_join(many, few, ["key"], how, most=100)
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, many.join(few, ["key"], how).collect()), key=str)
+
+
+def test_rows_are_found_by_their_bits_without_a_shuffle(spark):
+    wanted = {0, 1, 7, 8, 32_767, 32_768, 32_769, 65_536, (3 << 33) + 5}
+    rows = spark.createDataFrame([(n + k,) for n in sorted(wanted) for k in range(3)], "row bigint")
+    found = among(rows, rows.row, spark.createDataFrame([(n,) for n in wanted], "node bigint"))
+    assert sorted(r.row for r in found.collect()) == sorted(n + k for n in wanted for k in range(3) if n + k in wanted)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
