@@ -24,6 +24,8 @@ WEEK, BEFORE, PATIENCE = 7, 28, 35
 #: A burst has so many incidents at least, and over so many times an earlier week's.
 FEWEST, TIMES = 4, 3
 SHARES = 16
+#: A few hundred keys need no more partitions of state.
+STATE_PARTITIONS = 48
 DAY_MS = 86_400_000
 COUNTS = "district_id string, share int, day int, n bigint, before bigint"
 
@@ -31,13 +33,21 @@ COUNTS = "district_id string, share int, day int, n bigint, before bigint"
 def judged_days(known: np.ndarray, first: int, last: int) -> list[tuple[int, int, int]]:
     """(day, n, before) of the days from `first` to `last` with any incident in
     their five weeks. known: rows of incident, event day and day of arrival."""
-    found = []
-    for day in range(first, last + 1):
-        seen = known[known[:, 2] < day + PATIENCE]
-        counts = [len(np.unique(seen[(seen[:, 1] > low) & (seen[:, 1] <= high), 0])) for low, high in ((day - WEEK, day), (day - WEEK - BEFORE, day - WEEK))]
-        if any(counts):
-            found.append((day, *counts))
-    return found
+    span, counts = max(last - first + 1, 0), []
+    for start, end in ((0, WEEK), (WEEK, WEEK + BEFORE)):
+        # A report counts on a stretch of days, unless another report of its incident does so there already.
+        low = np.maximum(np.maximum(known[:, 1] + start, known[:, 2] - PATIENCE + 1), first) - first
+        high = np.minimum(known[:, 1] + end - 1, last) - first
+        some = low <= high
+        incident = np.unique(known[some, 0], return_inverse=True)[1] * span
+        low, high = low[some] + incident, high[some] + incident  # incidents one after another on one line
+        order = np.argsort(low)
+        low, high, incident = low[order], high[order], incident[order]
+        low = np.maximum(low, np.append(0, np.maximum.accumulate(high)[:-1] + 1)[: len(low)])
+        some = low <= high
+        changes = np.bincount((low - incident)[some], minlength=span + 1) - np.bincount((high - incident)[some] + 1, minlength=span + 1)
+        counts.append(np.cumsum(changes)[:span])
+    return [(first + int(k), int(counts[0][k]), int(counts[1][k])) for k in np.flatnonzero(counts[0] + counts[1])]
 
 
 def _count(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -83,7 +93,7 @@ def stream_day_counts(spark: SparkSession, source_dir: str, out_dir: str, checkp
     counts = keyed.groupBy("district_id", "share").applyInPandasWithState(
         _count, COUNTS, "ids array<bigint>, days array<bigint>, arrived array<bigint>, judged bigint", "append", "EventTimeTimeout")
     writer = counts.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
-    return _run(writer, available_now, timeout_s)
+    return _run(writer, available_now, timeout_s, STATE_PARTITIONS)
 
 
 def burst_alerts(spark: SparkSession, out_dir: str) -> DataFrame:

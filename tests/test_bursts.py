@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 
+import numpy as np
+
 from blotter.schema import FEED_SCHEMA, INCIDENT_FIELDS
+from blotter.sources import Tables
 from blotter.streaming import bursts
 
 START = date(2003, 1, 1)
@@ -54,3 +58,16 @@ def test_alerts_are_those_of_a_plain_reading(spark, fresh_dir):
     got = bursts.burst_alerts(spark, f"{fresh_dir}/out").collect()
     assert any(row[0] == "7" for row in want) and len(got) == len(want)
     assert set(map(tuple, got)) == want
+
+
+def test_incidents_are_counted_once_a_day():
+    # Made up: incident 1 was moved by two days, 2 came late, 3 is of the weeks before.
+    known = np.array([[1, 100, 101], [1, 102, 103], [2, 101, 137], [3, 95, 96]])
+    assert bursts.judged_days(known, 101, 104) == [(101, 2, 0), (102, 1, 1), (103, 2, 1), (104, 2, 1)]
+
+
+def test_districts_keep_few_partitions_of_state(spark, sf0001, fresh_dir, monkeypatch):
+    monkeypatch.setattr(bursts, "STATE_PARTITIONS", 3)
+    Tables(spark, sf0001).incident_feed().coalesce(1).write.parquet(f"{fresh_dir}/source/part-0")
+    bursts.stream_day_counts(spark, f"{fresh_dir}/source/*", f"{fresh_dir}/out", f"{fresh_dir}/checkpoint")
+    assert len([name for name in os.listdir(f"{fresh_dir}/checkpoint/state/0") if name.isdigit()]) == 3
