@@ -57,7 +57,7 @@ def test_days_close_after_the_allowance(spark, sf0001, fresh_dir):
     assert got == {date(2003, 1, 1): 3, date(2003, 3, 1): 2, date(2003, 3, 2): 1, date(2003, 3, 15): 1}
 
 
-@pytest.mark.parametrize("start", [S.stream_counts_by_area, S.stream_domestic_arrest_tally])
+@pytest.mark.parametrize("start", [S.stream_counts_by_area, S.stream_domestic_arrest_tally, S.stream_daily_counts])
 def test_few_counts_keep_few_partitions_of_state(spark, sf0001, fresh_dir, start):
     t = Tables(spark, sf0001)
     t.incident_feed().coalesce(1).write.parquet(f"{fresh_dir}/source/part-0")
