@@ -46,13 +46,15 @@ def candidate_pairs(prepared: DataFrame) -> DataFrame:
             for k, fields in enumerate(MEETING)]
     # A report meets those of its day and the next; one without a date those without.
     days = F.when(F.col("day").isNull(), F.array(F.lit(None).cast("int"))).otherwise(F.array("day", F.col("day") + 1))
-    keyed = prepared.select("*", F.explode(F.array_compact(F.array(*keys))).alias("key")).select("*", F.explode(days).alias("near"))
-    keyed = keyed.select(F.xxhash64("key", "near").alias("key"), "incident_id", "fields")
-    shared = keyed.groupBy("key").count().where("count > 1").select("key")
-    met = keyed.join(shared, "key", "left_semi")
-    a, b = (met.select("key", F.col("incident_id").alias(side), F.col("fields").alias(f"{side}_fields")) for side in "ab")
+    keyed = prepared.select("incident_id", "day", F.explode(F.array_compact(F.array(*keys))).alias("key")).select("*", F.explode(days).alias("near"))
+    # Reports meet by their ids alone; only pairs that have met are given their fields.
+    keyed = keyed.select(F.xxhash64("key", "near").alias("key"), "incident_id")
+    a, b = (keyed.select("key", F.col("incident_id").alias(side)) for side in "ab")
+    met = a.join(b, "key").where("a > b").select("a", "b").distinct()
+    for side in "ab":
+        met = met.join(prepared.select(F.col("incident_id").alias(side), F.col("fields").alias(f"{side}_fields")), side)
     agrees = F.array(*((F.col(f"a_fields.{name}") == F.col(f"b_fields.{name}")).cast("int") for name in FIELDS))
-    return a.join(b, "key").where("a > b").select("a", "b", agrees.alias("agrees")).distinct()
+    return met.select("a", "b", agrees.alias("agrees"))
 
 
 def _together(prepared: DataFrame) -> tuple[dict[frozenset, float], float]:

@@ -60,6 +60,12 @@ def test_compared_pairs_are_those_that_share_a_set_of_fields(reports):
     assert got == want
 
 
+def test_reports_meet_without_their_fields(reports, whole_plan):
+    plan = whole_plan(duplicates.candidate_pairs(duplicates._prepared(reports)))
+    carried = [line.rsplit("], false, [", 1)[0].rsplit("[", 1)[1] for line in plan.splitlines() if "Generate explode" in line]
+    assert carried and not any("fields" in columns for columns in carried)
+
+
 def test_no_reports_give_no_pairs(reports):
     assert duplicates.probable_duplicates(reports.limit(0)).collect() == []
 
