@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from blotter import storage
 from blotter.functions.calendar import UPDATE_SORT_KEY_SQL, update_sort_key
@@ -14,22 +14,49 @@ from blotter.sources import Tables
 #: Fields whose change makes a new version.
 VERSIONED = [name for name in INCIDENT_FIELDS if name not in ("incident_id", "updated_on")]
 HISTORY_COLUMNS = ["incident_id", "version", "row_no", "valid_from", "valid_to", "is_current", "changed", *VERSIONED]
+#: An incident with more rows than this is not one task's work.
+MOST_ROWS = 10_000
 
 
-def version_history(incidents: DataFrame) -> DataFrame:
+def version_history(incidents: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     """One row per version of each incident: when it held, and which fields
     differ from the version before.
 
+    An incident's rows are compared in one task, unless they are over `most_rows`."""
+    rows = incidents.where("incident_id is not null").select("incident_id", update_sort_key().alias("updated"), "row_no", *VERSIONED)
+    often = rows.groupBy("incident_id").count().where(F.col("count") > most_rows).select("incident_id").checkpoint()
+    if often.isEmpty():
+        return _in_windows(rows)
+    often = F.broadcast(often)  # few, as each stands for so many rows
+    return _in_windows(rows.join(often, "incident_id", "left_anti")).union(_by_position(rows.join(often, "incident_id", "left_semi")))
+
+
+def _differing(before: str) -> Column:
+    return F.concat_ws(",", *(F.when(~F.col(name).eqNullSafe(F.col(f"{before}.{name}")), F.lit(name)) for name in VERSIONED))
+
+
+def _in_windows(rows: DataFrame) -> DataFrame:
+    """The versions of incidents whose rows fit in a task each."""
+    order = Window.partitionBy("incident_id").orderBy(F.col("updated").asc_nulls_first(), "row_no")
+    compared = rows.withColumn("before", F.lag(F.struct(*VERSIONED)).over(order))
+    compared = compared.withColumn("changed", F.when(F.col("before").isNotNull(), _differing("before")))
+    starts = compared.where("changed is null or changed <> ''").drop("before")
+    numbered = starts.select("*", F.row_number().over(order).cast("bigint").alias("version"), F.lead(F.struct("updated")).over(order).alias("next"))
+    return numbered.select("incident_id", "version", "row_no", _time("updated").alias("valid_from"), _time("next.updated").alias("valid_to"),
+                           F.col("next").isNull().alias("is_current"), "changed", *VERSIONED)
+
+
+def _by_position(rows: DataFrame) -> DataFrame:
+    """The versions of incidents with any number of rows.
+
     All rows are numbered in one order of incident, update time and row, so
     the row before is found by its number. No task needs all rows of an
     incident, however often it was sent."""
     order = [F.col("incident_id"), F.col("updated").asc_nulls_first(), F.col("row_no")]
-    rows = incidents.where("incident_id is not null").select("incident_id", update_sort_key().alias("updated"), "row_no", *VERSIONED)
     placed = positions(rows, order, position_col="place")
     before = placed.select((F.col("place") + 1).alias("place"), F.struct("incident_id", *VERSIONED).alias("before"))
-    differs = [F.when(~F.col(name).eqNullSafe(F.col(f"before.{name}")), F.lit(name)) for name in VERSIONED]
     follows = F.col("before.incident_id").eqNullSafe(F.col("incident_id"))
-    compared = placed.join(before, "place", "left").withColumn("changed", F.when(follows, F.concat_ws(",", *differs)))
+    compared = placed.join(before, "place", "left").withColumn("changed", F.when(follows, _differing("before")))
     starts = compared.where("changed is null or changed <> ''").drop("place", "before")
 
     versions = positions(starts, order, position_col="place")
