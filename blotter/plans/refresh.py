@@ -39,8 +39,9 @@ IDS_PER_FOLDER, FOLDERS = 1_000_000, 1_000
 COUNTED = ["location", "area_id", "arrest", "domestic", "date_text"]
 RECORD = [*INCIDENT_FIELDS, "origin", "origin_row", "weight"]
 _TEXTS = ", ".join(f"{name} string" for name in [*INCIDENT_FIELDS[1:], "origin", "origin_row"])
+REPLACED = f"struct<{', '.join(f'{c}: string' for c in COUNTED)}, weight: bigint>"
 SCHEMAS = {
-    "records": f"incident_id bigint, {_TEXTS}, weight bigint, replaced struct<{', '.join(f'{c}: string' for c in COUNTED)}, weight: bigint>, folder int",
+    "records": f"incident_id bigint, {_TEXTS}, weight bigint, replaced {REPLACED}, folder int",
     "counts": "report string, key string, n bigint",
     "files": "name string",
     "quarantine": "source_file string, line_no bigint, line string, reason string",
@@ -77,18 +78,25 @@ def _weighed(records: DataFrame, offence_codes: DataFrame, districts: DataFrame)
     return records.withColumn("weight", weight.cast("bigint")).select(*RECORD)
 
 
-def _publish_run(spark: SparkSession, state_dir: str, candidates: DataFrame, offence_codes: DataFrame, districts: DataFrame,
-                 rejects: DataFrame | None = None, files: tuple[str, ...] = ()) -> None:
-    number, _ = _committed(spark, state_dir)
-    folder = F.pmod(F.floor(F.col("incident_id") / IDS_PER_FOLDER), F.lit(FOLDERS)).cast("int")
-    latest = latest_by(candidates, "incident_id", upsert_order(), RECORD[:-1])
-    incoming = _weighed(latest, offence_codes, districts).withColumn("folder", folder).checkpoint()
+def _newer(spark: SparkSession, state_dir: str, incoming: DataFrame) -> DataFrame:
+    """The incoming records that are newer than the stored ones, with those they replace."""
+    incoming = incoming.checkpoint()
     touched = [row.folder for row in incoming.select("folder").distinct().collect()]
     known = _read(spark, state_dir, "records").where(F.col("folder").isin(*touched))
     known = known.join(incoming.select("incident_id"), "incident_id", "left_semi").groupBy("incident_id").agg(
         F.max(F.struct(_version().alias("version"), F.struct(*COUNTED, "weight").alias("replaced"))).alias("known"))
     newer = F.col("known").isNull() | (_version() > F.col("known.version"))
-    current = incoming.join(known, "incident_id", "left").where(newer).select(*RECORD, "known.replaced", "folder")
+    return incoming.join(known, "incident_id", "left").where(newer).select(*RECORD, "known.replaced", "folder")
+
+
+def _publish_run(spark: SparkSession, state_dir: str, candidates: DataFrame, offence_codes: DataFrame, districts: DataFrame,
+                 rejects: DataFrame | None = None, files: tuple[str, ...] = ()) -> None:
+    number, state = _committed(spark, state_dir)
+    folder = F.pmod(F.floor(F.col("incident_id") / IDS_PER_FOLDER), F.lit(FOLDERS)).cast("int")
+    latest = latest_by(candidates, "incident_id", upsert_order(), RECORD[:-1])
+    incoming = _weighed(latest, offence_codes, districts).withColumn("folder", folder)
+    current = _newer(spark, state_dir, incoming) if state else incoming.select(*RECORD, F.lit(None).alias("replaced"), "folder")
+    current = current.withColumn("replaced", F.col("replaced").cast(REPLACED))
 
     def write(path: str) -> None:
         current.hint("rebalance", "folder").write.partitionBy("folder").parquet(f"{path}/records")

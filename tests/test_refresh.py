@@ -63,3 +63,13 @@ def test_files_taken_in_again_change_nothing(spark, odd_dir, fresh_dir):
         if landing == "first":
             first = reports
     assert reports == first
+
+
+def test_first_records_are_not_compared(spark, sf0001, fresh_dir, monkeypatch):
+    def refuse(self, *args, **kw):
+        raise AssertionError("there is nothing yet to compare with")
+
+    t = Tables(spark, sf0001)
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", refuse)
+    refresh.start_reports(spark, t.incidents(), t.offence_codes(), t.districts(), f"{fresh_dir}/state")
+    assert refresh.current_records(spark, f"{fresh_dir}/state").count() == t.incidents().where("incident_id is not null").select("incident_id").distinct().count()
