@@ -110,6 +110,18 @@ def test_offence_type_model_learns_a_planted_signal(spark):
     assert scored.count() == df.count()
 
 
+def test_offence_type_model_learns_from_equal_rows_at_once(spark):
+    # Made up: four texts, two of them with the same words.
+    rows = [(text, kind) for text, kind in (("KNIFE STREET", "A"), ("street, knife", "A"), ("FORGERY BANK", "B"), ("KNIFE BANK", "B")) for _ in range(50)]
+    train = spark.createDataFrame(rows, "text string, primary_type string")
+    assert sorted(row.weight for row in offence_type.weighted_rows(train).collect()) == [50, 50, 100]
+    model = offence_type.fit(train)
+    assert (model.stages[-1].numFeatures, model.stages[-1].numClasses) == (4, 2)
+    assert model.transform(train).where("label <> prediction").count() == 0
+    unseen = spark.createDataFrame([("knife street", None), ("knife street", "C")], "text string, primary_type string")
+    assert [row.prediction for row in model.transform(unseen).collect()] == [0, 0]
+
+
 def test_models_score_every_incident_row(spark, sf001):
     df = arrest.arrest_outcome_model(spark, sf001)
     assert 0.0 <= df.select("holdout_auc").first()[0] <= 1.0
