@@ -101,15 +101,22 @@ def _publish_run(spark: SparkSession, state_dir: str, candidates: DataFrame, off
     def write(path: str) -> None:
         current.hint("rebalance", "folder").write.partitionBy("folder").parquet(f"{path}/records")
         saved = spark.read.schema(SCHEMAS["records"]).parquet(f"{path}/records")
-        replaced = saved.where("replaced is not null").select("replaced.*").withColumn("weight", -F.col("weight"))
-        counted = saved.select(*COUNTED, "weight").union(replaced).select("weight", F.inline(report_pairs()))
-        _summed(counted, "weight").write.parquet(f"{path}/counts")
+        count_changes(saved).write.parquet(f"{path}/counts")
         spark.createDataFrame([(name,) for name in files], SCHEMAS["files"]).write.parquet(f"{path}/files")
         (spark.createDataFrame([], SCHEMAS["quarantine"]) if rejects is None else rejects).write.parquet(f"{path}/quarantine")
 
     storage.publish(spark, write, f"{state_dir}/run-{number + 1:08d}")
 
 
+def count_changes(records: DataFrame) -> DataFrame:
+    """By how much each report's counts change with new current records: each
+    counts where it belongs, and the record it replaced no longer does. The
+    records are read once for both."""
+    gone = F.struct(*(F.col(f"replaced.{c}").alias(c) for c in COUNTED), (-F.col("replaced.weight")).alias("weight"))
+    counted = records.select(F.inline(F.array(F.struct(*COUNTED, "weight"), gone))).where("weight is not null")
+    return _summed(counted.select("weight", F.inline(report_pairs())), "weight")
+
+
 def _summed(counts: DataFrame, n: str = "n") -> DataFrame:
     return counts.groupBy("report", "key").agg(F.sum(n).alias("n")).where("n <> 0")
 
