sink_joined_text: enrich and put lines together once

Symptom: The job joined all incidents and built their lines twice, once for the lines and once more to find the refused rows, and the filter on the line built it again for each test.
Evidence: Over 0.06 GB, two stages each read all 900,000 incidents and took 59 and 41 of the job's CPU seconds; the other stages took 4.
Fix: All lines are written once, with a flag for those the text layout cannot hold; text, refused rows and result are read from that table.
Effect: at 1 GB of input CPU 1514 -> 509 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.43 GB, longest task 78 -> 36 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 8041 -> 2531 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.87 -> 20.65 GB, longest task 130 -> 59 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1518 -> 532 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.41 GB, longest task 83 -> 42 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -24,15 +24,14 @@ def _folder(spark: SparkSession, label: str, out_dir: str | None) -> str:
 
 
 def sink_joined_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write enriched incidents as tab-separated text segments; rows the
-    layout cannot hold are refused and written to `refused/`."""
+    """Write enriched incidents as tab-separated text segments to `text/`; rows
+    the layout cannot hold are refused and written to `refused/`. Both come from
+    `rows/`, a table of all lines."""
     out = _folder(spark, "sink_joined_text", out_dir)
-    lines, refused = joined_text_lines(enriched_incidents(spark, data_dir), keep=("row_no",))
-    lines.write.mode("errorifexists").parquet(f"{out}/lines")
+    lines, refused = joined_text_lines(enriched_incidents(spark, data_dir), keep=("row_no",), table=f"{out}/rows")
     refused.write.mode("errorifexists").parquet(f"{out}/refused")
-    written = spark.read.parquet(f"{out}/lines")
-    write_text_lines(written, f"{out}/text")
-    return written
+    write_text_lines(lines, f"{out}/text")
+    return lines
 
 
 def sink_counts_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

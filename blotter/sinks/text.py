@@ -16,13 +16,17 @@ def _any_not_null(cols: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in cols])
 
 
-def joined_text_lines(enriched: DataFrame, keep: tuple[str, ...] = ("row_no",)) -> tuple[DataFrame, DataFrame]:
+def joined_text_lines(enriched: DataFrame, keep: tuple[str, ...] = ("row_no",), table: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(keep + line, refused rows with keep + reason).
 
     A line is `district CSV <TAB> incident CSV <TAB> offence CSV`; a side
     with no matched lookup row is an empty segment. The layout cannot hold
     a tab or line break inside a field, so rows holding one are refused
     rather than written corrupt.
+
+    With `table`, all lines are first written there with a `refused` flag and
+    both results are read from it, so a caller that uses both has the rows
+    enriched and put together once.
     """
     district = F.when(_any_not_null(DISTRICT_PREFIXED), csv_record(DISTRICT_PREFIXED)).otherwise(F.lit(""))
     code = F.when(_any_not_null(CODE_PREFIXED), csv_record(CODE_PREFIXED)).otherwise(F.lit(""))
@@ -32,9 +36,12 @@ def joined_text_lines(enriched: DataFrame, keep: tuple[str, ...] = ("row_no",))
     # unchanged, so a row is unwritable exactly when its line has a line
     # break or more than the two separator tabs.
     broken = (F.regexp_count(F.col("line"), F.lit("\t")) != 2) | F.col("line").contains("\n")
-    marked = staged.withColumn("__broken", broken)
-    good = marked.where(~F.col("__broken")).select(*keep, "line")
-    refused = marked.where(F.col("__broken")).select(*keep, F.lit(REFUSED_REASON).alias("reason"))
+    marked = staged.withColumn("refused", broken)
+    if table:
+        marked.write.mode("errorifexists").parquet(table)
+        marked = enriched.sparkSession.read.schema(marked.schema).parquet(table)
+    good = marked.where(~F.col("refused")).select(*keep, "line")
+    refused = marked.where(F.col("refused")).select(*keep, F.lit(REFUSED_REASON).alias("reason"))
     return good, refused
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import csv_field, csv_record, csv_split, masked_label
 from blotter.schema import CODE_PREFIXED, DISTRICT_PREFIXED, INCIDENT_FIELDS, text_struct
+from blotter.plans import splits
 from blotter.sinks.text import joined_text_lines
 from blotter.sources import (
     parse_count_lines, parse_incident_lines, parse_joined_lines, read_lookup_csv, split_incident_lines,
@@ -194,3 +195,30 @@ def test_carriage_return_breaks_whole_value_patterns(spark):
                                "arrest STRING, domestic STRING, date_text STRING, n STRING")
     got = [tuple(r) for r in df.select(domestic_known_arrest(), hour_bin(), month_bin(), parse_long("n")).collect()]
     assert got == [(False, None, 0, None), (True, "10am", 0, 12)]
+
+
+def test_text_and_refusals_come_from_one_enrichment(spark, sf0001, fresh_dir, monkeypatch):
+    t, data, out = Tables(spark, sf0001), f"{fresh_dir}/tables", f"{fresh_dir}/out"
+    a, b, c, *_ = (row.row_no for row in t.incidents().orderBy("row_no").limit(6).collect())
+    # The tab, the line break and the missing code are made up for this test.
+    changed = t.incidents().orderBy("row_no").limit(6).withColumns({
+        "description": F.when(F.col("row_no") == a, "tab\there").otherwise(F.col("description")),
+        "block": F.when(F.col("row_no") == b, "two\nlines").otherwise(F.col("block")),
+        "iucr": F.when(F.col("row_no") != c, F.col("iucr"))})
+    for name, table in (("incidents", changed.union(changed)), ("offence_codes", t.offence_codes()), ("districts", t.districts())):
+        table.write.parquet(f"{data}/{name}.parquet")
+
+    sources = []
+
+    def noted(*args, **kw):
+        results = joined_text_lines(*args, **kw)
+        sources.extend(file for result in results for file in result.inputFiles())
+        return results
+
+    want, refused = joined_text_lines(splits.enriched_incidents(spark, data))
+    monkeypatch.setattr(splits, "joined_text_lines", noted)
+    lines = splits.sink_joined_text(spark, data, out)
+    assert sources and not any(data in file for file in sources)
+    assert as_bag(lines.collect()) == as_bag(want.collect()) and want.count() >= 8
+    assert as_bag(spark.read.text(f"{out}/text").collect()) == as_bag(want.select("line").collect())
+    assert as_bag(spark.read.parquet(f"{out}/refused").collect()) == as_bag(refused.collect()) and refused.count() >= 4
