feed_change_log: shuffle the records of an incident once

Symptom: The log shuffled 519 MB and read 804 MB of shuffled data for 0.08 GB of input.
Evidence: Dealing the records out by range joined all incidents with the feed once for a sample and again for the data, and the window then shuffled every record a second time with each field in it twice; the feed was freed of copies and parsed anew for each step.
Fix: Records go to their incident by one shuffle with each field in them once, and parsed feed lines and joined records are kept for the steps that use them. Only incidents with over 100,000 records are still dealt out by range, so that none of them fills a task.
Effect: at 1 GB of input CPU 859 -> 551 s, shuffle 5.27 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.04 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 212 -> 212 MB; at 6 GB of input CPU 4311 -> 2073 s, shuffle 31.57 -> 22.95 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 6.26 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 256 -> 256 MB; with hot keys, at 1 GB of input CPU 776 -> 575 s, shuffle 5.27 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.04 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 212 -> 212 MB.

@@ -5,13 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def greatest_before(df: DataFrame, key: str, order: list[Column], value: Column, name: str) -> DataFrame:
+def greatest_before(df: DataFrame, key: str, order: list[Column], value: Column, name: str, most: int = 100_000) -> DataFrame:
     """`df` with a column `name`: the greatest `value` among the earlier rows (in
     `order`) with the same `key`, NULL for the first.
 
-    Rows are dealt out by key and order together, so a key with very many rows
-    is spread over tasks. What the earlier tasks hold of such a key is one value
-    each; only keys on the border of two tasks need it."""
+    A key of up to `most` rows is worked through in one task, so one shuffle by
+    key serves all of them. Only larger keys are spread over tasks."""
+    df = df.checkpoint()
+    sizes = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    large = [row[0] for row in sizes.where(F.col("count") > most).collect()]
+    earlier = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    if not large:
+        return df.withColumn(name, F.max(value).over(earlier))
+    is_large = F.coalesce(F.col(key).isin(*large), F.lit(False))
+    usual = df.where(~is_large).withColumn(name, F.max(value).over(earlier))
+    return usual.unionByName(_greatest_before_in_parts(df.where(is_large), key, order, value, name))
+
+
+def _greatest_before_in_parts(df: DataFrame, key: str, order: list[Column], value: Column, name: str) -> DataFrame:
+    """As greatest_before, for keys with very many rows.
+
+    Rows are dealt out by key and order together, so each key is spread over
+    tasks. What the earlier tasks hold of it is one value each; only keys on the
+    border of two tasks need it."""
     dealt = df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
     rows = dealt.withColumns({"_part": F.spark_partition_id(), "_value": value}).checkpoint()
     earlier = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -28,16 +28,20 @@ def change_log(export: DataFrame, lines: DataFrame) -> DataFrame:
     rows = lines.unionByName(known, allowMissingColumns=True)
     stamp, *ties = upsert_order()
     version = [F.coalesce(stamp, F.lit(-1)).alias("stamp"), *(tie.alias(f"tie_{k}") for k, tie in enumerate(ties))]
-    order = [F.when(F.col("origin") == "feed", 1).otherwise(0), F.col("received_at"), F.col("source_file"), F.col("line_no")]
-    seen = greatest_before(rows, "incident_id", order, F.struct(*version, "origin", *INCIDENT_FIELDS), "previous").where("origin = 'feed'")
+    # A row's fields are carried once, in the form in which they are compared.
+    records = rows.select("incident_id", "received_at", "source_file", "line_no", F.struct(*version, "origin", *INCIDENT_FIELDS).alias("record"))
+    order = [F.when(F.col("record.origin") == "feed", 1).otherwise(0), F.col("received_at"), F.col("source_file"), F.col("line_no")]
+    seen = greatest_before(records, "incident_id", order, F.col("record"), "previous").where("record.origin = 'feed'")
 
-    ranks_above = F.struct(*version) > F.struct(*(F.col(f"previous.{name}") for name in ("stamp", "tie_0", "tie_1")))
-    effect = F.when(F.col("previous").isNull(), "new").when(ranks_above, "accepted").otherwise("ignored")
+    def rank(of: str):
+        return F.struct(*(F.col(f"{of}.{name}") for name in ("stamp", "tie_0", "tie_1")))
+
+    effect = F.when(F.col("previous").isNull(), "new").when(rank("record") > rank("previous"), "accepted").otherwise("ignored")
 
     def text(column: str):
         return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
-    differing = F.concat_ws(",", *(F.when(text(name) != text(f"previous.{name}"), F.lit(name)) for name in INCIDENT_FIELDS))
+    differing = F.concat_ws(",", *(F.when(text(f"record.{name}") != text(f"previous.{name}"), F.lit(name)) for name in INCIDENT_FIELDS))
     return seen.withColumns({
         "previous_origin": F.col("previous.origin"), "previous_row": F.col("previous.tie_1"), "effect": effect,
         "changed": F.when(F.col("previous").isNotNull(), differing),
@@ -50,7 +54,8 @@ def feed_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
     t, out = Tables(spark, data_dir), out_dir or storage.run_folder(spark, "feed_change_log")
     feed = t.incident_feed().dropDuplicates(["source_file", "line_no"])
     good = quarantine_malformed(spark, feed, f"{out}/quarantine", ("source_file", "line_no", "received_at"))
-    lines = feed_candidates(good, "source_file", "line_no", "received_at")
+    # Several steps use the lines, so they are parsed and freed of copies once for all.
+    lines = feed_candidates(good, "source_file", "line_no", "received_at").checkpoint()
     change_log(export_candidates(t.incidents()), lines).write.mode("errorifexists").parquet(f"{out}/log")
     return spark.read.parquet(f"{out}/log")
 

@@ -22,11 +22,25 @@ def test_greatest_before_with_a_key_of_most_rows(spark):
         if value is not None:
             best[key] = max(value, best.get(key, value))
     frame = spark.createDataFrame(rows, "key int, at int, value int").repartition(5)
-    got = greatest_before(frame, "key", [F.col("at")], F.col("value"), "before")
-    assert as_bag(got.collect()) == as_bag(want)
+    for most in (1_000, 100, 1):  # no key is large, some are, nearly all are
+        got = greatest_before(frame, "key", [F.col("at")], F.col("value"), "before", most)
+        assert as_bag(got.collect()) == as_bag(want)
     assert greatest_before(frame.limit(0), "key", [F.col("at")], F.col("value"), "before").collect() == []
 
 
+def test_rows_without_a_key_belong_together(spark):
+    frame = spark.createDataFrame([(None, k, 9 - k) for k in range(4)] + [(1, 4, 0)], "key int, at int, value int")
+    for most in (10, 1):
+        got = greatest_before(frame, "key", [F.col("at")], F.col("value"), "before", most).select("at", "before")
+        assert as_bag(got.collect()) == as_bag([(0, None), (1, 9), (2, 9), (3, 9), (4, None)])
+
+
+def test_rows_are_shuffled_once_by_key(spark, whole_plan):
+    frame = spark.range(50).selectExpr("id % 7 AS key", "id AS at", "id % 5 AS value")
+    plan = whole_plan(greatest_before(frame, "key", [F.col("at")], F.col("value"), "before"))
+    assert plan.count("Exchange") == 1 and "rangepartitioning" not in plan
+
+
 def test_log_of_a_few_lines(spark):
     blank = dict.fromkeys(INCIDENT_FIELDS[1:])
     texts = ", ".join(f"{name} string" for name in INCIDENT_FIELDS[1:])
